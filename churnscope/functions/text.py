@@ -20,9 +20,14 @@ def map_null_tokens(c) -> Column:
     return F.when(~c.isin(NULL_TOKENS), c)
 
 
+# Characters removed by trimming: space, tab, line feed, carriage return,
+# form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def trim_ws(c) -> Column:
     """Strip leading and trailing white space, tabs and line breaks included."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def title_case(c) -> Column:

@@ -292,3 +292,65 @@ def activity_restatements(raw_act: DataFrame, clean_act: DataFrame) -> DataFrame
         F.min(money).alias("min_mrr"), F.max(money).alias("max_mrr")).filter(F.col("versions") > 1)
     kept = clean_act.select("customer_id", "month_start", F.col("mrr").alias("kept_mrr"))
     return keyed.join(kept, ["customer_id", "month_start"], "left")
+
+
+# DuckDB statements of the expected results over the raw tables, using the
+# clean-layer macros (see cleaning.CLEAN_LAYER_MACROS).
+def _mapped_sql(table, columns):
+    return "SELECT " + ", ".join(f'nullif_tok("{c}") AS "{c}"' for c in columns) + f" FROM {table}"
+
+
+_MAPPED_CTES = (f"WITH a AS ({_mapped_sql('accounts_raw', schemas.ACCOUNT_COLUMNS)}),\n"
+                f"t AS ({_mapped_sql('activity_raw', schemas.ACTIVITY_COLUMNS)})")
+
+DUPLICATE_PROFILE_SQL = _MAPPED_CTES + """
+SELECT 'accounts_raw' AS table_name, (SELECT count(*) FROM a) AS total_rows,
+       (SELECT count(*) FROM a) - (SELECT count(*) FROM (SELECT DISTINCT * FROM a)) AS duplicate_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT customer_id FROM a)) AS distinct_keys,
+       (SELECT count(*) FROM a) - (SELECT count(*) FROM (SELECT DISTINCT customer_id FROM a)) AS duplicate_key_rows
+UNION ALL
+SELECT 'activity_raw', (SELECT count(*) FROM t), (SELECT count(*) FROM t) - (SELECT count(*) FROM (SELECT DISTINCT * FROM t)),
+       (SELECT count(*) FROM (SELECT DISTINCT customer_id, month_start FROM t)),
+       (SELECT count(*) FROM t) - (SELECT count(*) FROM (SELECT DISTINCT customer_id, month_start FROM t))
+"""
+
+RANGE_VIOLATIONS_SQL = """
+SELECT 'accounts_raw' AS table_name, 'negative_mrr' AS rule, count(*) FILTER (WHERE money(nullif_tok(mrr_at_signup)) < 0) AS violations FROM accounts_raw
+UNION ALL SELECT 'accounts_raw', 'oversized_seats', count(*) FILTER (WHERE num(trim(nullif_tok(seats), ws())) > 10000) FROM accounts_raw
+UNION ALL SELECT 'activity_raw', 'negative_mrr', count(*) FILTER (WHERE money(nullif_tok(mrr)) < 0) FROM activity_raw
+UNION ALL SELECT 'activity_raw', 'oversized_seats', count(*) FILTER (WHERE num(trim(nullif_tok(seats), ws())) > 10000) FROM activity_raw
+"""
+
+SCALE_MIX_PROFILE_SQL = """
+WITH v AS (SELECT num(trim(nullif_tok(adoption_rate), ws())) AS x FROM activity_raw)
+SELECT count(*) FILTER (WHERE x > 1) AS percent_scale, count(*) FILTER (WHERE x >= 0 AND x <= 1) AS fraction_scale,
+       count(*) FILTER (WHERE x IS NULL OR x < 0) AS other FROM v
+"""
+
+DATE_PARSE_YIELD_SQL = """
+WITH a AS (SELECT trim(nullif_tok(signup_date), ws()) AS s, trim(nullif_tok(churn_date), ws()) AS c,
+                  trim(nullif_tok(last_login_date), ws()) AS l FROM accounts_raw),
+t AS (SELECT trim(nullif_tok(month_start), ws()) AS m FROM activity_raw)
+SELECT 'accounts_raw' AS table_name, 'signup_date' AS column_name, count(s) AS values_in, count(any_ts(s)) AS parsed,
+       count(s) - count(any_ts(s)) AS unparseable FROM a
+UNION ALL SELECT 'accounts_raw', 'churn_date', count(c), count(any_ts(c)), count(c) - count(any_ts(c)) FROM a
+UNION ALL SELECT 'accounts_raw', 'last_login_date', count(l), count(any_ts(l)), count(l) - count(any_ts(l)) FROM a
+UNION ALL SELECT 'activity_raw', 'month_start', count(m), count(any_ts(m)), count(m) - count(any_ts(m)) FROM t
+"""
+
+QUALITY_AUDIT_REPORT_COUNTS_SQL = _MAPPED_CTES + """
+SELECT 'account_duplicates' AS issue, (SELECT count(*) FROM a) - (SELECT count(*) FROM (SELECT DISTINCT * FROM a)) AS rows_affected
+UNION ALL SELECT 'activity_duplicates', (SELECT count(*) FROM t) - (SELECT count(*) FROM (SELECT DISTINCT * FROM t))
+UNION ALL SELECT 'plan_spelling', count(*) FILTER (WHERE plan_tier <> title(trim(plan_tier, ws()))) FROM a
+UNION ALL SELECT 'mrr_text', count(*) FILTER (WHERE mrr_at_signup IS NULL
+        OR NOT regexp_full_match(trim(mrr_at_signup, ws()), '[+-]?[0-9]+(\\.[0-9]+)?')) FROM a
+UNION ALL SELECT 'seats_text', count(*) FILTER (WHERE seats IS NULL
+        OR NOT regexp_full_match(trim(seats, ws()), '[+-]?[0-9]+(\\.[0-9]+)?')) FROM a
+UNION ALL SELECT 'slash_churn_dates', count(*) FILTER (WHERE churn_date LIKE '%/%') FROM a
+UNION ALL SELECT 'active_blank_reason', count(*) FILTER (WHERE lower(trim(status, ws())) = 'active' AND churn_reason IS NULL) FROM a
+UNION ALL SELECT 'missing_nps', count(*) FILTER (WHERE nps_score IS NULL) FROM a
+UNION ALL SELECT 'missing_last_login', count(*) FILTER (WHERE last_login_date IS NULL) FROM a
+UNION ALL SELECT 'negative_mrr', count(*) FILTER (WHERE money(mrr_at_signup) < 0) FROM a
+UNION ALL SELECT 'oversized_seats', count(*) FILTER (WHERE num(trim(seats, ws())) > 10000) FROM a
+UNION ALL SELECT 'percent_adoption', count(*) FILTER (WHERE num(trim(adoption_rate, ws())) > 1) FROM t
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from churnscope import schemas
 from churnscope.functions import (
-    descending_text_key, map_null_tokens, nulls_last_key, parse_date, parse_decimal,
+    descending_text_key, map_null_tokens, parse_date, parse_decimal,
     parse_money, parse_month, parse_number, parse_timestamp, parse_whole, title_case, trim_ws,
 )
 
@@ -38,24 +38,19 @@ def prepared_text(raw: DataFrame) -> DataFrame:
     return trim_text(normalize_null_tokens(raw))
 
 
-def keep_one_per_key(df: DataFrame, keys: list, order_fields: list, payload: list) -> DataFrame:
-    """Keep one row per key: the one with the smallest `order_fields` struct.
+def keep_one_per_key(df: DataFrame, keys: list, order_fields: list, columns: list) -> DataFrame:
+    """Keep one row per key: the one whose `order_fields`, then `columns`
+    (ascending, NULL last), form the smallest struct.
 
-    `order_fields` are (name, column) pairs compared in order; `payload` are
-    the columns to carry through. Runs as a hash aggregate with partial
-    aggregation, so heavily repeated keys are reduced before the shuffle.
+    `order_fields` are (name, column) pairs compared first. Runs as an
+    aggregate with partial aggregation, so heavily repeated keys are reduced
+    map-side before the shuffle.
     """
-    fields = [c.alias(n) for n, c in order_fields] + [F.col(c).alias(c) for c in payload]
-    best = F.min(F.struct(*fields)).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload])
-
-
-def _nulls_last_fields(columns):
-    out = []
+    fields = [c.alias(n) for n, c in order_fields]
     for c in columns:
-        flag, value = nulls_last_key(c)
-        out += [(f"_o_null_{c}", flag), (f"_o_{c}", value)]
-    return out
+        fields += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c).alias(c)]
+    best = F.min(F.struct(*fields)).alias("_best")
+    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in columns])
 
 
 def dedupe_activity(prepared: DataFrame) -> DataFrame:
@@ -65,17 +60,18 @@ def dedupe_activity(prepared: DataFrame) -> DataFrame:
     cols = schemas.ACTIVITY_COLUMNS
     others = [c for c in cols if c not in ("customer_id", "_extracted_at")]
     keyed = prepared.withColumn("_month", parse_month("month_start")).filter(F.col("_month").isNotNull())
-    order = [("_o_latest", descending_text_key("_extracted_at"))] + _nulls_last_fields(others)
-    payload = [c for c in cols if c != "customer_id"]
-    return keep_one_per_key(keyed, ["customer_id", "_month"], order, payload).drop("_month")
+    order = [("_latest", descending_text_key("_extracted_at"))]
+    out = keep_one_per_key(keyed, ["customer_id", "_month"], order, others + ["_extracted_at"])
+    return out.withColumnRenamed("_month", "_parsed_month")
 
 
 def type_activity(text: DataFrame) -> DataFrame:
     """Typed clean activity from deduplicated text rows."""
     adoption = parse_number("adoption_rate")
+    month = F.col("_parsed_month") if "_parsed_month" in text.columns else parse_month("month_start")
     return text.select(
         F.col("customer_id"),
-        parse_month("month_start").alias("month_start"),
+        month.alias("month_start"),
         parse_whole("month_number").alias("month_number"),
         parse_whole("year").alias("year"),
         parse_whole("tenure_month").alias("tenure_month"),
@@ -108,7 +104,7 @@ def dedupe_accounts(prepared: DataFrame) -> DataFrame:
     cols = schemas.ACCOUNT_COLUMNS
     others = [c for c in cols if c != "customer_id"]
     signup = parse_date("signup_date")
-    order = [("_o_signup_null", signup.isNull()), ("_o_signup", signup)] + _nulls_last_fields(others)
+    order = [("_signup_null", signup.isNull()), ("_signup", signup)]
     return keep_one_per_key(prepared, ["customer_id"], order, others)
 
 
@@ -185,3 +181,114 @@ def clean_accounts(raw_accounts: DataFrame, clean_act: DataFrame, aliases: DataF
     out = joined.withColumn("tenure_months", F.coalesce("active_months", F.lit(0)).cast("int"))
     cols = schemas.ACCOUNT_COLUMNS + (["reported_tenure"] if keep_reported_tenure else [])
     return out.select(*cols)
+
+
+# DuckDB statement of the clean layer, written from the same rules as the
+# operators above: CTEs `clean_activity` and `clean_accounts` over the raw
+# tables `activity_raw`, `accounts_raw` and `label_aliases`. Used as an
+# independent statement of the expected results in tests.
+CLEAN_LAYER_SQL = r"""
+act_text AS (
+  SELECT
+    trim(nullif_tok(customer_id), ws()) AS customer_id, trim(nullif_tok(month_start), ws()) AS month_start,
+    trim(nullif_tok(month_number), ws()) AS month_number, trim(nullif_tok("year"), ws()) AS "year",
+    trim(nullif_tok(tenure_month), ws()) AS tenure_month, trim(nullif_tok(mrr), ws()) AS mrr,
+    trim(nullif_tok(seats), ws()) AS seats, trim(nullif_tok(active_users), ws()) AS active_users,
+    trim(nullif_tok(adoption_rate), ws()) AS adoption_rate, trim(nullif_tok(support_tickets), ws()) AS support_tickets,
+    trim(nullif_tok(nps_score), ws()) AS nps_score, trim(nullif_tok(is_active), ws()) AS is_active,
+    trim(nullif_tok(_extracted_at), ws()) AS _extracted_at
+  FROM activity_raw
+),
+act_ranked AS (
+  SELECT *, iso_date(month_start) AS m,
+    row_number() OVER (PARTITION BY customer_id, iso_date(month_start)
+      ORDER BY _extracted_at DESC, month_start NULLS LAST, month_number NULLS LAST, "year" NULLS LAST,
+               tenure_month NULLS LAST, mrr NULLS LAST, seats NULLS LAST, active_users NULLS LAST,
+               adoption_rate NULLS LAST, support_tickets NULLS LAST, nps_score NULLS LAST, is_active NULLS LAST) AS rn
+  FROM act_text
+),
+clean_activity AS (
+  SELECT customer_id, m AS month_start, whole(month_number) AS month_number, whole("year") AS "year",
+    whole(tenure_month) AS tenure_month,
+    CASE WHEN lenient(mrr) THEN TRY_CAST(mrr AS DECIMAL(18,2)) END AS mrr,
+    whole(seats) AS seats, whole(active_users) AS active_users,
+    CASE WHEN num(adoption_rate) > 1 THEN num(adoption_rate) / 100 ELSE num(adoption_rate) END AS adoption_rate,
+    whole(support_tickets) AS support_tickets, num(nps_score) AS nps_score, whole(is_active) AS is_active
+  FROM act_ranked WHERE m IS NOT NULL AND rn = 1
+),
+acc_text AS (
+  SELECT
+    trim(nullif_tok(customer_id), ws()) AS customer_id, trim(nullif_tok(signup_date), ws()) AS signup_date,
+    trim(nullif_tok(plan_tier), ws()) AS plan_tier, trim(nullif_tok(industry), ws()) AS industry,
+    trim(nullif_tok(country), ws()) AS country, trim(nullif_tok(region), ws()) AS region,
+    trim(nullif_tok(company_size), ws()) AS company_size, trim(nullif_tok(seats), ws()) AS seats,
+    trim(nullif_tok(billing_cycle), ws()) AS billing_cycle,
+    trim(nullif_tok(acquisition_channel), ws()) AS acquisition_channel,
+    trim(nullif_tok(discount_pct), ws()) AS discount_pct, trim(nullif_tok(mrr_at_signup), ws()) AS mrr_at_signup,
+    trim(nullif_tok(status), ws()) AS status, trim(nullif_tok(churn_date), ws()) AS churn_date,
+    trim(nullif_tok(churn_reason), ws()) AS churn_reason, trim(nullif_tok(tenure_months), ws()) AS tenure_months,
+    trim(nullif_tok(nps_score), ws()) AS nps_score, trim(nullif_tok(last_login_date), ws()) AS last_login_date,
+    trim(nullif_tok(seats_current), ws()) AS seats_current
+  FROM accounts_raw
+),
+acc_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id
+      ORDER BY any_date(signup_date) NULLS LAST, signup_date NULLS LAST, plan_tier NULLS LAST, industry NULLS LAST,
+               country NULLS LAST, region NULLS LAST, company_size NULLS LAST, seats NULLS LAST,
+               billing_cycle NULLS LAST, acquisition_channel NULLS LAST, discount_pct NULLS LAST,
+               mrr_at_signup NULLS LAST, status NULLS LAST, churn_date NULLS LAST, churn_reason NULLS LAST,
+               tenure_months NULLS LAST, nps_score NULLS LAST, last_login_date NULLS LAST,
+               seats_current NULLS LAST) AS rn
+  FROM acc_text
+),
+activity_months AS (
+  SELECT customer_id, count(*) AS n FROM clean_activity GROUP BY customer_id
+),
+clean_accounts AS (
+  SELECT a.customer_id, any_date(a.signup_date) AS signup_date, title(a.plan_tier) AS plan_tier,
+    a.industry, a.country, coalesce(al.canonical, a.region) AS region, upper(a.company_size) AS company_size,
+    CASE WHEN whole(a.seats) <= 10000 THEN whole(a.seats) END AS seats, title(a.billing_cycle) AS billing_cycle,
+    a.acquisition_channel, num(a.discount_pct) AS discount_pct,
+    CASE WHEN money(a.mrr_at_signup) >= 0 THEN money(a.mrr_at_signup) END AS mrr_at_signup,
+    title(a.status) AS status,
+    CASE WHEN any_date(a.churn_date) < any_date(a.signup_date) THEN NULL ELSE any_date(a.churn_date) END AS churn_date,
+    a.churn_reason, CAST(coalesce(m.n, 0) AS INTEGER) AS tenure_months, num(a.nps_score) AS nps_score,
+    any_ts(a.last_login_date) AS last_login_date, whole(a.seats_current) AS seats_current,
+    whole(a.tenure_months) AS reported_tenure
+  FROM acc_ranked a
+  LEFT JOIN (SELECT DISTINCT spelling, canonical FROM label_aliases WHERE column_name = 'region') al
+    ON al.spelling = lower(a.region)
+  LEFT JOIN activity_months m ON m.customer_id = a.customer_id
+  WHERE a.rn = 1
+)
+"""
+
+# DuckDB macros used by CLEAN_LAYER_SQL; run once per connection.
+CLEAN_LAYER_MACROS = r"""
+CREATE OR REPLACE MACRO nullif_tok(x) AS CASE WHEN x IN ('', 'n/a', 'N/A', 'NA', 'null', 'None') THEN NULL ELSE x END;
+CREATE OR REPLACE MACRO ws() AS ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11);
+CREATE OR REPLACE MACRO lenient(x) AS regexp_full_match(x, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?');
+CREATE OR REPLACE MACRO num(x) AS CASE WHEN lenient(x) THEN TRY_CAST(x AS DOUBLE) END;
+CREATE OR REPLACE MACRO whole(x) AS CASE WHEN num(x) = floor(num(x)) THEN TRY_CAST(num(x) AS INTEGER) END;
+CREATE OR REPLACE MACRO money(x) AS CASE WHEN lenient(regexp_replace(x, '[^0-9.\-]', '', 'g'))
+  THEN TRY_CAST(regexp_replace(x, '[^0-9.\-]', '', 'g') AS DECIMAL(18,2)) END;
+CREATE OR REPLACE MACRO any_ts(x) AS CASE
+  WHEN regexp_full_match(x, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(x, '%Y-%m-%d')
+  WHEN regexp_full_match(x, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN try_strptime(x, '%Y-%m-%d %H:%M:%S')
+  WHEN regexp_full_match(x, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(x, '%d/%m/%Y') END;
+CREATE OR REPLACE MACRO any_date(x) AS CAST(any_ts(x) AS DATE);
+CREATE OR REPLACE MACRO iso_date(x) AS CAST(CASE
+  WHEN regexp_full_match(x, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(x, '%Y-%m-%d')
+  WHEN regexp_full_match(x, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN try_strptime(x, '%Y-%m-%d %H:%M:%S') END AS DATE);
+CREATE OR REPLACE MACRO title(x) AS array_to_string(list_transform(string_split(lower(x), ' '),
+  lambda w: upper(w[1]) || w[2:]), ' ');
+"""
+
+
+def with_clean_layer(sql: str) -> str:
+    """Prefix a DuckDB query over `clean_accounts` / `clean_activity` with the
+    clean-layer CTEs; the query may add CTEs of its own after a comma."""
+    body = sql.strip()
+    if body.upper().startswith("WITH "):
+        return "WITH " + CLEAN_LAYER_SQL + ",\n" + body[5:]
+    return "WITH " + CLEAN_LAYER_SQL + "\n" + body

@@ -109,3 +109,37 @@ def enrich_activity(act: DataFrame, acc: DataFrame) -> DataFrame:
             .withColumn("arr_run_rate", (F.col("mrr") * 12).cast("decimal(21,2)"))
             .select(*act.columns, "signup_cohort", "plan_tier", "region", "acquisition_channel",
                     "billing_cycle", "churn_flag", "month", "arr_run_rate"))
+
+
+# DuckDB statements of the expected results, over the clean-layer CTEs
+# (see cleaning.with_clean_layer).
+FINAL_WINDOW_FEATURES_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY month_start DESC) AS rn FROM clean_activity)
+SELECT customer_id, avg(adoption_rate) AS final_adoption, avg(support_tickets)::DOUBLE AS final_tickets,
+       avg(nps_score) AS final_nps, avg(mrr)::DOUBLE AS final_mrr, avg(seats)::DOUBLE AS final_seats,
+       count(*)::INTEGER AS months_used
+FROM r WHERE rn <= 3 GROUP BY 1
+"""
+
+ACCOUNT_FEATURES_SQL = """
+WITH e AS (SELECT customer_id, avg(adoption_rate) AS a FROM clean_activity GROUP BY 1)
+SELECT c.customer_id, CASE WHEN c.status = 'Churned' THEN 1 ELSE 0 END AS churn_flag,
+       date_trunc('month', c.signup_date)::DATE AS signup_cohort, coalesce(c.seats, c.seats_current) AS seat_estimate,
+       c.seats IS NULL AS is_seat_data_missing,
+       c.mrr_at_signup::DOUBLE / nullif(coalesce(c.seats, c.seats_current), 0) AS arpu,
+       12 * c.mrr_at_signup AS arr, c.mrr_at_signup * c.tenure_months AS lifetime_value,
+       CASE WHEN c.mrr_at_signup IS NULL THEN NULL WHEN c.mrr_at_signup <= 200 THEN 'Starter'
+            WHEN c.mrr_at_signup <= 800 THEN 'Growth' WHEN c.mrr_at_signup <= 2000 THEN 'Business' ELSE 'Enterprise' END
+         AS plan_band_by_mrr,
+       CASE WHEN e.a > -0.01 AND e.a <= 0.30 THEN 'Low (<30% seats used)'
+            WHEN e.a > 0.30 AND e.a <= 0.45 THEN 'Medium (30-45%)'
+            WHEN e.a > 0.45 AND e.a <= 1.01 THEN 'High (>45%)' END AS engagement_band
+FROM clean_accounts c LEFT JOIN e USING (customer_id)
+"""
+
+ENRICH_ACTIVITY_SQL = """
+SELECT t.*, date_trunc('month', a.signup_date)::DATE AS signup_cohort, a.plan_tier, a.region, a.acquisition_channel,
+       a.billing_cycle, CASE WHEN a.customer_id IS NULL THEN NULL WHEN a.status = 'Churned' THEN 1 ELSE 0 END AS churn_flag,
+       t.month_start AS month, 12 * t.mrr AS arr_run_rate
+FROM clean_activity t LEFT JOIN clean_accounts a USING (customer_id)
+"""

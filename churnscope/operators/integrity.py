@@ -111,3 +111,66 @@ def reporting_period(acc: DataFrame, act: DataFrame) -> DataFrame:
                 F.min("tenure_months").alias("min_tenure"), F.max("tenure_months").alias("max_tenure"))
     return a.crossJoin(b).select("first_month", "last_month", "months", "first_signup", "last_signup",
                                  "min_tenure", "max_tenure", "min_adoption", "max_adoption")
+
+
+# DuckDB statements of the expected results, over the clean-layer CTEs
+# (see cleaning.with_clean_layer).
+BUSINESS_RULE_CHECKS_SQL = """
+SELECT 'active_with_churn_date' AS rule, count(*) FILTER (WHERE status = 'Active' AND churn_date IS NOT NULL) AS violations FROM clean_accounts
+UNION ALL SELECT 'churned_without_churn_date', count(*) FILTER (WHERE status = 'Churned' AND churn_date IS NULL) FROM clean_accounts
+UNION ALL SELECT 'tenure_below_one', count(*) FILTER (WHERE tenure_months < 1) FROM clean_accounts
+"""
+
+CHURN_DATE_CONSISTENCY_SQL = """
+WITH l AS (SELECT customer_id, max(month_start) AS last_active_month FROM clean_activity GROUP BY 1)
+SELECT a.customer_id, a.churn_date, l.last_active_month, (l.last_active_month + INTERVAL 1 MONTH)::DATE AS expected_churn_date
+FROM clean_accounts a LEFT JOIN l USING (customer_id)
+WHERE a.status = 'Churned' AND (a.churn_date IS NULL OR l.last_active_month IS NULL
+      OR date_trunc('month', a.churn_date)::DATE <> (l.last_active_month + INTERVAL 1 MONTH)::DATE)
+"""
+
+CHURN_DATE_IN_PERIOD_SQL = """
+WITH p AS (SELECT min(month_start) AS f, max(month_start) AS l FROM clean_activity)
+SELECT count(*) AS churned_accounts, count(*) FILTER (WHERE churn_date IS NULL) AS null_churn_date,
+       count(*) FILTER (WHERE churn_date < p.f OR churn_date > p.l) AS outside_period
+FROM clean_accounts, p WHERE status = 'Churned'
+"""
+
+TENURE_MISMATCH_SQL = """
+SELECT customer_id, reported_tenure, tenure_months AS rebuilt_tenure FROM clean_accounts
+WHERE reported_tenure IS NULL OR reported_tenure <> tenure_months
+"""
+
+KEY_COVERAGE_SQL = """
+WITH a AS (SELECT DISTINCT customer_id FROM clean_accounts), b AS (SELECT DISTINCT customer_id FROM clean_activity)
+SELECT (SELECT count(*) FROM a) AS account_keys, (SELECT count(*) FROM b) AS activity_keys,
+       (SELECT count(*) FROM a JOIN b USING (customer_id)) AS keys_in_both,
+       (SELECT count(*) FROM b WHERE customer_id NOT IN (SELECT customer_id FROM a)) AS orphan_activity_keys,
+       (SELECT count(*) FROM a WHERE customer_id NOT IN (SELECT customer_id FROM b)) AS accounts_without_activity
+"""
+
+ORPHAN_ACTIVITY_SQL = """
+SELECT customer_id, count(*) AS rows, min(month_start) AS first_month, max(month_start) AS last_month,
+       coalesce(sum(mrr), 0) AS total_mrr
+FROM clean_activity WHERE customer_id NOT IN (SELECT customer_id FROM clean_accounts) GROUP BY 1
+"""
+
+POST_CLEAN_CHECKS_SQL = """
+SELECT 'accounts' AS table_name, (SELECT count(*) FROM accounts_raw) AS rows_before, (SELECT count(*) FROM clean_accounts) AS rows_after,
+       (SELECT count(*) FROM accounts_raw) - (SELECT count(*) FROM clean_accounts) AS rows_removed,
+       (SELECT count(*) FROM (SELECT customer_id FROM clean_accounts GROUP BY 1 HAVING count(*) > 1)) AS duplicate_keys_remaining,
+       (SELECT count(*) FROM clean_accounts WHERE mrr_at_signup < 0) AS negative_mrr_remaining
+UNION ALL
+SELECT 'activity', (SELECT count(*) FROM activity_raw), (SELECT count(*) FROM clean_activity),
+       (SELECT count(*) FROM activity_raw) - (SELECT count(*) FROM clean_activity),
+       (SELECT count(*) FROM (SELECT customer_id, month_start FROM clean_activity GROUP BY 1, 2 HAVING count(*) > 1)),
+       (SELECT count(*) FROM clean_activity WHERE mrr < 0)
+"""
+
+REPORTING_PERIOD_SQL = """
+SELECT min(month_start) AS first_month, max(month_start) AS last_month, count(DISTINCT month_start) AS months,
+       (SELECT min(signup_date) FROM clean_accounts) AS first_signup, (SELECT max(signup_date) FROM clean_accounts) AS last_signup,
+       (SELECT min(tenure_months) FROM clean_accounts) AS min_tenure, (SELECT max(tenure_months) FROM clean_accounts) AS max_tenure,
+       min(adoption_rate) AS min_adoption, max(adoption_rate) AS max_adoption
+FROM clean_activity
+"""

@@ -172,3 +172,43 @@ def score_accounts(acc: DataFrame, final: DataFrame, weights: DataFrame) -> Data
     """Population, bounds, scaling and weighting in one step."""
     pop = risk_population(acc, final)
     return risk_score(scaled_signals(pop, percentile_bounds(pop)), weights)
+
+
+# DuckDB statements of the expected results, over the clean-layer CTEs
+# (see cleaning.with_clean_layer).
+RISK_POPULATION_SQL = """
+fw AS (SELECT customer_id, avg(adoption_rate) AS final_adoption, avg(support_tickets)::DOUBLE AS final_tickets,
+              avg(nps_score) AS final_nps, avg(mrr)::DOUBLE AS final_mrr
+       FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY month_start DESC) AS rn FROM clean_activity)
+       WHERE rn <= 3 GROUP BY 1),
+pop AS (SELECT a.customer_id, fw.final_adoption, fw.final_tickets, fw.final_nps, fw.final_mrr,
+               a.tenure_months::DOUBLE AS tenure_months, a.discount_pct
+        FROM clean_accounts a LEFT JOIN fw USING (customer_id) WHERE a.status IS DISTINCT FROM 'Churned'),
+long AS (UNPIVOT pop ON final_adoption, final_tickets, final_nps, final_mrr, tenure_months, discount_pct
+         INTO NAME signal VALUE v),
+bounds AS (SELECT signal, count(v) AS n, quantile_cont(v, 0.05) AS lo, quantile_cont(v, 0.95) AS hi FROM long GROUP BY 1),
+scaled AS (""" + "\n    UNION ALL ".join(
+    f"SELECT p.customer_id, '{c}' AS signal, CASE WHEN p.{c} IS NULL OR b.lo IS NULL OR b.hi = b.lo THEN 0.5 "
+    f"ELSE (least(greatest(p.{c}, b.lo), b.hi) - b.lo) / (b.hi - b.lo) END AS s "
+    f"FROM pop p, bounds b WHERE b.signal = '{c}'" for c in SIGNALS) + """),
+scores AS (SELECT s.customer_id, sum(w.weight * s.s) AS risk_score FROM scaled s JOIN risk_weights w USING (signal) GROUP BY 1)
+"""
+
+RISK_PERCENTILE_BOUNDS_SQL = "WITH " + RISK_POPULATION_SQL + "SELECT signal, n, lo, hi FROM bounds"
+
+RISK_SCORE_SQL = "WITH " + RISK_POPULATION_SQL + "SELECT customer_id, risk_score FROM scores"
+
+RISK_BANDS_QUANTILE_SQL = "WITH " + RISK_POPULATION_SQL + """,
+r AS (SELECT customer_id, round(risk_score, 9) AS risk_score FROM scores),
+q AS (SELECT quantile_cont(risk_score, 1.0 / 3) AS q1, quantile_cont(risk_score, 2.0 / 3) AS q2 FROM r)
+SELECT customer_id, risk_score, CASE WHEN risk_score <= q1 THEN 'Low risk' WHEN risk_score <= q2 THEN 'Medium risk'
+                                     ELSE 'High risk' END AS risk_band
+FROM r, q
+"""
+
+RISK_BANDS_NTILE_SQL = "WITH " + RISK_POPULATION_SQL + """,
+r AS (SELECT customer_id, round(risk_score, 9) AS risk_score FROM scores)
+SELECT customer_id, risk_score, CASE ntile(3) OVER (ORDER BY risk_score, customer_id) WHEN 1 THEN 'Low risk'
+                                     WHEN 2 THEN 'Medium risk' ELSE 'High risk' END AS risk_band
+FROM r
+"""

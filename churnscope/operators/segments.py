@@ -189,3 +189,65 @@ def signal_distribution(frame: DataFrame, signals=WARNING_SIGNALS) -> DataFrame:
         F.percentile("value", 0.5).alias("median"), F.avg("value").alias("mean"), F.max("value").alias("max"))
     return spine.join(stats, ["signal", "outcome"], "left").select(
         "signal", "outcome", F.coalesce("n", F.lit(0)).alias("n"), "min", "median", "mean", "max")
+
+
+# DuckDB statements of the expected results, over the clean-layer CTEs
+# (see cleaning.with_clean_layer).
+def _churn_by_sql(dim: str) -> str:
+    return f"""
+WITH g AS (SELECT {dim}, count(*) AS customers, count(*) FILTER (WHERE status = 'Churned') AS churned,
+                  coalesce(sum(mrr_at_signup), 0) AS total_mrr,
+                  coalesce(sum(mrr_at_signup) FILTER (WHERE status = 'Churned'), 0) AS mrr_lost
+           FROM clean_accounts WHERE {dim} IS NOT NULL GROUP BY 1)
+SELECT {dim}, customers, churned, 100.0 * churned / customers AS churn_pct, total_mrr, mrr_lost,
+       100.0 * mrr_lost::DOUBLE / nullif(sum(mrr_lost) OVER (), 0)::DOUBLE AS share_of_all_losses
+FROM g
+"""
+
+
+CHURN_BY_PLAN_SQL = _churn_by_sql("plan_tier")
+CHURN_BY_CHANNEL_SQL = _churn_by_sql("acquisition_channel")
+
+CHANNEL_VALUE_SQL = """
+SELECT acquisition_channel, count(*) AS customers, 100.0 * count(*) FILTER (WHERE status = 'Churned') / count(*) AS churn_pct,
+       avg(mrr_at_signup)::DOUBLE AS avg_mrr, avg(discount_pct) AS avg_discount,
+       avg(mrr_at_signup * tenure_months)::DOUBLE AS avg_ltv
+FROM clean_accounts WHERE acquisition_channel IS NOT NULL GROUP BY 1
+"""
+
+CHURN_REASONS_SQL = """
+WITH g AS (SELECT churn_reason, count(*) AS customers, coalesce(sum(mrr_at_signup), 0) AS mrr_lost
+           FROM clean_accounts WHERE status = 'Churned' AND churn_reason IS NOT NULL GROUP BY 1)
+SELECT churn_reason, customers, mrr_lost, 100.0 * customers / sum(customers) OVER () AS share_pct,
+       100.0 * mrr_lost::DOUBLE / nullif(sum(mrr_lost) OVER (), 0)::DOUBLE AS mrr_share_pct
+FROM g
+"""
+
+REVENUE_LOSS_BY_SEGMENT_SQL = """
+WITH s(segment) AS (VALUES ('Starter'), ('Growth'), ('Business'), ('Enterprise')),
+g AS (SELECT s.segment, count(a.customer_id) AS churned_accounts, coalesce(sum(a.mrr_at_signup), 0) AS mrr_lost
+      FROM s LEFT JOIN clean_accounts a ON a.plan_tier = s.segment AND a.status = 'Churned' GROUP BY 1)
+SELECT segment, churned_accounts, mrr_lost, 100.0 * mrr_lost::DOUBLE / nullif(sum(mrr_lost) OVER (), 0)::DOUBLE AS share_pct,
+       sum(mrr_lost) OVER () AS total_mrr_lost
+FROM g
+"""
+
+CHURN_BY_ALL_DIMENSIONS_SQL = """
+WITH eng AS (SELECT customer_id, avg(adoption_rate) AS a FROM clean_activity GROUP BY 1),
+acc AS (SELECT c.*, CASE WHEN e.a > -0.01 AND e.a <= 0.30 THEN 'Low (<30% seats used)'
+                         WHEN e.a > 0.30 AND e.a <= 0.45 THEN 'Medium (30-45%)'
+                         WHEN e.a > 0.45 AND e.a <= 1.01 THEN 'High (>45%)' END AS engagement_band
+        FROM clean_accounts c LEFT JOIN eng e USING (customer_id)),
+long AS (SELECT 'plan_tier' AS dimension, plan_tier AS segment, status, mrr_at_signup FROM acc
+         UNION ALL SELECT 'billing_cycle', billing_cycle, status, mrr_at_signup FROM acc
+         UNION ALL SELECT 'acquisition_channel', acquisition_channel, status, mrr_at_signup FROM acc
+         UNION ALL SELECT 'company_size', company_size, status, mrr_at_signup FROM acc
+         UNION ALL SELECT 'engagement_band', engagement_band, status, mrr_at_signup FROM acc),
+g AS (SELECT dimension, segment, count(*) AS customers, count(*) FILTER (WHERE status = 'Churned') AS churned,
+             coalesce(sum(mrr_at_signup), 0) AS total_mrr,
+             coalesce(sum(mrr_at_signup) FILTER (WHERE status = 'Churned'), 0) AS mrr_lost
+      FROM long WHERE segment IS NOT NULL GROUP BY 1, 2)
+SELECT dimension, segment, customers, churned, 100.0 * churned / customers AS churn_pct, total_mrr, mrr_lost,
+       100.0 * mrr_lost::DOUBLE / nullif(sum(mrr_lost) OVER (PARTITION BY dimension), 0)::DOUBLE AS share_of_all_losses
+FROM g
+"""

@@ -134,3 +134,27 @@ def churn_timing(acc: DataFrame, within=(3, 6)) -> DataFrame:
         *[pct(F.count_if(F.col("tenure_months") <= m), n).alias(f"within_{m}_pct") for m in within],
         F.percentile(F.col("tenure_months"), 0.5).alias("median_tenure"),
     )
+
+
+# DuckDB statements of the expected results, over the clean-layer CTEs
+# (see cleaning.with_clean_layer).
+SURVIVAL_TABLE_SQL = """
+WITH t AS (SELECT unnest(range(0, (SELECT max(tenure_months) FROM clean_accounts))) AS tenure_month),
+c AS (SELECT t.tenure_month,
+             (SELECT count(*) FROM clean_accounts WHERE tenure_months > t.tenure_month) AS at_risk,
+             (SELECT count(*) FROM clean_accounts WHERE status = 'Churned' AND tenure_months = t.tenure_month + 1) AS cancelled
+      FROM t),
+h AS (SELECT *, cancelled::DOUBLE / at_risk AS hz FROM c)
+SELECT tenure_month::INTEGER AS tenure_month, at_risk AS at_risk_subscribed, cancelled AS cancelled_this_month,
+       100.0 * hz AS monthly_churn_pct, 100.0 * at_risk / (SELECT count(*) FROM clean_accounts) AS retention_pct,
+       100.0 - 100.0 * hz AS period_survival_pct,
+       CASE WHEN max(hz) OVER w >= 1 THEN 0.0 ELSE 100.0 * exp(sum(ln(1 - hz)) OVER w) END AS km_survival_pct
+FROM h WINDOW w AS (ORDER BY tenure_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+CHURN_TIMING_SQL = """
+SELECT count(*) AS churned_accounts, 100.0 * count(*) FILTER (WHERE tenure_months <= 3) / count(*) AS within_3_pct,
+       100.0 * count(*) FILTER (WHERE tenure_months <= 6) / count(*) AS within_6_pct,
+       quantile_cont(tenure_months, 0.5) AS median_tenure
+FROM clean_accounts WHERE status = 'Churned'
+"""

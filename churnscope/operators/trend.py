@@ -16,13 +16,16 @@ SUM_MONEY = "decimal(28,2)"
 
 
 def _month_counts(acc: DataFrame, group_cols=()):
-    new = (acc.filter(F.col("signup_date").isNotNull())
-           .groupBy(F.trunc("signup_date", "month").alias("month_start"), *group_cols)
-           .agg(F.count(F.lit(1)).alias("new_customers")))
-    churned = (acc.filter(is_churned() & F.col("churn_date").isNotNull())
-               .groupBy(F.trunc("churn_date", "month").alias("month_start"), *group_cols)
-               .agg(F.count(F.lit(1)).alias("churned_this_month")))
-    return new, churned
+    """Signups and cancellations per month (and group) in one pass over the
+    accounts: each account contributes a signup event and, if churned with a
+    date, a cancellation event."""
+    events = F.array(
+        F.struct(F.trunc("signup_date", "month").alias("month_start"), F.lit(1).alias("n"), F.lit(0).alias("c")),
+        F.struct(F.when(is_churned(), F.trunc("churn_date", "month")).alias("month_start"),
+                 F.lit(0).alias("n"), F.lit(1).alias("c")))
+    rows = acc.select(*group_cols, F.inline(events)).filter(F.col("month_start").isNotNull())
+    return rows.groupBy("month_start", *group_cols).agg(
+        F.sum("n").cast("bigint").alias("new_customers"), F.sum("c").cast("bigint").alias("churned_this_month"))
 
 
 def monthly_trend(acc: DataFrame, act: DataFrame) -> DataFrame:
@@ -33,8 +36,7 @@ def monthly_trend(acc: DataFrame, act: DataFrame) -> DataFrame:
     months = act.groupBy("month_start").agg(
         F.coalesce(F.sum("mrr"), F.lit(0)).cast(SUM_MONEY).alias("mrr"),
         F.count(F.lit(1)).alias("active_customers"))
-    new, churned = _month_counts(acc)
-    out = months.join(new, "month_start", "left").join(churned, "month_start", "left")
+    out = months.join(_month_counts(acc), "month_start", "left")
     return out.select(
         "month_start", "mrr", "active_customers",
         F.coalesce("new_customers", F.lit(0)).alias("new_customers"),
@@ -53,12 +55,10 @@ def monthly_trend_by_region(acc: DataFrame, act: DataFrame) -> DataFrame:
         F.coalesce(F.sum("mrr"), F.lit(0)).cast(SUM_MONEY).alias("mrr"),
         F.count(F.lit(1)).alias("active_customers")).withColumns(
         {"new_customers": zero, "churned_this_month": zero})
-    new, churned = _month_counts(acc, ["region"])
-    money0 = F.lit(None).cast(SUM_MONEY)
-    new = new.withColumns({"mrr": money0, "active_customers": zero, "churned_this_month": zero})
-    churned = churned.withColumns({"mrr": money0, "active_customers": zero, "new_customers": zero})
+    counts = _month_counts(acc, ["region"]).withColumns(
+        {"mrr": F.lit(None).cast(SUM_MONEY), "active_customers": zero})
     cols = ["month_start", "region", "mrr", "active_customers", "new_customers", "churned_this_month"]
-    stacked = activity.select(*cols).unionByName(new.select(*cols)).unionByName(churned.select(*cols))
+    stacked = activity.select(*cols).unionByName(counts.select(*cols))
     months = act.select("month_start").distinct()
     out = stacked.join(months, "month_start", "left_semi").groupBy("month_start", "region").agg(
         F.coalesce(F.sum("mrr"), F.lit(0)).cast(SUM_MONEY).alias("mrr"),
@@ -150,22 +150,20 @@ def trailing_net_adds(trend: DataFrame, n: int = 6) -> DataFrame:
 
 def yearly_growth_vs_churn(acc: DataFrame) -> DataFrame:
     """By calendar year: accounts and signup MRR won against accounts and
-    signup MRR lost, and both nets."""
-    won = (acc.filter(F.col("signup_date").isNotNull())
-           .groupBy(F.year("signup_date").alias("year"))
-           .agg(F.count(F.lit(1)).alias("new_customers"), F.sum("mrr_at_signup").alias("mrr_added")))
-    lost = (acc.filter(is_churned() & F.col("churn_date").isNotNull())
-            .groupBy(F.year("churn_date").alias("year"))
-            .agg(F.count(F.lit(1)).alias("churned"), F.sum("mrr_at_signup").alias("mrr_lost")))
-    out = won.join(lost, "year", "full")
+    signup MRR lost, and both nets (one pass over the accounts)."""
+    mrr = F.col("mrr_at_signup")
+    events = F.array(
+        F.struct(F.year("signup_date").alias("year"), F.lit(1).alias("won"), mrr.alias("won_mrr"),
+                 F.lit(0).alias("lost"), F.lit(None).cast("decimal(18,2)").alias("lost_mrr")),
+        F.struct(F.when(is_churned(), F.year("churn_date")).alias("year"), F.lit(0).alias("won"),
+                 F.lit(None).cast("decimal(18,2)").alias("won_mrr"), F.lit(1).alias("lost"), mrr.alias("lost_mrr")))
+    rows = acc.select(F.inline(events)).filter(F.col("year").isNotNull())
     zero = F.lit(0).cast(SUM_MONEY)
-    out = out.select(
-        F.col("year").cast("int").alias("year"),
-        F.coalesce("new_customers", F.lit(0)).alias("new_customers"),
-        F.coalesce(F.col("mrr_added").cast(SUM_MONEY), zero).alias("mrr_added"),
-        F.coalesce("churned", F.lit(0)).alias("churned"),
-        F.coalesce(F.col("mrr_lost").cast(SUM_MONEY), zero).alias("mrr_lost"),
-    )
+    out = rows.groupBy(F.col("year").cast("int").alias("year")).agg(
+        F.sum("won").cast("bigint").alias("new_customers"),
+        F.coalesce(F.sum("won_mrr").cast(SUM_MONEY), zero).alias("mrr_added"),
+        F.sum("lost").cast("bigint").alias("churned"),
+        F.coalesce(F.sum("lost_mrr").cast(SUM_MONEY), zero).alias("mrr_lost"))
     return out.withColumns({
         "net_new_customers": F.col("new_customers") - F.col("churned"),
         "net_mrr_change": (F.col("mrr_added") - F.col("mrr_lost")).cast("decimal(29,2)"),
@@ -244,3 +242,86 @@ def mrr_movements(act: DataFrame) -> DataFrame:
         total(F.when(cur.isNull(), -prev)).alias("churned_mrr"),
         total(cur).alias("ending_mrr"),
     )
+
+
+# DuckDB statements of the expected results, over the clean-layer CTEs
+# (see cleaning.with_clean_layer).
+MONTHLY_TREND_SQL = """
+WITH m AS (SELECT month_start, coalesce(sum(mrr), 0) AS mrr, count(DISTINCT customer_id) AS active_customers
+           FROM clean_activity GROUP BY 1),
+n AS (SELECT date_trunc('month', signup_date)::DATE AS month_start, count(*) AS c FROM clean_accounts
+      WHERE signup_date IS NOT NULL GROUP BY 1),
+c AS (SELECT date_trunc('month', churn_date)::DATE AS month_start, count(*) AS c FROM clean_accounts
+      WHERE status = 'Churned' AND churn_date IS NOT NULL GROUP BY 1)
+SELECT m.month_start, m.mrr, m.active_customers, coalesce(n.c, 0) AS new_customers,
+       coalesce(c.c, 0) AS churned_this_month, coalesce(n.c, 0) - coalesce(c.c, 0) AS net_new_customers
+FROM m LEFT JOIN n USING (month_start) LEFT JOIN c USING (month_start)
+"""
+
+MONTHLY_TREND_BY_REGION_SQL = """
+WITH a AS (SELECT t.month_start, r.region, coalesce(sum(t.mrr), 0) AS mrr, count(DISTINCT t.customer_id) AS act
+           FROM clean_activity t LEFT JOIN clean_accounts r USING (customer_id) GROUP BY 1, 2),
+n AS (SELECT date_trunc('month', signup_date)::DATE AS month_start, region, count(*) AS c FROM clean_accounts
+      WHERE signup_date IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT date_trunc('month', churn_date)::DATE AS month_start, region, count(*) AS c FROM clean_accounts
+      WHERE status = 'Churned' AND churn_date IS NOT NULL GROUP BY 1, 2),
+k AS (SELECT month_start, region FROM a UNION SELECT month_start, region FROM n UNION SELECT month_start, region FROM c)
+SELECT k.month_start, k.region, coalesce(a.mrr, 0) AS mrr, coalesce(a.act, 0) AS active_customers,
+       coalesce(n.c, 0) AS new_customers, coalesce(c.c, 0) AS churned_this_month,
+       coalesce(n.c, 0) - coalesce(c.c, 0) AS net_new_customers
+FROM k LEFT JOIN a ON a.month_start = k.month_start AND a.region IS NOT DISTINCT FROM k.region
+LEFT JOIN n ON n.month_start = k.month_start AND n.region IS NOT DISTINCT FROM k.region
+LEFT JOIN c ON c.month_start = k.month_start AND c.region IS NOT DISTINCT FROM k.region
+WHERE k.month_start IN (SELECT month_start FROM clean_activity)
+"""
+
+MOM_GROWTH_SQL = """
+WITH t AS (SELECT month_start, coalesce(sum(mrr), 0) AS mrr FROM clean_activity GROUP BY 1)
+SELECT month_start, mrr, lag(mrr) OVER (ORDER BY month_start) AS previous_mrr,
+       100.0 * (mrr::DOUBLE / nullif(lag(mrr) OVER (ORDER BY month_start), 0)::DOUBLE - 1) AS mom_growth_pct
+FROM t
+"""
+
+YEARLY_GROWTH_VS_CHURN_SQL = """
+WITH w AS (SELECT year(signup_date) AS year, count(*) AS n, sum(mrr_at_signup) AS m FROM clean_accounts
+           WHERE signup_date IS NOT NULL GROUP BY 1),
+l AS (SELECT year(churn_date) AS year, count(*) AS n, sum(mrr_at_signup) AS m FROM clean_accounts
+      WHERE status = 'Churned' AND churn_date IS NOT NULL GROUP BY 1)
+SELECT coalesce(w.year, l.year)::INTEGER AS year, coalesce(w.n, 0) AS new_customers, coalesce(w.m, 0) AS mrr_added,
+       coalesce(l.n, 0) AS churned, coalesce(l.m, 0) AS mrr_lost, coalesce(w.n, 0) - coalesce(l.n, 0) AS net_new_customers,
+       coalesce(w.m, 0) - coalesce(l.m, 0) AS net_mrr_change
+FROM w FULL JOIN l ON w.year = l.year
+"""
+
+NEW_BUSINESS_QUALITY_SQL = """
+SELECT date_trunc('month', signup_date)::DATE AS signup_cohort, count(*) AS accounts,
+       avg(mrr_at_signup)::DOUBLE AS avg_signup_mrr, avg(seats)::DOUBLE AS avg_seats,
+       100.0 * count(*) FILTER (WHERE plan_tier = 'Starter') / count(*) AS starter_share_pct
+FROM clean_accounts WHERE signup_date IS NOT NULL GROUP BY 1
+"""
+
+MRR_MOVEMENTS_SQL = """
+WITH a AS (SELECT customer_id, month_start, coalesce(mrr, 0) AS mrr FROM clean_activity),
+months AS (SELECT DISTINCT month_start FROM clean_activity),
+cur AS (SELECT m.month_start, a.customer_id, a.mrr FROM months m JOIN a USING (month_start)),
+prev AS (SELECT m.month_start, a.customer_id, a.mrr FROM months m JOIN a ON a.month_start = m.month_start - INTERVAL 1 MONTH),
+pairs AS (SELECT coalesce(c.month_start, p.month_start) AS month_start, c.mrr AS cur, p.mrr AS prev
+          FROM cur c FULL JOIN prev p ON c.month_start = p.month_start AND c.customer_id = p.customer_id)
+SELECT month_start, coalesce(sum(prev), 0) AS starting_mrr, coalesce(sum(cur) FILTER (WHERE prev IS NULL), 0) AS new_mrr,
+       coalesce(sum(cur - prev) FILTER (WHERE cur > prev), 0) AS expansion_mrr,
+       coalesce(sum(cur - prev) FILTER (WHERE cur < prev), 0) AS contraction_mrr,
+       coalesce(-sum(prev) FILTER (WHERE cur IS NULL), 0) AS churned_mrr, coalesce(sum(cur), 0) AS ending_mrr
+FROM pairs GROUP BY 1
+"""
+
+TRAILING_NET_ADDS_SQL = """
+WITH m AS (SELECT month_start FROM clean_activity GROUP BY 1),
+n AS (SELECT date_trunc('month', signup_date)::DATE AS month_start, count(*) AS c FROM clean_accounts
+      WHERE signup_date IS NOT NULL GROUP BY 1),
+c AS (SELECT date_trunc('month', churn_date)::DATE AS month_start, count(*) AS c FROM clean_accounts
+      WHERE status = 'Churned' AND churn_date IS NOT NULL GROUP BY 1),
+t AS (SELECT m.month_start, coalesce(n.c, 0) AS a, coalesce(c.c, 0) AS l
+      FROM m LEFT JOIN n USING (month_start) LEFT JOIN c USING (month_start) ORDER BY m.month_start DESC LIMIT 6)
+SELECT count(*)::INTEGER AS months_covered, sum(a)::BIGINT AS added, sum(l)::BIGINT AS lost, (sum(a) - sum(l))::BIGINT AS net
+FROM t
+"""
