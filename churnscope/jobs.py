@@ -496,3 +496,67 @@ def distinct_active_approx(spark, data_dir):
 def signal_quantiles_approx(spark, data_dir):
     """Approximate quartiles of the activity measures."""
     return approx.signal_quantiles_approx(_layers(spark, data_dir).activity)
+
+
+# Jobs that write tables, and the composite runs
+
+def _out(spark, name):
+    from churnscope.session import ensure_checkpoint_dir
+    from churnscope.sources import work_dir
+    ensure_checkpoint_dir(spark)
+    return work_dir(spark, name)
+
+
+def build_clean_activity(spark, data_dir):
+    """Write the clean activity table partitioned by month; returns it read back."""
+    from churnscope.plans.batch_run import build_clean_activity as build
+    lay = _layers(spark, data_dir)
+    return build(spark, lay.raw.activity, _out(spark, "clean-activity")).table
+
+
+def build_clean_accounts(spark, data_dir):
+    """Write the clean account table with rebuilt tenure; returns it read back."""
+    from churnscope.plans.batch_run import build_clean_accounts as build
+    lay = _layers(spark, data_dir)
+    return build(spark, lay.raw, lay.activity, _out(spark, "clean-accounts")).table
+
+
+def risk_scoring_export(spark, data_dir):
+    """Write the risk worklist of active accounts; returns it read back."""
+    import os
+    from churnscope.plans.batch_run import risk_worklist_table
+    from churnscope.sources import write_table
+    path = os.path.join(_out(spark, "risk-worklist"), "churn_risk_scoring")
+    write_table(risk_worklist_table(_layers(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
+def churn_analysis_run(spark, data_dir):
+    """The whole batch: audit, clean, analyse, write thirteen tables; returns the manifest."""
+    from churnscope.plans.batch_run import churn_analysis_run as run
+    return run(spark, _layers(spark, data_dir).raw, _out(spark, "churn-analysis"))
+
+
+def kpi_summary_export(spark, data_dir):
+    """The sixteen headline KPIs as label, display value, unit and number."""
+    from churnscope.plans.kpi_summary import kpi_summary
+    return kpi_summary(_layers(spark, data_dir))
+
+
+def sql_layer_run(spark, data_dir):
+    """Register the SQL views and run the twelve result queries; returns their row counts."""
+    from churnscope.plans.sql_layer import sql_layer_run as run
+    return run(spark, _layers(spark, data_dir))
+
+
+def layer_reconciliation_run(spark, data_dir):
+    """Cross-check the DataFrame operators against the SQL layer; fails when out of tolerance."""
+    from churnscope.plans.reconciliation import layer_reconciliation_run as run
+    return run(spark, _layers(spark, data_dir))
+
+
+def risk_backtest(spark, data_dir):
+    """Score accounts six months back and measure churn per band in the six months after."""
+    from churnscope.plans.backtest import risk_backtest as run
+    lay = _layers(spark, data_dir)
+    return run(lay.accounts, lay.activity, lay.raw.weights)
