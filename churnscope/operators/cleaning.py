@@ -53,16 +53,22 @@ def keep_one_per_key(df: DataFrame, keys: list, order_fields: list, columns: lis
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in columns])
 
 
+ACTIVITY_TIE_COLUMNS = [c for c in schemas.ACTIVITY_COLUMNS if c not in ("customer_id", "_extracted_at")]
+
+
+def keep_latest_activity(keyed: DataFrame, month_col: str = "_month") -> DataFrame:
+    """One row per (customer_id, month_col): the latest `_extracted_at` text
+    wins, remaining ties go to the row whose other columns sort first as text
+    in schema order (NULL last). Input is prepared text with a parsed month."""
+    order = [("_latest", descending_text_key("_extracted_at"))]
+    return keep_one_per_key(keyed, ["customer_id", month_col], order, ACTIVITY_TIE_COLUMNS + ["_extracted_at"])
+
+
 def dedupe_activity(prepared: DataFrame) -> DataFrame:
-    """One row per (customer_id, month): the latest `_extracted_at` text wins,
-    remaining ties go to the row whose other columns sort first as text in
-    schema order (NULL last). Rows without a parseable month are dropped."""
-    cols = schemas.ACTIVITY_COLUMNS
-    others = [c for c in cols if c not in ("customer_id", "_extracted_at")]
+    """Deduplicated activity text rows with their parsed month; rows without
+    a parseable month are dropped."""
     keyed = prepared.withColumn("_month", parse_month("month_start")).filter(F.col("_month").isNotNull())
-    order = [("_latest", descending_text_key("_extracted_at"))]
-    out = keep_one_per_key(keyed, ["customer_id", "_month"], order, others + ["_extracted_at"])
-    return out.withColumnRenamed("_month", "_parsed_month")
+    return keep_latest_activity(keyed).withColumnRenamed("_month", "_parsed_month")
 
 
 def type_activity(text: DataFrame) -> DataFrame:
@@ -101,8 +107,7 @@ def unparseable_months(raw_activity: DataFrame) -> DataFrame:
 def dedupe_accounts(prepared: DataFrame) -> DataFrame:
     """One row per customer_id: earliest parsed signup date (NULL last), then
     the row whose other columns sort first as text in schema order."""
-    cols = schemas.ACCOUNT_COLUMNS
-    others = [c for c in cols if c != "customer_id"]
+    others = [c for c in schemas.ACCOUNT_COLUMNS if c != "customer_id"]
     signup = parse_date("signup_date")
     order = [("_signup_null", signup.isNull()), ("_signup", signup)]
     return keep_one_per_key(prepared, ["customer_id"], order, others)
