@@ -259,7 +259,8 @@ def activity_quality_by_month(raw_act: DataFrame) -> DataFrame:
     cols = schemas.ACTIVITY_COLUMNS
     adoption = parse_number(trim_ws("adoption_rate"))
     extracted = F.try_to_timestamp(trim_ws("_extracted_at"), F.lit("yyyy-MM-dd HH:mm:ss"))
-    late = F.coalesce(extracted >= F.add_months(F.col("_month"), 2).cast("timestamp"), F.lit(False))
+    late = F.coalesce(extracted >= F.trunc(F.add_months(F.col("_month"), 2), "month").cast("timestamp"),
+                       F.lit(False))
     versions = act.groupBy(*cols, "_month").agg(
         F.count(F.lit(1)).alias("_c"),
         F.first(adoption > 1).alias("_pct"), F.first(F.col("nps_score").isNull()).alias("_nonps"),

@@ -33,7 +33,7 @@ DIRECT_LIMIT = 1_000_000
 
 
 def exact_quantiles(df: DataFrame, value: str, probs, group_cols=(), buckets: int = BUCKETS,
-                    names=None) -> DataFrame:
+                    names=None, direct_limit: int = DIRECT_LIMIT) -> DataFrame:
     """Exact linearly interpolated quantiles of `value` per group.
 
     Returns the group columns, `n` (non-null values) and one double column
@@ -50,7 +50,7 @@ def exact_quantiles(df: DataFrame, value: str, probs, group_cols=(), buckets: in
     # Distinct values with their multiplicity; every later step reads this.
     counts = materialize(vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c")))
     widest = counts.groupBy(*g).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0] or 0
-    if widest <= DIRECT_LIMIT:
+    if widest <= direct_limit:
         # Few distinct values: merge their counts directly, weighted by multiplicity.
         direct = counts.groupBy(*g).agg(
             F.sum("_c").alias("n"),
