@@ -429,8 +429,7 @@ def risk_bands_ntile(spark, data_dir):
 
 def risk_summary(spark, data_dir):
     """Accounts, MRR at stake and signal means per risk band."""
-    lay = _layers(spark, data_dir)
-    return risk.risk_summary(lay.risk_bands, lay.final_window)
+    return _layers(spark, data_dir).risk_summary
 
 
 def top_risk_accounts(spark, data_dir):
@@ -448,8 +447,7 @@ def control_totals(spark, data_dir):
 
 def band_order_check(spark, data_dir):
     """High risk band worse than Low on adoption, NPS and MRR at stake."""
-    lay = _layers(spark, data_dir)
-    return reconcile.band_order_check(risk.risk_summary(lay.risk_bands, lay.final_window))
+    return reconcile.band_order_check(_layers(spark, data_dir).risk_summary)
 
 
 def reconcile_tables(spark, data_dir):

@@ -41,22 +41,50 @@ def exact_quantiles(df: DataFrame, value: str, probs, group_cols=(), buckets: in
     values are absent.
     """
     g = list(group_cols)
-    names = list(names or [f"q{i}" for i in range(len(probs))])
     single = not g
     if single:
         df = df.withColumn("_g0", F.lit(0))
         g = ["_g0"]
+    out = quantiles_from_counts(value_counts(df, value, g), probs, g, buckets, names, direct_limit)
+    return out.drop("_g0") if single else out
+
+
+def value_counts(df: DataFrame, value: str, group_cols) -> DataFrame:
+    """Distinct non-null values per group with their multiplicity (`_v`,
+    `_c`), written once to the checkpoint folder: quantiles and moments are
+    both read from it."""
+    g = list(group_cols)
     vals = df.select(*g, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    # Distinct values with their multiplicity; every later step reads this.
-    counts = materialize(vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    return materialize(vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c")))
+
+
+def moments_from_counts(counts: DataFrame, group_cols) -> DataFrame:
+    """Count, mean, sample standard deviation (NULL below two values), min and
+    max per group, from value counts; deviations are taken from the mean in
+    a second pass for numerical stability."""
+    g = list(group_cols)
+    first = counts.groupBy(*g).agg(
+        F.sum("_c").alias("n"), (F.sum(F.col("_v") * F.col("_c")) / F.sum("_c")).alias("mean"),
+        F.min("_v").alias("min"), F.max("_v").alias("max"))
+    # One row per group; the groups are the caller's measures.
+    dev = counts.join(F.broadcast(first.select(*g, "mean")), g).groupBy(*g).agg(
+        F.sum(F.col("_c") * (F.col("_v") - F.col("mean")) * (F.col("_v") - F.col("mean"))).alias("_ss"))
+    return first.join(dev, g).select(
+        *g, "n", "mean", F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1))).alias("std"), "min", "max")
+
+
+def quantiles_from_counts(counts: DataFrame, probs, group_cols, buckets: int = BUCKETS, names=None,
+                          direct_limit: int = DIRECT_LIMIT) -> DataFrame:
+    """Exact quantiles per group from value counts (see `exact_quantiles`)."""
+    g = list(group_cols)
+    names = list(names or [f"q{i}" for i in range(len(probs))])
     widest = counts.groupBy(*g).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0] or 0
     if widest <= direct_limit:
         # Few distinct values: merge their counts directly, weighted by multiplicity.
         direct = counts.groupBy(*g).agg(
             F.sum("_c").alias("n"),
             F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs]), F.col("_c")).alias("_qs"))
-        out = direct.select(*g, "n", *[F.col("_qs")[i].alias(nm) for i, nm in enumerate(names)])
-        return out.drop("_g0") if single else out
+        return direct.select(*g, "n", *[F.col("_qs")[i].alias(nm) for i, nm in enumerate(names)])
     cut_probs = [i / buckets for i in range(1, buckets)]
     stats = counts.groupBy(*g).agg(
         F.sum("_c").alias("n"),
@@ -96,8 +124,7 @@ def exact_quantiles(df: DataFrame, value: str, probs, group_cols=(), buckets: in
     per_prob = per_prob.withColumn("_q", q)
     wide = per_prob.groupBy(*g).agg(*[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(nm)
                                       for i, nm in enumerate(names)])
-    out = stats.select(*g, "n").join(wide, g, "inner")
-    return out.drop("_g0") if single else out
+    return stats.select(*g, "n").join(wide, g, "inner")
 
 
 def stack_columns(df: DataFrame, columns, name_col: str = "measure", value_col: str = "value",

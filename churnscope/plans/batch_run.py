@@ -73,7 +73,7 @@ def analysis_tables(lay: Layers, horizon: int = 35) -> dict:
         "analysis_churn_by_channel": segments.churn_by(lay.accounts, "acquisition_channel"),
         "analysis_channel_value": segments.channel_value(lay.accounts),
         "analysis_churn_reasons": segments.churn_reasons(lay.accounts),
-        "analysis_risk_summary": risk.risk_summary(lay.risk_bands, lay.final_window),
+        "analysis_risk_summary": lay.risk_summary,
         "kpi_summary": kpi_summary(lay),
     }
 

@@ -79,3 +79,9 @@ class Layers:
     @cached_property
     def risk_bands(self) -> DataFrame:
         return risk.risk_bands_quantile(self.risk_scores)
+
+    @cached_property
+    def risk_summary(self) -> DataFrame:
+        # The banded accounts are the risk population, whose final-window
+        # signals are already written; no second pass over the activity.
+        return risk.risk_summary(self.risk_bands, self.risk_population)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.operators import cohorts, kpis, reconcile, revenue, risk, segments, survival, trend
+from churnscope.operators import cohorts, kpis, reconcile, revenue, segments, survival, trend
 from churnscope.plans.layers import Layers
 from churnscope.plans.sql_layer import run_result_queries
 
@@ -43,7 +43,7 @@ def layer_checks(spark: SparkSession, lay: Layers) -> DataFrame:
     cell_gap = (grid.join(grid_sql.withColumnRenamed("retention_pct", "_r"), ["cohort", "tenure_month"], "left")
                 .agg(F.coalesce(F.max(F.abs(F.col("retention_pct") - F.coalesce("_r", F.lit(0.0)))), F.lit(0.0))
                      .alias("max_cell_gap")))
-    summary = risk.risk_summary(lay.risk_bands, lay.final_window)
+    summary = lay.risk_summary
     months = t.agg(F.count(F.lit(1)).alias("months"), F.sum("mrr").alias("total_mrr"),
                    F.sum("churned_this_month").alias("churn_total"))
     months_sql = sql["monthly_trend"].agg(F.count(F.lit(1)).alias("months"), F.sum("mrr").alias("total_mrr"),

@@ -35,15 +35,15 @@ def read_typed_table(spark: SparkSession, path: str, schema, fmt: str = "parquet
     return spark.read.schema(schema).parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, keys) -> DataFrame:
     """Spread a scan over all cores when its files arrive in fewer splits
     than the session's parallelism (a few large row groups). Large inputs
     already arrive in many splits and are left as they are."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        # Hashing whole rows spreads evenly without the sort that a
-        # round-robin split needs to stay deterministic on retry.
-        return df.repartition(cores, *df.columns)
+        # Hashing the key columns is deterministic on retry, unlike a
+        # round-robin split without its sort.
+        return df.repartition(cores, *keys)
     return df
 
 
@@ -69,8 +69,10 @@ def _path(data_dir: str, name: str) -> str:
 def load_inputs(spark: SparkSession, data_dir: str) -> RawInputs:
     """Lazily open every input table under `data_dir`."""
     return RawInputs(
-        accounts=spread(read_raw_table(spark, _path(data_dir, "accounts_raw"), schemas.ACCOUNTS_RAW)),
-        activity=spread(read_raw_table(spark, _path(data_dir, "activity_raw"), schemas.ACTIVITY_RAW)),
+        accounts=spread(read_raw_table(spark, _path(data_dir, "accounts_raw"), schemas.ACCOUNTS_RAW),
+                        ["customer_id"]),
+        activity=spread(read_raw_table(spark, _path(data_dir, "activity_raw"), schemas.ACTIVITY_RAW),
+                        ["customer_id", "month_start"]),
         aliases=read_raw_table(spark, _path(data_dir, "label_aliases"), schemas.LABEL_ALIASES),
         weights=read_raw_table(spark, _path(data_dir, "risk_weights"), schemas.RISK_WEIGHTS),
         kpi_reports=read_raw_table(spark, _path(data_dir, "kpi_reports"), schemas.KPI_REPORTS),
