@@ -2,7 +2,7 @@
 tables, and returns its result as a DataFrame.
 
 Every job starts from the raw exports (accounts_raw, activity_raw) and the
-small reference tables (label_aliases, risk_weights, kpi_reports), so its
+small lookup tables (label_aliases, risk_weights, kpi_reports), so its
 work grows with the exports. Jobs that write tables put them under the
 session's shared checkpoint folder.
 """

@@ -355,3 +355,81 @@ UNION ALL SELECT 'negative_mrr', count(*) FILTER (WHERE money(mrr_at_signup) < 0
 UNION ALL SELECT 'oversized_seats', count(*) FILTER (WHERE num(trim(seats, ws())) > 10000) FROM a
 UNION ALL SELECT 'percent_adoption', count(*) FILTER (WHERE num(trim(adoption_rate, ws())) > 1) FROM t
 """
+
+LABEL_PROFILE_SQL = _MAPPED_CTES + ",\nlong AS (" + "\n  UNION ".join(
+    f"SELECT DISTINCT '{c}' AS column_name, {c} AS value FROM a WHERE {c} IS NOT NULL" for c in ACCOUNT_LABELS) + """),
+spine(column_name) AS (VALUES """ + ", ".join(f"('{c}')" for c in ACCOUNT_LABELS) + """),
+g AS (SELECT column_name, count(*) AS n, list(value ORDER BY value COLLATE "C")[1:8] AS firsts FROM long GROUP BY 1)
+SELECT spine.column_name, coalesce(g.n, 0) AS distinct_values, coalesce(g.firsts, []::VARCHAR[]) AS first_values
+FROM spine LEFT JOIN g USING (column_name)
+"""
+
+_CANON = {
+    "plan_tier": "title(trim(plan_tier, ws()))", "billing_cycle": "title(trim(billing_cycle, ws()))",
+    "status": "title(trim(status, ws()))", "company_size": "upper(trim(company_size, ws()))",
+    "region": "coalesce((SELECT max(canonical) FROM label_aliases l WHERE l.column_name = 'region' "
+              "AND l.spelling = lower(trim(region, ws()))), trim(region, ws()))",
+}
+
+NONCANONICAL_LABELS_SQL = _MAPPED_CTES + "\n" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NOT NULL AND {c} <> {canon}) AS noncanonical_rows, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND EXISTS (SELECT 1 FROM label_aliases l WHERE l.column_name = '{c}' "
+    f"AND l.spelling = lower(trim({c}, ws())) AND l.canonical <> trim({c}, ws()))) AS alias_rows FROM a"
+    for c, canon in _CANON.items()) + "\n"
+
+_PLAIN = "'[+-]?[0-9]+(\\.[0-9]+)?'"
+
+NONNUMERIC_PROFILE_SQL = _MAPPED_CTES + "\n" + "\nUNION ALL ".join(
+    [f"SELECT '{tbl}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS missing, "
+     f"count(*) FILTER (WHERE \"{c}\" IS NOT NULL AND NOT regexp_full_match(trim(\"{c}\", ws()), {_PLAIN})) "
+     f"AS unparseable, count(*) FILTER (WHERE starts_with(trim(\"{c}\", ws()), '$')) AS dollar_prefixed FROM {alias}"
+     for tbl, alias, cols in (("accounts_raw", "a", ACCOUNT_NUMERIC), ("activity_raw", "t", ACTIVITY_NUMERIC))
+     for c in cols]) + "\n"
+
+_ISO = "'[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?'"
+
+DATE_FORMAT_PROFILE_SQL = _MAPPED_CTES + "\n" + "\nUNION ALL ".join(
+    f"SELECT '{tbl}' AS table_name, '{c}' AS column_name, "
+    f"count(*) FILTER (WHERE regexp_full_match(trim({c}, ws()), {_ISO})) AS iso_values, "
+    f"count(*) FILTER (WHERE NOT regexp_full_match(trim({c}, ws()), {_ISO}) AND contains(trim({c}, ws()), '/')) "
+    f"AS slash_values, count(*) FILTER (WHERE NOT regexp_full_match(trim({c}, ws()), {_ISO}) "
+    f"AND NOT contains(trim({c}, ws()), '/')) AS other_values, count(*) FILTER (WHERE {c} IS NULL) AS missing_values "
+    f"FROM {alias}"
+    for tbl, alias, c in (("accounts_raw", "a", "signup_date"), ("accounts_raw", "a", "churn_date"),
+                          ("accounts_raw", "a", "last_login_date"), ("activity_raw", "t", "month_start"))) + "\n"
+
+MISSING_PROFILE_SQL = _MAPPED_CTES + "\n" + "\nUNION ALL ".join(
+    [f"SELECT 'accounts_raw' AS table_name, '{c}' AS column_name, "
+     + (f"count(*) FILTER (WHERE \"{c}\" IS NULL AND NOT coalesce(lower(trim(status, ws())) = 'active', false))"
+        if c in ("churn_date", "churn_reason") else f"count(*) FILTER (WHERE \"{c}\" IS NULL)") + " AS missing, "
+     + (f"100.0 * count(*) FILTER (WHERE \"{c}\" IS NULL AND NOT coalesce(lower(trim(status, ws())) = 'active', false))"
+        if c in ("churn_date", "churn_reason") else f"100.0 * count(*) FILTER (WHERE \"{c}\" IS NULL)")
+     + " / count(*) AS missing_pct, "
+     + (f"count(*) FILTER (WHERE \"{c}\" IS NULL AND lower(trim(status, ws())) = 'active')"
+        if c in ("churn_date", "churn_reason") else "0") + " AS expected_missing FROM a"
+     for c in schemas.ACCOUNT_COLUMNS]
+    + [f"SELECT 'activity_raw', '{c}', count(*) FILTER (WHERE \"{c}\" IS NULL), "
+       f"100.0 * count(*) FILTER (WHERE \"{c}\" IS NULL) / count(*), 0 FROM t" for c in schemas.ACTIVITY_COLUMNS]) + "\n"
+
+ACTIVITY_QUALITY_BY_MONTH_SQL = _MAPPED_CTES + """,
+m AS (SELECT *, iso_date(trim(month_start, ws())) AS mo FROM t),
+v AS (SELECT *, count(*) AS c FROM m GROUP BY ALL)
+SELECT mo AS month, sum(c)::BIGINT AS raw_rows, sum(c - 1)::BIGINT AS duplicate_rows,
+       (SELECT count(*) FROM (SELECT customer_id FROM v v2 WHERE v2.mo IS NOT DISTINCT FROM v.mo
+                               GROUP BY customer_id HAVING count(*) > 1))::BIGINT AS restated_keys,
+       coalesce(sum(c) FILTER (WHERE num(trim(adoption_rate, ws())) > 1), 0)::BIGINT AS percent_adoption,
+       coalesce(sum(c) FILTER (WHERE nps_score IS NULL), 0)::BIGINT AS missing_nps,
+       coalesce(sum(c) FILTER (WHERE try_strptime(trim(_extracted_at, ws()), '%Y-%m-%d %H:%M:%S')
+                                  >= date_trunc('month', mo + INTERVAL 2 MONTH)), 0)::BIGINT AS late_rows
+FROM v GROUP BY mo
+"""
+
+ACTIVITY_RESTATEMENTS_SQL = _MAPPED_CTES + """,
+m AS (SELECT DISTINCT *, iso_date(trim(month_start, ws())) AS mo FROM t),
+k AS (SELECT trim(customer_id, ws()) AS customer_id, mo AS month_start, count(*) AS versions,
+             min(_extracted_at) AS first_extracted_at, max(_extracted_at) AS last_extracted_at,
+             min(CASE WHEN lenient(trim(mrr, ws())) THEN TRY_CAST(trim(mrr, ws()) AS DECIMAL(18,2)) END) AS min_mrr,
+             max(CASE WHEN lenient(trim(mrr, ws())) THEN TRY_CAST(trim(mrr, ws()) AS DECIMAL(18,2)) END) AS max_mrr
+      FROM m WHERE mo IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1)
+SELECT k.*, c.mrr AS kept_mrr FROM k LEFT JOIN clean_activity c USING (customer_id, month_start)
+"""

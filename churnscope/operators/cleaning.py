@@ -117,8 +117,8 @@ def lookup_map(aliases: DataFrame, column_name: str):
     """A map expression from lower-case spelling to canonical label, built from
     the alias table's rows for one column.
 
-    The alias table is small reference data (a few labels per column), so it
-    is read to the driver once; a size check guards against misuse.
+    The alias table is a small lookup table (a few labels per column), so it
+    is read to the Spark driver once; a size check guards against misuse.
     """
     rows = (aliases.filter(F.col("column_name") == column_name)
             .select("spelling", "canonical").distinct().limit(10001).collect())

@@ -69,19 +69,28 @@ def final_window_features(act: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
-def account_features(acc: DataFrame, act: DataFrame) -> DataFrame:
+def seat_estimate(seat_fallback: str = "seats_current", mrr_per_seat: float = 40.0):
+    """Seats bought, else the fallback: current seats (default) or signup
+    MRR divided by a list price per seat ('mrr')."""
+    if seat_fallback == "mrr":
+        guess = F.greatest(F.lit(1), F.round(F.col("mrr_at_signup") / mrr_per_seat)).cast("int")
+        return F.coalesce(F.col("seats"), guess)
+    return F.coalesce("seats", seat_fallback)
+
+
+def account_features(acc: DataFrame, act: DataFrame, seat_fallback: str = "seats_current") -> DataFrame:
     """Lifecycle flag, signup cohort, seat estimate, unit economics, MRR band
     and lifetime engagement band for every clean account."""
-    seat_estimate = F.coalesce("seats", "seats_current")
+    seat_estimate_col = seat_estimate(seat_fallback)
     mrr = F.col("mrr_at_signup")
     joined = acc.join(lifetime_adoption(act), "customer_id", "left")
     return joined.select(
         "customer_id",
         churn_flag().alias("churn_flag"),
         F.trunc("signup_date", "month").alias("signup_cohort"),
-        seat_estimate.cast("int").alias("seat_estimate"),
+        seat_estimate_col.cast("int").alias("seat_estimate"),
         F.col("seats").isNull().alias("is_seat_data_missing"),
-        ratio(mrr, F.when(seat_estimate != 0, seat_estimate)).alias("arpu"),
+        ratio(F.when(mrr != 0, mrr), F.when(seat_estimate_col != 0, seat_estimate_col)).alias("arpu"),
         (mrr * 12).cast("decimal(21,2)").alias("arr"),
         (mrr * F.col("tenure_months")).cast("decimal(29,2)").alias("lifetime_value"),
         mrr_band().alias("plan_band_by_mrr"),
@@ -126,7 +135,7 @@ WITH e AS (SELECT customer_id, avg(adoption_rate) AS a FROM clean_activity GROUP
 SELECT c.customer_id, CASE WHEN c.status = 'Churned' THEN 1 ELSE 0 END AS churn_flag,
        date_trunc('month', c.signup_date)::DATE AS signup_cohort, coalesce(c.seats, c.seats_current) AS seat_estimate,
        c.seats IS NULL AS is_seat_data_missing,
-       c.mrr_at_signup::DOUBLE / nullif(coalesce(c.seats, c.seats_current), 0) AS arpu,
+       nullif(c.mrr_at_signup, 0)::DOUBLE / nullif(coalesce(c.seats, c.seats_current), 0) AS arpu,
        12 * c.mrr_at_signup AS arr, c.mrr_at_signup * c.tenure_months AS lifetime_value,
        CASE WHEN c.mrr_at_signup IS NULL THEN NULL WHEN c.mrr_at_signup <= 200 THEN 'Starter'
             WHEN c.mrr_at_signup <= 800 THEN 'Growth' WHEN c.mrr_at_signup <= 2000 THEN 'Business' ELSE 'Enterprise' END

@@ -212,3 +212,52 @@ SELECT customer_id, risk_score, CASE ntile(3) OVER (ORDER BY risk_score, custome
                                      WHEN 2 THEN 'Medium risk' ELSE 'High risk' END AS risk_band
 FROM r
 """
+
+RISK_SCALED_SIGNALS_SQL = "WITH " + RISK_POPULATION_SQL + """
+SELECT customer_id, """ + ", ".join(f"max(s) FILTER (WHERE signal = '{c}') AS scaled_{c}" for c in SIGNALS) + """
+FROM scaled GROUP BY customer_id
+"""
+
+_BANDED_SQL = RISK_BANDS_QUANTILE_SQL.replace(
+    "SELECT customer_id, risk_score, CASE WHEN risk_score <= q1",
+    ", banded AS (SELECT customer_id, risk_score, CASE WHEN risk_score <= q1", 1).replace(
+    "FROM r, q\n", "FROM r, q)\n", 1)
+
+RISK_SUMMARY_SQL = _BANDED_SQL + """
+, g AS (SELECT b.risk_band, count(*) AS customers, coalesce(sum(p.final_mrr), 0) AS total_mrr, avg(b.risk_score) AS avg_score,
+              avg(p.final_adoption) AS avg_adoption, avg(p.final_nps) AS avg_nps, avg(p.final_tickets) AS avg_tickets
+       FROM banded b JOIN pop p USING (customer_id) GROUP BY 1)
+SELECT *, 100.0 * total_mrr / sum(total_mrr) OVER () AS share_of_active_mrr FROM g
+"""
+
+TOP_RISK_ACCOUNTS_SQL = _BANDED_SQL + """
+SELECT (row_number() OVER (ORDER BY risk_score DESC, customer_id))::INTEGER AS rank, customer_id, risk_score, risk_band
+FROM banded ORDER BY risk_score DESC, customer_id LIMIT 200
+"""
+
+RECONCILE_TABLES_SQL = "WITH " + RISK_POPULATION_SQL + """,
+r AS (SELECT customer_id, round(risk_score, 9) AS risk_score FROM scores),
+q AS (SELECT quantile_cont(risk_score, 1.0 / 3) AS q1, quantile_cont(risk_score, 2.0 / 3) AS q2 FROM r),
+a AS (SELECT customer_id, risk_score, CASE WHEN risk_score <= q1 THEN 'Low risk' WHEN risk_score <= q2 THEN 'Medium risk'
+                                           ELSE 'High risk' END AS band FROM r, q),
+b AS (SELECT customer_id, risk_score, CASE ntile(3) OVER (ORDER BY risk_score, customer_id) WHEN 1 THEN 'Low risk'
+                                           WHEN 2 THEN 'Medium risk' ELSE 'High risk' END AS band FROM r)
+SELECT (SELECT count(*) FROM a) AS left_rows, (SELECT count(*) FROM b) AS right_rows,
+       count(*) FILTER (WHERE a.customer_id IS NOT NULL AND b.customer_id IS NOT NULL) AS matched_keys,
+       count(*) FILTER (WHERE b.customer_id IS NULL) AS left_only, count(*) FILTER (WHERE a.customer_id IS NULL) AS right_only,
+       count(*) FILTER (WHERE a.customer_id IS NOT NULL AND b.customer_id IS NOT NULL AND a.band IS DISTINCT FROM b.band)
+         AS band_mismatches,
+       coalesce(max(abs(a.risk_score - b.risk_score)), 0.0)::DOUBLE AS max_score_gap
+FROM a FULL JOIN b USING (customer_id)
+"""
+
+BAND_ORDER_CHECK_SQL = RISK_SUMMARY_SQL.replace(
+    "SELECT *, 100.0 * total_mrr / sum(total_mrr) OVER () AS share_of_active_mrr FROM g",
+    """SELECT *, adoption_ok AND nps_ok AND mrr_ok AS passed FROM (
+  SELECT coalesce(max(avg_adoption) FILTER (WHERE risk_band = 'High risk')
+                  < max(avg_adoption) FILTER (WHERE risk_band = 'Low risk'), false) AS adoption_ok,
+         coalesce(max(avg_nps) FILTER (WHERE risk_band = 'High risk')
+                  < max(avg_nps) FILTER (WHERE risk_band = 'Low risk'), false) AS nps_ok,
+         coalesce(max(total_mrr) FILTER (WHERE risk_band = 'High risk')
+                  > max(total_mrr) FILTER (WHERE risk_band = 'Low risk'), false) AS mrr_ok
+  FROM g)""")

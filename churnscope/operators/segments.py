@@ -173,23 +173,24 @@ def warning_signals(frame: DataFrame, signals=WARNING_SIGNALS) -> DataFrame:
 
 def signal_distribution(frame: DataFrame, signals=WARNING_SIGNALS) -> DataFrame:
     """Count, minimum, median, mean and maximum of each signal for churned
-    and for active accounts. Signal values are few and repeat (scores,
-    percentages, small counts), and the exact median only keeps a count per
-    distinct value."""
+    and for active accounts. Values are first counted per distinct value,
+    and the exact median is read from those counts, so no group of accounts
+    is gathered in one task."""
+    from churnscope.operators.quantiles import moments_from_counts, quantiles_from_counts, value_counts
     stacked = frame.select(
         F.when(is_churned(), "churned").otherwise("active").alias("outcome"),
         F.explode(F.array(*[F.struct(F.lit(s).alias("signal"), F.col(s).cast("double").alias("value"))
                             for s in signals])).alias("_s"),
     ).select("outcome", "_s.signal", "_s.value")
+    keys = ["signal", "outcome"]
+    counts = value_counts(stacked, "value", keys)
+    stats = moments_from_counts(counts, keys).drop("std").join(
+        quantiles_from_counts(counts, [0.5], keys, names=["median"]).drop("n"), keys)
     spark = frame.sparkSession
     spine = spark.createDataFrame([(s, o) for s in signals for o in ("churned", "active")],
                                   "signal string, outcome string")
-    stats = stacked.filter(F.col("value").isNotNull()).groupBy("signal", "outcome").agg(
-        F.count(F.lit(1)).alias("n"), F.min("value").alias("min"),
-        F.percentile("value", 0.5).alias("median"), F.avg("value").alias("mean"), F.max("value").alias("max"))
-    return spine.join(stats, ["signal", "outcome"], "left").select(
-        "signal", "outcome", F.coalesce("n", F.lit(0)).alias("n"), "min", "median", "mean", "max")
-
+    return spine.join(stats, keys, "left").select(
+        "signal", "outcome", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "min", "median", "mean", "max")
 
 # DuckDB statements of the expected results, over the clean-layer CTEs
 # (see cleaning.with_clean_layer).
@@ -251,3 +252,55 @@ SELECT dimension, segment, customers, churned, 100.0 * churned / customers AS ch
        100.0 * mrr_lost::DOUBLE / nullif(sum(mrr_lost) OVER (PARTITION BY dimension), 0)::DOUBLE AS share_of_all_losses
 FROM g
 """
+
+_FINAL_SIGNALS_SQL = """
+fw AS (SELECT customer_id, avg(adoption_rate) AS final_adoption, avg(support_tickets)::DOUBLE AS final_tickets,
+              avg(nps_score) AS final_nps
+       FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY month_start DESC) AS rn FROM clean_activity)
+       WHERE rn <= 3 GROUP BY 1),
+sig AS (SELECT a.customer_id, coalesce(a.status = 'Churned', false) AS churned, fw.final_adoption, fw.final_tickets,
+               fw.final_nps, a.discount_pct FROM clean_accounts a LEFT JOIN fw USING (customer_id)),
+long AS (SELECT 'final_adoption' AS signal, churned, final_adoption AS v FROM sig
+         UNION ALL SELECT 'final_tickets', churned, final_tickets FROM sig
+         UNION ALL SELECT 'final_nps', churned, final_nps FROM sig
+         UNION ALL SELECT 'discount_pct', churned, discount_pct FROM sig)
+"""
+
+WARNING_SIGNALS_SQL = "WITH " + _FINAL_SIGNALS_SQL + """,
+m AS (SELECT signal, avg(v) FILTER (WHERE churned) AS churned_mean, avg(v) FILTER (WHERE NOT churned) AS active_mean
+      FROM long GROUP BY 1)
+SELECT signal, churned_mean, active_mean, churned_mean - active_mean AS gap,
+       100.0 * (churned_mean - active_mean) / nullif(active_mean, 0) AS relative_gap_pct
+FROM m
+"""
+
+SIGNAL_DISTRIBUTION_SQL = "WITH " + _FINAL_SIGNALS_SQL + """,
+spine AS (SELECT s.signal, o.outcome FROM (SELECT DISTINCT signal FROM long) s,
+          (VALUES ('churned'), ('active')) o(outcome)),
+st AS (SELECT signal, CASE WHEN churned THEN 'churned' ELSE 'active' END AS outcome, count(v) AS n, min(v) AS mn,
+              quantile_cont(v, 0.5) AS md, avg(v) AS mean, max(v) AS mx FROM long GROUP BY 1, 2)
+SELECT spine.signal, spine.outcome, coalesce(st.n, 0) AS n, st.mn AS min, st.md AS median, st.mean, st.mx AS max
+FROM spine LEFT JOIN st USING (signal, outcome)
+"""
+
+SEGMENT_RANKS_SQL = """
+WITH v AS (SELECT acquisition_channel, 100.0 * count(*) FILTER (WHERE status = 'Churned') / count(*) AS churn_pct,
+                  avg(mrr_at_signup * tenure_months)::DOUBLE AS avg_ltv
+           FROM clean_accounts WHERE acquisition_channel IS NOT NULL GROUP BY 1)
+SELECT acquisition_channel, churn_pct, avg_ltv, (rank() OVER (ORDER BY churn_pct DESC))::INTEGER AS churn_rank,
+       (rank() OVER (ORDER BY avg_ltv))::INTEGER AS ltv_rank,
+       avg_ltv < (SELECT quantile_cont(avg_ltv, 0.5) FROM v) AS below_median_ltv
+FROM v
+"""
+
+SEGMENT_EXTREMES_SQL = CHURN_BY_ALL_DIMENSIONS_SQL.strip().replace(
+    "SELECT dimension, segment, customers, churned, 100.0 * churned / customers AS churn_pct,",
+    ", seg AS (SELECT dimension, segment, customers, churned, 100.0 * churned / customers AS churn_pct,", 1) + """)
+, ranked AS (SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY churn_pct, segment) AS b,
+                   row_number() OVER (PARTITION BY dimension ORDER BY churn_pct DESC, segment) AS w FROM seg)
+SELECT dimension, max(segment) FILTER (WHERE b = 1) AS best_segment, max(segment) FILTER (WHERE w = 1) AS worst_segment,
+       max(churn_pct) FILTER (WHERE w = 1) - max(churn_pct) FILTER (WHERE b = 1) AS gap_pts,
+       100.0 * max(customers) FILTER (WHERE w = 1) / sum(customers) AS worst_share_of_accounts_pct,
+       max(share_of_all_losses) FILTER (WHERE w = 1) AS worst_share_of_losses_pct, avg(churn_pct) AS mean_churn_pct
+FROM ranked GROUP BY dimension
+"""

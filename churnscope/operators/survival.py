@@ -138,23 +138,57 @@ def churn_timing(acc: DataFrame, within=(3, 6)) -> DataFrame:
 
 # DuckDB statements of the expected results, over the clean-layer CTEs
 # (see cleaning.with_clean_layer).
-SURVIVAL_TABLE_SQL = """
-WITH t AS (SELECT unnest(range(0, (SELECT max(tenure_months) FROM clean_accounts))) AS tenure_month),
+_LIFE_CTES = """
+t AS (SELECT unnest(range(0, (SELECT max(tenure_months) FROM clean_accounts))) AS tenure_month),
 c AS (SELECT t.tenure_month,
              (SELECT count(*) FROM clean_accounts WHERE tenure_months > t.tenure_month) AS at_risk,
              (SELECT count(*) FROM clean_accounts WHERE status = 'Churned' AND tenure_months = t.tenure_month + 1) AS cancelled
       FROM t),
-h AS (SELECT *, cancelled::DOUBLE / at_risk AS hz FROM c)
-SELECT tenure_month::INTEGER AS tenure_month, at_risk AS at_risk_subscribed, cancelled AS cancelled_this_month,
-       100.0 * hz AS monthly_churn_pct, 100.0 * at_risk / (SELECT count(*) FROM clean_accounts) AS retention_pct,
-       100.0 - 100.0 * hz AS period_survival_pct,
-       CASE WHEN max(hz) OVER w >= 1 THEN 0.0 ELSE 100.0 * exp(sum(ln(1 - hz)) OVER w) END AS km_survival_pct
-FROM h WINDOW w AS (ORDER BY tenure_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+h AS (SELECT *, cancelled::DOUBLE / at_risk AS hz FROM c),
+life AS (
+  SELECT tenure_month::INTEGER AS tenure_month, at_risk AS at_risk_subscribed, cancelled AS cancelled_this_month,
+         100.0 * hz AS monthly_churn_pct, 100.0 * at_risk / (SELECT count(*) FROM clean_accounts) AS retention_pct,
+         100.0 - 100.0 * hz AS period_survival_pct,
+         CASE WHEN max(hz) OVER w >= 1 THEN 0.0 ELSE 100.0 * exp(sum(ln(1 - hz)) OVER w) END AS km_survival_pct
+  FROM h WINDOW w AS (ORDER BY tenure_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
 """
 
+SURVIVAL_TABLE_SQL = "WITH " + _LIFE_CTES + "SELECT * FROM life"
+
 CHURN_TIMING_SQL = """
 SELECT count(*) AS churned_accounts, 100.0 * count(*) FILTER (WHERE tenure_months <= 3) / count(*) AS within_3_pct,
        100.0 * count(*) FILTER (WHERE tenure_months <= 6) / count(*) AS within_6_pct,
        quantile_cont(tenure_months, 0.5) AS median_tenure
 FROM clean_accounts WHERE status = 'Churned'
 """
+
+SURVIVAL_MILESTONES_SQL = "WITH " + _LIFE_CTES + """,
+m(tenure_month) AS (VALUES (3), (6), (12))
+SELECT m.tenure_month, life.retention_pct AS survival_pct, life.km_survival_pct
+FROM m LEFT JOIN life USING (tenure_month)
+"""
+
+HAZARD_PEAKS_SQL = "WITH " + _LIFE_CTES + """
+SELECT (SELECT monthly_churn_pct FROM life WHERE tenure_month = 0) AS first_month_hazard_pct,
+       (SELECT max(monthly_churn_pct) FROM life) AS peak_hazard_pct,
+       (SELECT tenure_month FROM life ORDER BY monthly_churn_pct DESC, tenure_month LIMIT 1) AS peak_hazard_month,
+       (SELECT max(monthly_churn_pct) FROM life WHERE tenure_month BETWEEN 12 AND 18) AS renewal_peak_hazard_pct,
+       (SELECT tenure_month FROM life WHERE tenure_month BETWEEN 12 AND 18
+        ORDER BY monthly_churn_pct DESC, tenure_month LIMIT 1) AS renewal_peak_month
+"""
+
+RETENTION_WINDOW_DROPS_SQL = "WITH " + _LIFE_CTES + """,
+w AS (SELECT a.tenure_month AS window_start, b.tenure_month AS window_end, a.retention_pct - b.retention_pct AS d
+      FROM life a JOIN life b ON b.tenure_month = a.tenure_month + 3 WHERE a.tenure_month % 3 = 0),
+worst AS (SELECT window_start AS ws FROM w ORDER BY d DESC, window_start LIMIT 1)
+SELECT window_start, window_end, d AS retention_drop_pts, window_start = (SELECT ws FROM worst) AS is_worst,
+       (SELECT ws FROM worst) <= 3 AS front_loaded
+FROM w
+"""
+
+EARLY_CHURN_SHARE_SQL = """
+WITH c AS (SELECT tenure_months - 1 AS t FROM clean_accounts WHERE status = 'Churned' AND tenure_months >= 1)
+SELECT count(*) FILTER (WHERE t < 3) AS early_cancellations, count(*) AS all_cancellations,
+       100.0 * count(*) FILTER (WHERE t < 3) / nullif(count(*), 0) AS early_share_pct
+FROM c
+"""

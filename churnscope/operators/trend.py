@@ -325,3 +325,52 @@ t AS (SELECT m.month_start, coalesce(n.c, 0) AS a, coalesce(c.c, 0) AS l
 SELECT count(*)::INTEGER AS months_covered, sum(a)::BIGINT AS added, sum(l)::BIGINT AS lost, (sum(a) - sum(l))::BIGINT AS net
 FROM t
 """
+
+_TREND_CTE = """
+tr AS (SELECT month_start, coalesce(sum(mrr), 0) AS mrr, count(*) AS active FROM clean_activity GROUP BY 1)
+"""
+
+PEAK_ANALYSIS_SQL = "WITH " + _TREND_CTE + """,
+pm AS (SELECT month_start, mrr FROM tr ORDER BY mrr DESC, month_start LIMIT 1),
+pa AS (SELECT month_start, active FROM tr ORDER BY active DESC, month_start LIMIT 1),
+l AS (SELECT month_start, mrr, active FROM tr ORDER BY month_start DESC LIMIT 1)
+SELECT pm.mrr AS peak_mrr, pm.month_start AS peak_mrr_month, l.mrr AS latest_mrr,
+       100.0 * (l.mrr::DOUBLE / pm.mrr::DOUBLE - 1) AS latest_vs_peak_mrr_pct,
+       (SELECT count(*) FROM tr WHERE month_start > pm.month_start)::INTEGER AS months_since_mrr_peak,
+       12 * (pm.mrr - l.mrr) AS mrr_gap_annualised,
+       pa.active AS peak_active, pa.month_start AS peak_active_month, l.active AS latest_active,
+       100.0 * (l.active::DOUBLE / pa.active - 1) AS latest_vs_peak_active_pct,
+       (SELECT count(*) FROM tr WHERE month_start > pa.month_start)::INTEGER AS months_since_active_peak,
+       l.month_start = pm.month_start AS at_peak
+FROM pm, pa, l
+"""
+
+GROWTH_REGIME_SQL = "WITH " + _TREND_CTE + """,
+g AS (SELECT month_start, mrr, 100.0 * (mrr::DOUBLE / nullif(lag(mrr) OVER (ORDER BY month_start), 0)::DOUBLE - 1) AS gr,
+             row_number() OVER (ORDER BY month_start) AS up, row_number() OVER (ORDER BY month_start DESC) AS down FROM tr),
+pm AS (SELECT month_start, mrr FROM tr ORDER BY mrr DESC, month_start LIMIT 1),
+l AS (SELECT month_start, mrr FROM tr ORDER BY month_start DESC LIMIT 1),
+v AS (SELECT 100.0 * (l.mrr::DOUBLE / pm.mrr::DOUBLE - 1) AS vs, l.month_start = pm.month_start AS at_peak FROM pm, l)
+SELECT (SELECT avg(gr) FROM g WHERE up BETWEEN 2 AND 7) AS early_growth_pct,
+       (SELECT avg(gr) FROM g WHERE down <= 6) AS late_growth_pct, v.vs AS latest_vs_peak_mrr_pct,
+       CASE WHEN v.vs <= -2 THEN 'declining' ELSE 'stalled' END AS regime, v.at_peak
+FROM v
+"""
+
+PERIOD_COMPARISON_SQL = """
+WITH b AS (SELECT min(date_trunc('month', signup_date))::DATE AS f, max(date_trunc('month', signup_date))::DATE AS l
+           FROM clean_accounts),
+t AS (SELECT a.*, date_trunc('month', a.signup_date)::DATE < (b.f + INTERVAL 12 MONTH) AS early,
+             date_trunc('month', a.signup_date)::DATE > (b.l - INTERVAL 12 MONTH) AS late
+      FROM clean_accounts a, b),
+m AS (SELECT count(*) FILTER (WHERE early)::DOUBLE AS ae, count(*) FILTER (WHERE late)::DOUBLE AS al,
+             avg(mrr_at_signup) FILTER (WHERE early)::DOUBLE AS me, avg(mrr_at_signup) FILTER (WHERE late)::DOUBLE AS ml,
+             avg(seats) FILTER (WHERE early)::DOUBLE AS se, avg(seats) FILTER (WHERE late)::DOUBLE AS sl,
+             100.0 * count(*) FILTER (WHERE early AND plan_tier = 'Starter') / nullif(count(*) FILTER (WHERE early), 0) AS pe,
+             100.0 * count(*) FILTER (WHERE late AND plan_tier = 'Starter') / nullif(count(*) FILTER (WHERE late), 0) AS pl
+      FROM t),
+long AS (SELECT 'accounts' AS measure, ae AS early_value, al AS late_value FROM m
+         UNION ALL SELECT 'avg_signup_mrr', me, ml FROM m UNION ALL SELECT 'avg_seats', se, sl FROM m
+         UNION ALL SELECT 'starter_share_pct', pe, pl FROM m)
+SELECT measure, early_value, late_value, 100.0 * (late_value / nullif(early_value, 0) - 1) AS change_pct FROM long
+"""

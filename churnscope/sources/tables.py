@@ -49,7 +49,7 @@ def spread(df: DataFrame, keys) -> DataFrame:
 
 @dataclass
 class RawInputs:
-    """The raw exports and the small reference tables of one data folder."""
+    """The raw exports and the small lookup tables of one data folder."""
 
     accounts: DataFrame
     activity: DataFrame

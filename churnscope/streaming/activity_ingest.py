@@ -55,7 +55,8 @@ def ingest_available(spark: SparkSession, landing_dir: str, state_dir: str, **kw
 
 
 def quarantined_rows(spark: SparkSession, state_dir: str) -> int:
+    from churnscope.streaming.stage import _exists
     path = os.path.join(state_dir, "activity_quarantine")
-    if not os.path.isdir(path):
+    if not _exists(path):
         return 0
     return spark.read.schema(schemas.ACTIVITY_RAW).parquet(path).agg(F.count(F.lit(1))).first()[0]

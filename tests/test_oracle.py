@@ -5,7 +5,7 @@ import pytest
 
 from churnscope import jobs
 from churnscope.operators import (
-    audit, cohorts, features, integrity, kpis, revenue, risk, segments, survival, trend,
+    audit, cohorts, features, integrity, kpis, reconcile, revenue, risk, segments, survival, trend,
 )
 from tests.helpers import assert_same_rows, duckdb_rows
 
@@ -50,6 +50,35 @@ CASES = [
     ("risk_score", risk.RISK_SCORE_SQL, True),
     ("risk_bands_quantile", risk.RISK_BANDS_QUANTILE_SQL, True),
     ("risk_bands_ntile", risk.RISK_BANDS_NTILE_SQL, True),
+    ("warning_signals", segments.WARNING_SIGNALS_SQL, True),
+    ("signal_distribution", segments.SIGNAL_DISTRIBUTION_SQL, True),
+    ("segment_ranks", segments.SEGMENT_RANKS_SQL, True),
+    ("segment_extremes", segments.SEGMENT_EXTREMES_SQL, True),
+    ("survival_milestones", survival.SURVIVAL_MILESTONES_SQL, True),
+    ("hazard_peaks", survival.HAZARD_PEAKS_SQL, True),
+    ("retention_window_drops", survival.RETENTION_WINDOW_DROPS_SQL, True),
+    ("early_churn_share", survival.EARLY_CHURN_SHARE_SQL, True),
+    ("cohort_average", cohorts.COHORT_AVERAGE_SQL, True),
+    ("cohort_eligibility", cohorts.COHORT_ELIGIBILITY_SQL, True),
+    ("nrr_bridge", revenue.NRR_BRIDGE_SQL, True),
+    ("nrr_by_segment", revenue.NRR_BY_SEGMENT_SQL, True),
+    ("peak_analysis", trend.PEAK_ANALYSIS_SQL, True),
+    ("growth_regime", trend.GROWTH_REGIME_SQL, True),
+    ("period_comparison", trend.PERIOD_COMPARISON_SQL, True),
+    ("risk_scaled_signals", risk.RISK_SCALED_SIGNALS_SQL, True),
+    ("risk_summary", risk.RISK_SUMMARY_SQL, True),
+    ("top_risk_accounts", risk.TOP_RISK_ACCOUNTS_SQL, True),
+    ("control_totals", reconcile.CONTROL_TOTALS_SQL, True),
+    ("reconcile_tables", risk.RECONCILE_TABLES_SQL, True),
+    ("band_order_check", risk.BAND_ORDER_CHECK_SQL, True),
+    ("label_profile", audit.LABEL_PROFILE_SQL, False),
+    ("noncanonical_labels", audit.NONCANONICAL_LABELS_SQL, False),
+    ("nonnumeric_profile", audit.NONNUMERIC_PROFILE_SQL, False),
+    ("date_format_profile", audit.DATE_FORMAT_PROFILE_SQL, False),
+    ("missing_profile", audit.MISSING_PROFILE_SQL, False),
+    ("activity_quality_by_month", audit.ACTIVITY_QUALITY_BY_MONTH_SQL, False),
+    ("activity_restatements", audit.ACTIVITY_RESTATEMENTS_SQL, True),
+    ("kpi_report_values", kpis.KPI_REPORT_VALUES_SQL, False),
 ]
 
 
