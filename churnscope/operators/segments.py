@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnscope.functions import pct
+from churnscope.functions import descending_text_key, pct
 from churnscope.operators.features import is_churned
 
 SUM_MONEY = "decimal(28,2)"
@@ -33,10 +33,20 @@ def _churn_measures(mrr_col="mrr_at_signup"):
     ]
 
 
+def with_share_of_total(df: DataFrame, value: str, share: str, partition=()) -> DataFrame:
+    """Add 100 * value / (sum of value over the partition). The totals are a
+    separate aggregate (one row per partition key) joined back, so no window
+    gathers all segment rows in one task however many segments there are."""
+    keys = list(partition)
+    totals = df.groupBy(*keys).agg(F.sum(value).alias("_total"))
+    # One row per partition key: a short list of dimensions, or a single row.
+    joined = df.join(F.broadcast(totals), keys, "inner") if keys else df.crossJoin(F.broadcast(totals))
+    return joined.withColumn(share, pct(value, "_total")).drop("_total")
+
+
 def _finish_churn(df: DataFrame, partition=()) -> DataFrame:
-    total_lost = F.sum("mrr_lost").over(Window.partitionBy(*partition))
-    return (df.withColumn("churn_pct", pct("churned", "customers"))
-            .withColumn("share_of_all_losses", pct("mrr_lost", total_lost)))
+    return with_share_of_total(df.withColumn("churn_pct", pct("churned", "customers")),
+                               "mrr_lost", "share_of_all_losses", partition)
 
 
 def churn_by(acc: DataFrame, dim: str, mrr_col: str = "mrr_at_signup") -> DataFrame:
@@ -67,26 +77,23 @@ def churn_by_all_dimensions(acc: DataFrame, dims=("plan_tier", "billing_cycle",
 def segment_extremes(by_dim: DataFrame) -> DataFrame:
     """Per dimension: best and worst segment by churn percent (ties to the
     first segment in text order), the gap, the worst segment's share of
-    accounts and of losses, and the unweighted mean churn percent."""
-    best_w = Window.partitionBy("dimension").orderBy(F.col("churn_pct").asc(), F.col("segment"))
-    worst_w = Window.partitionBy("dimension").orderBy(F.col("churn_pct").desc(), F.col("segment"))
-    ranked = (by_dim.withColumn("_best", F.row_number().over(best_w))
-              .withColumn("_worst", F.row_number().over(worst_w)))
-    out = ranked.groupBy("dimension").agg(
-        F.max(F.when(F.col("_best") == 1, F.col("segment"))).alias("best_segment"),
-        F.max(F.when(F.col("_worst") == 1, F.col("segment"))).alias("worst_segment"),
-        F.max(F.when(F.col("_best") == 1, F.col("churn_pct"))).alias("_best_pct"),
-        F.max(F.when(F.col("_worst") == 1, F.col("churn_pct"))).alias("_worst_pct"),
-        F.max(F.when(F.col("_worst") == 1, F.col("customers"))).alias("_worst_n"),
+    accounts and of losses, and the unweighted mean churn percent. Picked
+    with aggregates, so segments are combined map-side."""
+    seg, churn = F.col("segment"), F.col("churn_pct")
+    best_key = F.struct(churn, seg)
+    worst_key = F.struct(churn, descending_text_key(seg))
+    worst = F.struct("segment", "churn_pct", "customers", "share_of_all_losses")
+    out = by_dim.groupBy("dimension").agg(
+        F.min_by(F.struct("segment", "churn_pct"), best_key).alias("_b"),
+        F.max_by(worst, worst_key).alias("_w"),
         F.sum("customers").alias("_all_n"),
-        F.max(F.when(F.col("_worst") == 1, F.col("share_of_all_losses"))).alias("worst_share_of_losses_pct"),
         F.avg("churn_pct").alias("mean_churn_pct"),
     )
     return out.select(
-        "dimension", "best_segment", "worst_segment",
-        (F.col("_worst_pct") - F.col("_best_pct")).alias("gap_pts"),
-        pct("_worst_n", "_all_n").alias("worst_share_of_accounts_pct"),
-        "worst_share_of_losses_pct", "mean_churn_pct",
+        "dimension", F.col("_b.segment").alias("best_segment"), F.col("_w.segment").alias("worst_segment"),
+        (F.col("_w.churn_pct") - F.col("_b.churn_pct")).alias("gap_pts"),
+        pct(F.col("_w.customers"), "_all_n").alias("worst_share_of_accounts_pct"),
+        F.col("_w.share_of_all_losses").alias("worst_share_of_losses_pct"), "mean_churn_pct",
     )
 
 
@@ -116,18 +123,15 @@ def segment_ranks(value: DataFrame, dim: str = "acquisition_channel") -> DataFra
 
 def churn_reasons(acc: DataFrame, include_null: bool = False) -> DataFrame:
     """Per stated churn reason: churned accounts, signup MRR lost, and each
-    reason's share of accounts and of MRR."""
+    reason's share of accounts and of MRR. Free-text reasons make this grow
+    with the data, so the totals come from a one-row aggregate."""
     churned = acc.filter(is_churned())
     if not include_null:
         churned = churned.filter(F.col("churn_reason").isNotNull())
     agg = churned.groupBy("churn_reason").agg(F.count(F.lit(1)).alias("customers"),
                                               _money_sum(F.col("mrr_at_signup")).alias("mrr_lost"))
-    everything = Window.partitionBy()
-    return agg.select(
-        "churn_reason", "customers", "mrr_lost",
-        pct("customers", F.sum("customers").over(everything)).alias("share_pct"),
-        pct("mrr_lost", F.sum("mrr_lost").over(everything)).alias("mrr_share_pct"),
-    )
+    out = with_share_of_total(with_share_of_total(agg, "customers", "share_pct"), "mrr_lost", "mrr_share_pct")
+    return out.select("churn_reason", "customers", "mrr_lost", "share_pct", "mrr_share_pct")
 
 
 def revenue_loss_by_segment(acc: DataFrame, dim: str = "plan_tier",
