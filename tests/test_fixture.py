@@ -143,3 +143,32 @@ def test_risk_uses_signed_weights_once(lay):
     scores = by_key(lay.risk_scores, "customer_id")
     assert scores["A"]["risk_score"] < scores["D"]["risk_score"]
     assert risk.SIGNALS[0] == "final_adoption"
+
+
+def test_calendar_rule_keeps_cells_a_dead_cohort_could_show(lay):
+    end = lay.activity.agg(F.max("month_start").alias("e"))
+    grid = cohorts.cohort_retention(lay.accounts, lay.activity, horizon=3, rule="calendar", data_end=end).collect()
+    cell = {(r["cohort"], r["tenure_month"]): r["is_observable"] for r in grid}
+    assert cell[(dt.date(2024, 2, 1), 2)] is True and cell[(dt.date(2024, 2, 1), 3)] is False
+    assert cell[(dt.date(2024, 1, 1), 3)] is True
+
+
+def test_churn_reasons_can_keep_missing_reasons(lay):
+    kept = {r["churn_reason"]: r["customers"] for r in segments.churn_reasons(lay.accounts, include_null=True).collect()}
+    assert kept == {"Too expensive": 1, "Missing features": 1, None: 1}
+    dropped = segments.churn_reasons(lay.accounts).collect()
+    assert sum(r["share_pct"] for r in dropped) == pytest.approx(100.0)
+
+
+def test_seat_fallback_from_mrr(lay):
+    f = by_key(features.account_features(lay.accounts, lay.activity, seat_fallback="mrr"), "customer_id")
+    assert f["A"]["seat_estimate"] == 25 and f["A"]["arpu"] == pytest.approx(40.0)
+
+
+def test_segment_extremes_ties_go_to_first_segment(spark):
+    rows = [("d", "b", 10, 5, 50.0, 1.0, 1.0, 50.0), ("d", "a", 10, 5, 50.0, 1.0, 1.0, 50.0),
+            ("d", "c", 10, 1, 10.0, 1.0, 1.0, 0.0)]
+    df = spark.createDataFrame(rows, "dimension string, segment string, customers long, churned long, "
+                                     "churn_pct double, total_mrr double, mrr_lost double, share_of_all_losses double")
+    r = segments.segment_extremes(df).first()
+    assert (r["best_segment"], r["worst_segment"], r["gap_pts"]) == ("c", "a", 40.0)
