@@ -264,6 +264,12 @@ def cohort_matrix(spark, data_dir):
     return cohorts.cohort_matrix(_grid(_layers(spark, data_dir)), COHORT_HORIZON)
 
 
+def cohort_revenue_retention(spark, data_dir):
+    """Net MRR retained per signup cohort and tenure month, leavers counting as zero."""
+    lay = _layers(spark, data_dir)
+    return cohorts.cohort_revenue_retention(lay.accounts, lay.activity, COHORT_HORIZON)
+
+
 def cohort_average(spark, data_dir):
     """Unweighted mean retention over observable cohorts at selected months."""
     return cohorts.cohort_average(_grid(_layers(spark, data_dir)), COHORT_MONTHS)

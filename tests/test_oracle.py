@@ -32,6 +32,7 @@ CASES = [
     ("survival_table", survival.SURVIVAL_TABLE_SQL, True),
     ("churn_timing", survival.CHURN_TIMING_SQL, True),
     ("cohort_retention", cohorts.COHORT_RETENTION_SQL, True),
+    ("cohort_revenue_retention", cohorts.COHORT_REVENUE_RETENTION_SQL, True),
     ("net_revenue_retention", revenue.NET_REVENUE_RETENTION_SQL, True),
     ("nrr_monthly_series", revenue.NRR_MONTHLY_SERIES_SQL, True),
     ("business_rule_checks", integrity.BUSINESS_RULE_CHECKS_SQL, True),
