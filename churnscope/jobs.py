@@ -243,6 +243,11 @@ def mrr_movements(spark, data_dir):
     return trend.mrr_movements(_layers(spark, data_dir).activity)
 
 
+def seat_movements(spark, data_dir):
+    """Monthly seat bridge: new, added, removed and churned seats."""
+    return trend.seat_movements(_layers(spark, data_dir).activity)
+
+
 # Cohorts and survival
 
 def _grid(lay, group_cols=()):

@@ -213,15 +213,17 @@ def period_comparison(acc: DataFrame, months: int = 12, entry_plan: str = "Start
     return long.withColumn("change_pct", change)
 
 
-def mrr_movements(act: DataFrame) -> DataFrame:
-    """Monthly MRR bridge: starting, new, expansion, contraction, churned and
-    ending MRR, with NULL MRR taken as 0. Each activity row is paired with
-    the same account's row of the next calendar month by one aggregation,
-    so no self-join is needed."""
-    mrr0 = F.coalesce(F.col("mrr"), F.lit(0).cast("decimal(18,2)"))
-    now = act.select("customer_id", F.col("month_start"), mrr0.alias("cur"), F.lit(None).cast("decimal(18,2)").alias("prev"))
-    nxt = act.select("customer_id", F.add_months("month_start", 1).alias("month_start"),
-                     F.lit(None).cast("decimal(18,2)").alias("cur"), mrr0.alias("prev"))
+def movements(act: DataFrame, value: str = "mrr", label: str = "mrr", out_type: str = SUM_MONEY) -> DataFrame:
+    """Monthly bridge of a per-account measure: starting, new, expansion,
+    contraction, churned and ending totals, NULL taken as 0. Each activity
+    row is paired with the same account's row of the next calendar month by
+    one aggregation, so no self-join is needed."""
+    in_type = act.schema[value].dataType.simpleString()
+    v0 = F.coalesce(F.col(value), F.lit(0).cast(in_type))
+    none = F.lit(None).cast(in_type)
+    now = act.select("customer_id", F.col("month_start"), v0.alias("cur"), none.alias("prev"))
+    nxt = act.select("customer_id", F.add_months("month_start", 1).alias("month_start"), none.alias("cur"),
+                     v0.alias("prev"))
     pairs = now.unionByName(nxt).groupBy("customer_id", "month_start").agg(
         F.max("cur").alias("cur"), F.max("prev").alias("prev"))
     months = act.select("month_start").distinct()
@@ -229,21 +231,33 @@ def mrr_movements(act: DataFrame) -> DataFrame:
     cur, prev = F.col("cur"), F.col("prev")
     both = cur.isNotNull() & prev.isNotNull()
     diff = cur - prev
-    zero = F.lit(0).cast(SUM_MONEY)
+    zero = F.lit(0).cast(out_type)
 
     def total(e):
-        return F.coalesce(F.sum(e), zero).cast(SUM_MONEY)
+        return F.coalesce(F.sum(e), zero).cast(out_type)
 
     return pairs.groupBy("month_start").agg(
-        total(prev).alias("starting_mrr"),
-        total(F.when(prev.isNull(), cur)).alias("new_mrr"),
-        total(F.when(both & (diff > 0), diff)).alias("expansion_mrr"),
-        total(F.when(both & (diff < 0), diff)).alias("contraction_mrr"),
-        total(F.when(cur.isNull(), -prev)).alias("churned_mrr"),
-        total(cur).alias("ending_mrr"),
+        total(prev).alias(f"starting_{label}"),
+        total(F.when(prev.isNull(), cur)).alias(f"new_{label}"),
+        total(F.when(both & (diff > 0), diff)).alias(f"expansion_{label}"),
+        total(F.when(both & (diff < 0), diff)).alias(f"contraction_{label}"),
+        total(F.when(cur.isNull(), -prev)).alias(f"churned_{label}"),
+        total(cur).alias(f"ending_{label}"),
     )
 
 
+def mrr_movements(act: DataFrame) -> DataFrame:
+    """Monthly MRR bridge: starting, new, expansion, contraction, churned and
+    ending MRR. Law: starting + new + expansion + contraction + churned = ending."""
+    return movements(act, "mrr", "mrr", SUM_MONEY)
+
+
+def seat_movements(act: DataFrame) -> DataFrame:
+    """Monthly seat bridge: seats held at the start, seats of new accounts,
+    seats added and removed by continuing accounts, seats of accounts that
+    left, and seats at the end."""
+    return movements(act, "seats", "seats", "bigint")
+
 # DuckDB statements of the expected results, over the clean-layer CTEs
 # (see cleaning.with_clean_layer).
 MONTHLY_TREND_SQL = """
@@ -300,20 +314,23 @@ SELECT date_trunc('month', signup_date)::DATE AS signup_cohort, count(*) AS acco
 FROM clean_accounts WHERE signup_date IS NOT NULL GROUP BY 1
 """
 
-MRR_MOVEMENTS_SQL = """
-WITH a AS (SELECT customer_id, month_start, coalesce(mrr, 0) AS mrr FROM clean_activity),
+_MOVEMENTS_SQL = """
+WITH a AS (SELECT customer_id, month_start, coalesce({col}, 0) AS mrr FROM clean_activity),
 months AS (SELECT DISTINCT month_start FROM clean_activity),
 cur AS (SELECT m.month_start, a.customer_id, a.mrr FROM months m JOIN a USING (month_start)),
 prev AS (SELECT m.month_start, a.customer_id, a.mrr FROM months m JOIN a ON a.month_start = m.month_start - INTERVAL 1 MONTH),
 pairs AS (SELECT coalesce(c.month_start, p.month_start) AS month_start, c.mrr AS cur, p.mrr AS prev
           FROM cur c FULL JOIN prev p ON c.month_start = p.month_start AND c.customer_id = p.customer_id)
-SELECT month_start, coalesce(sum(prev), 0) AS starting_mrr, coalesce(sum(cur) FILTER (WHERE prev IS NULL), 0) AS new_mrr,
-       coalesce(sum(cur - prev) FILTER (WHERE cur > prev), 0) AS expansion_mrr,
-       coalesce(sum(cur - prev) FILTER (WHERE cur < prev), 0) AS contraction_mrr,
-       coalesce(-sum(prev) FILTER (WHERE cur IS NULL), 0) AS churned_mrr, coalesce(sum(cur), 0) AS ending_mrr
+SELECT month_start, coalesce(sum(prev), 0) AS starting_{lab}, coalesce(sum(cur) FILTER (WHERE prev IS NULL), 0) AS new_{lab},
+       coalesce(sum(cur - prev) FILTER (WHERE cur > prev), 0) AS expansion_{lab},
+       coalesce(sum(cur - prev) FILTER (WHERE cur < prev), 0) AS contraction_{lab},
+       coalesce(-sum(prev) FILTER (WHERE cur IS NULL), 0) AS churned_{lab}, coalesce(sum(cur), 0) AS ending_{lab}
 FROM pairs GROUP BY 1
 """
 
+MRR_MOVEMENTS_SQL = _MOVEMENTS_SQL.format(col="mrr", lab="mrr")
+SEAT_MOVEMENTS_SQL = _MOVEMENTS_SQL.format(col="seats", lab="seats")
+
 TRAILING_NET_ADDS_SQL = """
 WITH m AS (SELECT month_start FROM clean_activity GROUP BY 1),
 n AS (SELECT date_trunc('month', signup_date)::DATE AS month_start, count(*) AS c FROM clean_accounts

@@ -16,6 +16,7 @@ CASES = [
     ("yearly_growth_vs_churn", trend.YEARLY_GROWTH_VS_CHURN_SQL, True),
     ("new_business_quality", trend.NEW_BUSINESS_QUALITY_SQL, True),
     ("mrr_movements", trend.MRR_MOVEMENTS_SQL, True),
+    ("seat_movements", trend.SEAT_MOVEMENTS_SQL, True),
     ("trailing_net_adds", trend.TRAILING_NET_ADDS_SQL, True),
     ("churn_by_plan", segments.CHURN_BY_PLAN_SQL, True),
     ("churn_by_channel", segments.CHURN_BY_CHANNEL_SQL, True),
