@@ -41,15 +41,19 @@ def _long(df: DataFrame, table: str, columns, metrics) -> DataFrame:
 
 def duplicate_counts(raw: DataFrame, table: str, key) -> DataFrame:
     """Rows, surplus identical rows, distinct keys (NULL is one value) and
-    surplus rows per key, on null-token-mapped text without trimming."""
+    surplus rows per key, on null-token-mapped text without trimming. One
+    grouping by row content feeds all three counts: distinct keys of the
+    rows are the distinct keys of the distinct rows."""
     mapped = normalize_null_tokens(raw)
-    total = mapped.agg(F.count(F.lit(1)).alias("total_rows"))
-    distinct_rows = mapped.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-    keys = mapped.select(*key).distinct().agg(F.count(F.lit(1)).alias("distinct_keys"))
-    return total.crossJoin(distinct_rows).crossJoin(keys).select(
-        F.lit(table).alias("table_name"), "total_rows",
-        (F.col("total_rows") - F.col("_distinct")).alias("duplicate_rows"), "distinct_keys",
-        (F.col("total_rows") - F.col("distinct_keys")).alias("duplicate_key_rows"))
+    by_content = mapped.groupBy(*mapped.columns).agg(F.count(F.lit(1)).alias("_c"))
+    rows = by_content.agg(F.sum("_c").alias("total_rows"), F.count(F.lit(1)).alias("_distinct"))
+    keys = by_content.select(*key).distinct().agg(F.count(F.lit(1)).alias("distinct_keys"))
+    out = rows.crossJoin(keys).select(
+        F.lit(table).alias("table_name"), F.coalesce("total_rows", F.lit(0)).cast("bigint").alias("total_rows"),
+        "_distinct", "distinct_keys")
+    return out.select(
+        "table_name", "total_rows", (F.col("total_rows") - F.col("_distinct")).alias("duplicate_rows"),
+        "distinct_keys", (F.col("total_rows") - F.col("distinct_keys")).alias("duplicate_key_rows"))
 
 
 def duplicate_profile(raw_acc: DataFrame, raw_act: DataFrame) -> DataFrame:
