@@ -172,3 +172,12 @@ def test_segment_extremes_ties_go_to_first_segment(spark):
                                      "churn_pct double, total_mrr double, mrr_lost double, share_of_all_losses double")
     r = segments.segment_extremes(df).first()
     assert (r["best_segment"], r["worst_segment"], r["gap_pts"]) == ("c", "a", 40.0)
+
+
+def test_nrr_with_explicit_month_equals_default(lay):
+    default = revenue.net_revenue_retention(lay.activity, lag=2).first()
+    explicit = revenue.net_revenue_retention(lay.activity, as_of=dt.date(2024, 4, 1), lag=2).first()
+    assert explicit["base_month"] == dt.date(2024, 2, 1)
+    assert explicit["nrr_pct"] == pytest.approx(default["nrr_pct"])
+    assert revenue._months_back(dt.date(2025, 1, 1), 12) == dt.date(2024, 1, 1)
+    assert revenue._months_back(dt.date(2025, 3, 1), 14) == dt.date(2024, 1, 1)
