@@ -3,15 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from churnscope.llm import ngram_join, packing, quality, substring_dedup, token_files
+from churnscope.llm import (
+    html_text, mixing, neighbours, ngram_join, packing, quality, substring_dedup, token_files, toxicity,
+)
 from churnscope.llm.tokens import default_tokenizer_dir
 
 
+#: Shares of all tokens that each language gets in the training corpus.
+LANGUAGE_TARGETS = {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11}
+
+
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates at which documents are taken so that languages meet their shares."""
+    docs = read(spark, data_dir, "documents")
+    return mixing.mix(docs, mixing.labelled_sample(docs, "lang"), LANGUAGE_TARGETS)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     return quality.quality_verdicts(read(spark, data_dir, "documents"))
@@ -28,6 +41,22 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return ngram_join.similar_groups(read(spark, data_dir, "documents"), shingle_words=3, percent=90)
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt from four fifths of the labelled ones."""
+    docs = read(spark, data_dir, "documents")
+    return toxicity.score_documents(docs, toxicity.fit_labelled(docs, read(spark, data_dir, "labels")))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_text(read(spark, data_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return neighbours.nearest_neighbours(read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that each document loses to earlier ones, and a digest of what stays."""
     return substring_dedup.word_digests(substring_dedup.remove_repeated(

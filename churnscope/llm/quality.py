@@ -141,3 +141,12 @@ def quality_verdicts(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
             yield measure(batch, rules)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(judge, SCHEMA)
+
+
+def good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows of documents that the rules keep, with all their columns."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            yield batch.filter(measure(batch, rules).column("kept"))
+
+    return docs.mapInArrow(keep, docs.schema)
