@@ -19,7 +19,7 @@ from churnscope.llm.stage import slices, stored
 from churnscope.llm.words import Words, words
 
 MARKS = "doc_id long, text_key long, copy_key long, copy_check long, anchors array<long>"
-WINDOWS = "window long, doc_id long, text_key long, start int"
+WINDOWS = "window long, doc_id long, text_key long, starts array<int>"
 
 
 def _anchors(found: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,10 +77,16 @@ def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
                 kept[a:b] = np.isin(anchors[a:b], survivors.values.to_numpy())
             hashes = found.windows(window)[1][kept].view(np.int64)
             text, starts = text[kept], starts[kept]
-            yield pa.record_batch([pa.array(hashes), batch.column("doc_id").take(pa.array(text)),
-                                   batch.column("text_key").take(pa.array(text)),
-                                   pa.array((starts - found.first[text]).astype(np.int32))],
-                                  names=["window", "doc_id", "text_key", "start"])
+            # One row for each different window of a text, however often it occurs there.
+            order = np.lexsort((starts, hashes, text))
+            text, starts, hashes = text[order], starts[order], hashes[order]
+            first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1]))[: len(text)])
+            lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(text)), pa.int32()),
+                                             pa.array((starts - found.first[text]).astype(np.int32)))
+            rows = pa.array(text[first])
+            yield pa.record_batch([pa.array(hashes[first]), batch.column("doc_id").take(rows),
+                                   batch.column("text_key").take(rows), lists],
+                                  names=["window", "doc_id", "text_key", "starts"])
 
     keyed = _keyed(docs)
     marks = stored(keyed.mapInArrow(mark, MARKS), "window-marks")
@@ -97,7 +103,7 @@ def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
                      .mapInArrow(extend, WINDOWS), "repeated-windows")
     first = windows.groupBy("window").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
     late = windows.join(first.select("window", "a"), "window").where("doc_id > a")
-    return late.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set("start")).alias("starts")).unionAll(copies)
+    return late.groupBy("doc_id", "text_key").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("starts")))).alias("starts")).unionAll(copies)
 
 
 def remove_repeated(docs: DataFrame, window: int = 50) -> DataFrame:
