@@ -191,7 +191,7 @@ OTHER_NAMES = ("nav menu navbar navigation header masthead banner topbar footer
                "breadcrumb breadcrumbs pagination pager tags toolbar skip").split()
 
 
-def labelled_pages(count: int = 600, seed: int = 0) -> list[str]:
+def labelled_pages(count: int = 900, seed: int = 0) -> list[str]:
     """Made-up pages with labels: an article in one of the usual layouts, with menus, notices,
     adverts, sidebars, comments and the like around it, before it and inside it."""
     pick = random.Random(seed)
@@ -235,7 +235,7 @@ def labelled_pages(count: int = 600, seed: int = 0) -> list[str]:
         body = "".join(around)
         if pick.random() < 0.5:
             body = f'<div class="{pick.choice(["container", "wrapper", "layout", "site"])}">{body}</div>'
-        pages.append(f"<html><body>{body}</body></html>")
+        pages.append(f"<html><body>{body}</body></html>" if pick.random() < 0.7 else body)
     return pages
 
 

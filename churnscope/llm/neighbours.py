@@ -145,8 +145,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, setting
     x = np.unique(_matrix(sample["vector"]), axis=0)
     parts = settings.parts if len(x) >= 50 * settings.parts else 1
     if parts > 1:
-        near = np.concatenate([np.argpartition(-(x[i: i + 1000] @ x.T), settings.graph_neighbours, axis=1)
-                               [:, : settings.graph_neighbours + 1] for i in range(0, len(x), 1000)])
+        near = np.concatenate([np.argpartition(-(x[i: i + 250] @ x.T), settings.graph_neighbours, axis=1)
+                               [:, : settings.graph_neighbours + 1] for i in range(0, len(x), 250)])
         edges = np.stack([np.repeat(np.arange(len(x)), near.shape[1]), near.ravel()], 1)
         part = partition_graph(edges[edges[:, 0] != edges[:, 1]], len(x), parts)
         router = Router(x, np.eye(parts)[part[near]].mean(1))
