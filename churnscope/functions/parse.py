@@ -44,11 +44,11 @@ def parse_timestamp(c, day_first=True) -> Column:
     """Timestamp without zone from yyyy-MM-dd, yyyy-MM-dd HH:mm:ss or, when
     `day_first`, d/M/yyyy. Impossible calendar dates are NULL."""
     c = _col(c)
-    out = (F.when(c.rlike(ISO_DATE), F.try_to_timestamp(c, F.lit("yyyy-MM-dd")))
-            .when(c.rlike(ISO_DATETIME), F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss"))))
+    out = F.when(c.rlike(ISO_DATE) | c.rlike(ISO_DATETIME), c.try_cast("timestamp_ntz"))
     if day_first:
-        out = out.when(c.rlike(SLASH_DATE), F.try_to_timestamp(c, F.lit("d/M/yyyy")))
-    return out.cast("timestamp_ntz")
+        iso = F.regexp_replace(c, "^([0-9]+)/([0-9]+)/([0-9]+)$", "$3-$2-$1")
+        out = out.when(c.rlike(SLASH_DATE), iso.try_cast("timestamp_ntz"))
+    return out
 
 
 def parse_date(c, day_first=True) -> Column:

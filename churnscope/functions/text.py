@@ -41,11 +41,6 @@ def is_plain_number(c) -> Column:
     return trim_ws(c).rlike(PLAIN_NUMBER)
 
 
-def nulls_last_key(c) -> list:
-    """Two struct fields that sort a value ascending with NULL last."""
-    c = _col(c)
-    return [c.isNull(), c]
-
 
 def descending_text_key(c) -> Column:
     """A string whose ascending order is the descending code-point order of `c`.

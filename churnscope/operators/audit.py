@@ -13,7 +13,7 @@ from churnscope import schemas
 from churnscope.functions import (
     is_plain_number, is_valid_date_text, parse_decimal, parse_money, parse_month, parse_number, pct, title_case, trim_ws,
 )
-from churnscope.operators.cleaning import apply_aliases, lookup_map, normalize_null_tokens
+from churnscope.operators.cleaning import normalize_null_tokens, with_alias
 
 ACCOUNT_LABELS = ["plan_tier", "industry", "country", "region", "company_size", "billing_cycle",
                   "acquisition_channel", "status", "churn_reason"]
@@ -88,21 +88,19 @@ def noncanonical_labels(raw_acc: DataFrame, aliases: DataFrame) -> DataFrame:
     written as a known alias of another spelling."""
     mapped = normalize_null_tokens(raw_acc)
     columns = ["plan_tier", "billing_cycle", "status", "company_size", "region"]
-    maps = {c: lookup_map(aliases, c) for c in columns}
+    for c in columns:
+        mapped = with_alias(mapped, aliases, c, trim_ws(c))
 
     def canonical(c):
         t = trim_ws(c)
         if c == "region":
-            return apply_aliases(t, maps[c])
+            return F.coalesce(F.col("_alias_region"), t)
         return F.upper(t) if CASED[c] == "upper" else title_case(t)
 
     def metrics(c):
         v = F.col(c)
         t = trim_ws(c)
-        m = maps[c]
-        alias_hit = (F.lit(False) if m is None else
-                     F.coalesce(F.try_element_at(m, F.lower(t)).isNotNull()
-                                & (F.try_element_at(m, F.lower(t)) != t), F.lit(False)))
+        alias_hit = F.coalesce(F.col(f"_alias_{c}") != t, F.lit(False))
         return [("noncanonical_rows", F.count_if(v.isNotNull() & (v != canonical(c)))),
                 ("alias_rows", F.count_if(v.isNotNull() & alias_hit))]
 

@@ -113,36 +113,17 @@ def dedupe_accounts(prepared: DataFrame) -> DataFrame:
     return keep_one_per_key(prepared, ["customer_id"], order, others)
 
 
-def lookup_map(aliases: DataFrame, column_name: str):
-    """A map expression from lower-case spelling to canonical label, built from
-    the alias table's rows for one column.
-
-    The alias table is a small lookup table (a few labels per column), so it
-    is read to the Spark driver once; a size check guards against misuse.
-    """
-    rows = (aliases.filter(F.col("column_name") == column_name)
-            .select("spelling", "canonical").distinct().limit(10001).collect())
-    if len(rows) > 10000:
-        raise ValueError(f"alias table for {column_name} has over 10000 spellings")
-    if not rows:
-        return None
-    pairs = []
-    for r in rows:
-        pairs += [F.lit(r["spelling"]), F.lit(r["canonical"])]
-    return F.create_map(*pairs)
-
-
-def apply_aliases(c, mapping) -> "F.Column":
-    """Canonical label for the lower-case value, else the value unchanged."""
-    c = F.col(c) if isinstance(c, str) else c
-    if mapping is None:
-        return c
-    return F.coalesce(F.try_element_at(mapping, F.lower(c)), c)
+def with_alias(df: DataFrame, aliases: DataFrame, column_name: str, value) -> DataFrame:
+    """Add `_alias_<column_name>`: the canonical label of the lower-case value by
+    the alias table's rows for that column, NULL where it lists none."""
+    found = (aliases.filter(F.col("column_name") == column_name).groupBy(F.col("spelling").alias("_spelling"))
+             .agg(F.min("canonical").alias(f"_alias_{column_name}")))
+    return df.join(found, F.lower(value) == F.col("_spelling"), "left").drop("_spelling")
 
 
 def type_accounts(text: DataFrame, aliases: DataFrame) -> DataFrame:
     """Typed account columns from deduplicated, trimmed text rows."""
-    region_map = lookup_map(aliases, "region")
+    text = with_alias(text, aliases, "region", F.col("region"))
     seats = parse_whole("seats")
     mrr = parse_money("mrr_at_signup")
     signup = parse_date("signup_date")
@@ -153,7 +134,7 @@ def type_accounts(text: DataFrame, aliases: DataFrame) -> DataFrame:
         title_case("plan_tier").alias("plan_tier"),
         F.col("industry"),
         F.col("country"),
-        apply_aliases("region", region_map).alias("region"),
+        F.coalesce("_alias_region", "region").alias("region"),
         F.upper("company_size").alias("company_size"),
         F.when(seats <= MAX_SEATS, seats).alias("seats"),
         title_case("billing_cycle").alias("billing_cycle"),

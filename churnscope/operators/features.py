@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnscope.functions import ratio
+from churnscope.functions import mean, ratio
 
 ENGAGEMENT_BANDS = [
     # (label, lower bound exclusive, upper bound inclusive) on lifetime mean adoption
@@ -63,7 +63,7 @@ def final_window_features(act: DataFrame, n: int = 3) -> DataFrame:
         F.avg("adoption_rate").alias("final_adoption"),
         F.avg("support_tickets").cast("double").alias("final_tickets"),
         F.avg("nps_score").alias("final_nps"),
-        F.avg("mrr").cast("double").alias("final_mrr"),
+        mean("mrr").alias("final_mrr"),
         F.avg("seats").cast("double").alias("final_seats"),
         F.count(F.lit(1)).cast("int").alias("months_used"),
     )
@@ -98,10 +98,6 @@ def account_features(acc: DataFrame, act: DataFrame, seat_fallback: str = "seats
     )
 
 
-def accounts_with_features(acc: DataFrame, act: DataFrame) -> DataFrame:
-    """Clean accounts with the feature columns appended."""
-    return acc.join(account_features(acc, act), "customer_id", "left")
-
 
 def enrich_activity(act: DataFrame, acc: DataFrame) -> DataFrame:
     """Each clean activity row with its account's cohort, plan, region, channel,

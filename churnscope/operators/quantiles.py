@@ -13,10 +13,6 @@ not for continuous measures over billions of rows. Here instead:
 3. bucket totals give each bucket's rank range (a small table);
 4. only the buckets holding a wanted rank are sorted, one task per bucket,
    to read off the exact values at ranks k and k + 1.
-
-When no group has more than DIRECT_LIMIT distinct values, step 1 is
-followed by Spark's `percentile` weighted by the counts instead, whose
-memory is bounded by that limit.
 """
 
 from __future__ import annotations
@@ -26,14 +22,11 @@ from pyspark.sql import functions as F
 
 from churnscope.sources.sinks import materialize
 
-BUCKETS = 512
+BUCKETS = 128
 SKETCH_ACCURACY = 20000
-# Largest number of distinct values per group merged directly in one task.
-DIRECT_LIMIT = 1_000_000
 
 
-def exact_quantiles(df: DataFrame, value: str, probs, group_cols=(), buckets: int = BUCKETS,
-                    names=None, direct_limit: int = DIRECT_LIMIT) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, probs, group_cols=(), buckets: int = BUCKETS, names=None) -> DataFrame:
     """Exact linearly interpolated quantiles of `value` per group.
 
     Returns the group columns, `n` (non-null values) and one double column
@@ -45,7 +38,7 @@ def exact_quantiles(df: DataFrame, value: str, probs, group_cols=(), buckets: in
     if single:
         df = df.withColumn("_g0", F.lit(0))
         g = ["_g0"]
-    out = quantiles_from_counts(value_counts(df, value, g), probs, g, buckets, names, direct_limit)
+    out = quantiles_from_counts(value_counts(df, value, g), probs, g, buckets, names)
     return out.drop("_g0") if single else out
 
 
@@ -73,18 +66,10 @@ def moments_from_counts(counts: DataFrame, group_cols) -> DataFrame:
         *g, "n", "mean", F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1))).alias("std"), "min", "max")
 
 
-def quantiles_from_counts(counts: DataFrame, probs, group_cols, buckets: int = BUCKETS, names=None,
-                          direct_limit: int = DIRECT_LIMIT) -> DataFrame:
+def quantiles_from_counts(counts: DataFrame, probs, group_cols, buckets: int = BUCKETS, names=None) -> DataFrame:
     """Exact quantiles per group from value counts (see `exact_quantiles`)."""
     g = list(group_cols)
     names = list(names or [f"q{i}" for i in range(len(probs))])
-    widest = counts.groupBy(*g).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0] or 0
-    if widest <= direct_limit:
-        # Few distinct values: merge their counts directly, weighted by multiplicity.
-        direct = counts.groupBy(*g).agg(
-            F.sum("_c").alias("n"),
-            F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs]), F.col("_c")).alias("_qs"))
-        return direct.select(*g, "n", *[F.col("_qs")[i].alias(nm) for i, nm in enumerate(names)])
     cut_probs = [i / buckets for i in range(1, buckets)]
     stats = counts.groupBy(*g).agg(
         F.sum("_c").alias("n"),

@@ -159,11 +159,12 @@ WORKLIST_PROFILE = ["customer_id", "plan_tier", "region", "industry", "acquisiti
                     "company_size", "signup_date", "tenure_months"]
 
 
-def risk_worklist(acc: DataFrame, final: DataFrame, banded: DataFrame) -> DataFrame:
-    """Active accounts with profile, final-window features, score and band."""
+def risk_worklist(acc: DataFrame, final: DataFrame, scored: DataFrame, banded: DataFrame) -> DataFrame:
+    """Active accounts with profile, final-window features, full score and band."""
     prof = acc.filter(~is_churned()).select(*WORKLIST_PROFILE, "discount_pct")
     fw = final.select("customer_id", "final_mrr", "final_adoption", "final_tickets", "final_nps")
-    return (prof.join(fw, "customer_id", "left").join(banded, "customer_id", "left")
+    return (prof.join(fw, "customer_id", "left").join(scored, "customer_id", "left")
+            .join(banded.select("customer_id", "risk_band"), "customer_id", "left")
             .select(*WORKLIST_PROFILE, "final_mrr", "final_adoption", "final_tickets", "final_nps",
                     "discount_pct", "risk_score", "risk_band"))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnscope.functions import descending_text_key, pct
+from churnscope.functions import descending_text_key, mean, pct
 from churnscope.operators.features import is_churned
 
 SUM_MONEY = "decimal(28,2)"
@@ -103,9 +103,9 @@ def channel_value(acc: DataFrame, dim: str = "acquisition_channel") -> DataFrame
     return (acc.filter(F.col(dim).isNotNull()).groupBy(dim).agg(
         F.count(F.lit(1)).alias("customers"),
         pct(F.count_if(is_churned()), F.count(F.lit(1))).alias("churn_pct"),
-        F.avg("mrr_at_signup").cast("double").alias("avg_mrr"),
+        mean("mrr_at_signup").alias("avg_mrr"),
         F.avg("discount_pct").alias("avg_discount"),
-        F.avg(F.col("mrr_at_signup") * F.col("tenure_months")).cast("double").alias("avg_ltv"),
+        mean(F.col("mrr_at_signup") * F.col("tenure_months")).alias("avg_ltv"),
     ))
 
 

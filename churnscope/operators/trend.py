@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnscope.functions import pct
+from churnscope.functions import mean, pct
 from churnscope.operators.features import is_churned
 
 SUM_MONEY = "decimal(28,2)"
@@ -173,7 +173,7 @@ def yearly_growth_vs_churn(acc: DataFrame) -> DataFrame:
 def _business_measures(entry_plan):
     return [
         F.count(F.lit(1)).alias("accounts"),
-        F.avg("mrr_at_signup").cast("double").alias("avg_signup_mrr"),
+        mean("mrr_at_signup").alias("avg_signup_mrr"),
         F.avg("seats").cast("double").alias("avg_seats"),
         pct(F.count_if(F.col("plan_tier") == entry_plan), F.count(F.lit(1))).alias("starter_share_pct"),
     ]
@@ -200,7 +200,7 @@ def period_comparison(acc: DataFrame, months: int = 12, entry_plan: str = "Start
     for label, cond in (("early", early), ("late", late)):
         measures += [
             F.count_if(cond).cast("double").alias(f"accounts_{label}"),
-            F.avg(F.when(cond, F.col("mrr_at_signup"))).cast("double").alias(f"avg_signup_mrr_{label}"),
+            mean(F.when(cond, F.col("mrr_at_signup"))).alias(f"avg_signup_mrr_{label}"),
             F.avg(F.when(cond, F.col("seats"))).cast("double").alias(f"avg_seats_{label}"),
             pct(F.count_if(cond & (F.col("plan_tier") == entry_plan)), F.count_if(cond)).alias(f"starter_share_pct_{label}"),
         ]

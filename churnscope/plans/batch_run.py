@@ -56,7 +56,7 @@ def build_clean_accounts(spark: SparkSession, raw: RawInputs, activity: DataFram
 
 
 def risk_worklist_table(lay: Layers) -> DataFrame:
-    return risk.risk_worklist(lay.accounts, lay.final_window, lay.risk_bands)
+    return risk.risk_worklist(lay.accounts, lay.final_window, lay.risk_scores, lay.risk_bands)
 
 
 def analysis_tables(lay: Layers, horizon: int = 35) -> dict:
@@ -89,5 +89,6 @@ def churn_analysis_run(spark: SparkSession, raw: RawInputs, out_dir: str, fmt: s
     paths.update(export_tables(analysis_tables(lay), out_dir, fmt))
     order = ["customers_clean", "customer_monthly_clean"] + [n for n in paths if n not in
                                                              ("customers_clean", "customer_monthly_clean")]
-    return table_manifest(spark, {n: paths[n] for n in order})
+    formats = {n: "parquet" if n in order[:2] else fmt for n in order}
+    return table_manifest(spark, {n: paths[n] for n in order}, formats)
 

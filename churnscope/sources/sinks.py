@@ -68,12 +68,14 @@ def export_tables(tables: dict, out_dir: str, fmt: str = "parquet") -> dict:
     return paths
 
 
-def table_manifest(spark: SparkSession, paths: dict, fmt: str = "parquet") -> DataFrame:
+def table_manifest(spark: SparkSession, paths: dict, formats: dict | None = None) -> DataFrame:
     """Name, row count and column count of each written table, read back
-    from storage so the counts describe what was actually written."""
+    from storage so the counts describe what was actually written. `formats`
+    names the format of tables that are not Parquet."""
     parts = []
     for name, path in paths.items():
-        df = spark.read.format(fmt).option("header", True).load(path)
+        df = (spark.read.format((formats or {}).get(name, "parquet"))
+              .option("header", True).option("multiLine", True).option("escape", '"').load(path))
         parts.append(df.agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(name).alias("table_name"), "row_count",
                              F.lit(len(df.columns)).cast("int").alias("column_count")))

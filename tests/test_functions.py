@@ -79,3 +79,21 @@ def test_descending_text_key_reverses_order(spark):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     ordered = [r["v"] for r in df.orderBy(descending_text_key("v")).collect()]
     assert ordered == sorted(values, reverse=True)
+
+
+def test_timestamps_do_not_depend_on_the_session_zone(spark):
+    from churnscope.functions import parse_timestamp
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = spark.createDataFrame([("2025-03-09 02:30:00",), ("9/3/2025",), ("31/02/2025",), ("2025-02-30",), ("pending",)], "t string")
+        got = [r[0] for r in rows.select(parse_timestamp("t").cast("string")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == ["2025-03-09 02:30:00", "2025-03-09 00:00:00", None, None, None]
+
+
+def test_means_of_money_are_exact(spark):
+    from churnscope.functions import mean
+    rows = spark.sql("select cast(v as decimal(18,2)) v from values (0.01), (0.01), (0.02), (null) t(v)")
+    assert abs(rows.select(mean("v")).first()[0] - 0.04 / 3) < 1e-12

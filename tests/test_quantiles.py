@@ -16,8 +16,8 @@ def brute(values, p):
     return v[k] + (pos - k) * (v[hi] - v[k])
 
 
-@pytest.mark.parametrize("direct_limit", [1_000_000, 0])
-def test_exact_quantiles_match_brute_force(spark, direct_limit):
+@pytest.mark.parametrize("buckets", [2, 16, 128])
+def test_exact_quantiles_match_brute_force(spark, buckets):
     rng = np.random.default_rng(7)
     rows = []
     for g in ("a", "b", "c"):
@@ -29,7 +29,7 @@ def test_exact_quantiles_match_brute_force(spark, direct_limit):
     rows += [("c", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.05, 1 / 3, 0.5, 2 / 3, 0.95]
-    got = {r["g"]: r for r in exact_quantiles(df, "v", probs, ["g"], buckets=16, direct_limit=direct_limit).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, "v", probs, ["g"], buckets=buckets).collect()}
     for g in ("a", "b", "c"):
         vals = [v for gg, v in rows if gg == g and v is not None]
         assert got[g]["n"] == len(vals)
