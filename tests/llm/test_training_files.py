@@ -82,3 +82,28 @@ def test_mixing_meets_targets(documents):
     assert abs(taken[0] / sum(taken) - 0.5) < 0.01 and len(got) == len(rows)
     assert set(got[got["n_tokens"] == 0]["copies"]) == {1}
     assert mixing.mix(docs.limit(0), labelled, {"a": 0.5, "b": 0.5}).count() == 0
+
+
+@pytest.mark.parametrize("labels, scarce", [("ab", 0.3), ("ab", 0.01), ("a", 0), ("", 0.3)])
+def test_mixing_leaves_no_document_out(documents, labels, scarce):
+    pick = random.Random(7)
+    kinds = {"a": ["red", "blue", "green"], "b": ["one", "two", "three"]}
+    of = ["b" if i < 500 * scarce else "a" for i in range(500)]
+    docs = documents([" ".join(pick.choices(kinds[k], k=20)) for k in of])
+    labelled = docs.selectExpr("text", f"if(doc_id < {500 * scarce}, 'b', 'a') as domain").where(f"instr('{labels}', domain) > 0")
+    got = mixing.mix(docs, labelled, {"a": 0.5, "b": 0.4, "c": 0.1}).toPandas().set_index("doc_id").sort_index()
+    assert len(got) == 500 and got["copies"].min() >= 1
+    assert (got[["p_a", "p_b", "p_c"]].sum(axis=1) - 1).abs().max() < 1e-6
+    rates = got["rate"].groupby(of).mean()
+    assert abs(rates["a"] - 1) < 0.01
+    if labels == "ab":
+        assert abs(rates["b"] - min(mixing.MOST_COPIES, 0.8 * (1 - scarce) / scarce)) < 0.02
+    else:
+        assert got["rate"].max() < 1.01
+
+
+def test_mixing_leaves_out_domains_with_no_target(documents):
+    docs = documents(["red blue green " * 9, "one two three " * 9] * 50)
+    labelled = docs.selectExpr("text", "if(doc_id % 2 = 0, 'a', 'b') as domain")
+    got = mixing.mix(docs, labelled, {"a": 1.0, "b": 0.0}).toPandas()
+    assert (got["copies"] == (got["doc_id"] % 2 == 0)).all()
