@@ -114,14 +114,18 @@ def nearest(rows: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     """The k rows of the largest inner product for each query but its own row,
     ties to the smaller vec_id, by comparing all of them."""
     x, ids, found = _matrix(rows["vector"]), rows["vec_id"].to_numpy(), []
-    more = min(len(ids), 2 * k + 24)  # products of a matrix may differ from single ones in the last digit
+    last = max(0, len(ids) - k - 1)  # the query's own row may be among the best
+    longest = np.sqrt((x * x).sum(1).max())
     for begin in range(0, len(queries), 256):
         q, own = _matrix(queries["vector"][begin: begin + 256]), queries["vec_id"].to_numpy()[begin: begin + 256]
         rough = q @ x.T
-        near = np.argpartition(-rough, more - 1, axis=1)[:, :more]
-        for i, at in enumerate(near):
+        # Products of a matrix may differ from single ones by rounding, so all rows within that of the cut are ranked.
+        margin = 4 * x.shape[1] * np.finfo(float).eps * longest * np.sqrt((q * q).sum(1))
+        least = np.partition(rough, last, axis=1)[:, last] - margin
+        for i in range(len(q)):
+            at = np.flatnonzero(rough[i] >= least[i])
             at = at[ids[at] != own[i]]
-            score = (x[at] * q[i]).sum(1)
+            score = np.concatenate([(x[part] * q[i]).sum(1) for part in np.array_split(at, len(at) // 4096 + 1)])
             best = np.lexsort((ids[at], -score))[:k]
             found.append(pd.DataFrame({"query_id": own[i], "vec_id": ids[at][best], "score": score[best]}))
     return pd.concat(found)

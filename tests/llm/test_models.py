@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +55,17 @@ def test_recall_of_neighbours(spark, data_root):
     assert len(found) >= 0.9 * len(exact)
 
 
+def test_ties_go_to_the_smallest_ids():
+    pick = np.random.default_rng(3)
+    x = pick.integers(0, 2, (3000, 12)).astype(float)
+    x[:, 0] = 1
+    rows = pd.DataFrame({"vec_id": pick.permutation(3000), "vector": list(x)})
+    got = neighbours.nearest(rows, rows[:50], 5)
+    for own, q in zip(rows["vec_id"][:50], x):
+        best = sorted((-s, i) for s, i in zip(x @ q, rows["vec_id"]) if i != own)[:5]
+        assert [(-s, i) for s, i in zip(got["score"][got["query_id"] == own], got["vec_id"][got["query_id"] == own])] == best
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.5, 1.0]), (3, None), (4, [0.0, 0.0]), (5, [nan, 1.0]), (6, [inf, 1.0]),
