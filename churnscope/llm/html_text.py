@@ -29,6 +29,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 UNSEEN = frozenset("script style noscript template head title textarea select button svg iframe object canvas".split())
 #: Elements whose content is not markup.
 RAW = ("script", "style", "textarea", "title", "iframe", "noscript")
+#: Elements that can stand in a head; all others, and text, end it if its end tag is left out.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements that stand in a line of text; all others begin and end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
@@ -61,6 +63,8 @@ def tree(page: str) -> list[Node]:
 
     def write(text: str) -> None:
         nonlocal block
+        if nodes[path[-1]].tag == "head" and text.strip():
+            close(len(path) - 1)
         if any(nodes[i].tag in UNSEEN for i in path):
             return
         if block is None:
@@ -103,6 +107,8 @@ def tree(page: str) -> list[Node]:
             if k:
                 close(k)
             continue
+        if nodes[path[-1]].tag == "head" and tag not in IN_HEAD:
+            close(len(path) - 1)
         if tag == "br":
             write(" ")
         if tag in VOID:

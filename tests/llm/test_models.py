@@ -17,6 +17,9 @@ STORY = "A fairly long paragraph of the story, which says several things and the
     (f"<div class='cookie-notice'>{STORY}</div><div class=post><h1>A &amp; B</h1><p>{STORY}\n  <b>x</b><p>Short.</div>"
      f"<div id=comments><p>{STORY}</p></div><footer>{STORY}</footer>", f"A & B\n{STORY} x\nShort."),
     (f"<main><script>var a='<p>';</script><p>{STORY}</p><form>{STORY}</form></main><aside>{STORY}</aside>", STORY),
+    (f"<html><head><meta charset=utf-8><title>No</title><style>p {{}}</style><body><article><p>{STORY}</article>", STORY),
+    (f"<head><title>No</title><link href=x>\n<article><p>{STORY}</article>", STORY),
+    (f"<head><title>No</title></head><article><p>{STORY}</article>", STORY),
 ])
 def test_main_text(page, text):
     assert html_text.default_model().text(page) == text
