@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.llm import (
-    html_text, mixing, neighbours, ngram_join, packing, quality, substring_dedup, token_files, toxicity,
+    exact_search, html_text, mixing, neighbours, ngram_join, packing, quality, source_terms, substring_dedup,
+    token_files, toxicity, vector_codes,
 )
 from churnscope.llm.tokens import default_tokenizer_dir
 
@@ -67,3 +68,18 @@ def token_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to token files, read them back, and sum up each document's tokens."""
     return token_files.token_file_documents(read(spark, data_dir, "documents"),
                                             f"{default_tokenizer_dir()}/byte_bpe_50k.json", end_id=2)
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ from each other, and the terms that set them apart."""
+    return source_terms.source_divergence(read(spark, data_dir, "documents"))
+
+
+def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 vectors of the largest whole-number product with every fiftieth one, found exactly."""
+    return exact_search.exact_top_products(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vectors as codes of eight bytes, with what the codes lose."""
+    return vector_codes.code_report(read(spark, data_dir, "embeddings"))
