@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.operators import (
-    approx, audit, cohorts, features, integrity, kpis, reconcile, revenue, risk, segments, survival, trend,
+    approx, audit, cohorts, features, forecast, hazards, history, integrity, kpis, reconcile, restatements, revenue, risk,
+    segments, survival, trend,
 )
 from churnscope.plans.layers import Layers
 
@@ -326,6 +327,23 @@ def churn_timing(spark, data_dir):
     return survival.churn_timing(_layers(spark, data_dir).accounts)
 
 
+def churn_hazard_ratios(spark, data_dir):
+    """How discount, billing cycle, plan and channel each change the monthly churn risk."""
+    return hazards.churn_hazard_ratios(_layers(spark, data_dir).accounts)
+
+
+def mrr_runoff_forecast(spark, data_dir):
+    """Accounts and MRR expected to remain over the next twelve months, by billing cycle."""
+    lay = _layers(spark, data_dir)
+    return forecast.mrr_runoff_forecast(lay.accounts, lay.activity, lay.latest_month)
+
+
+def subscription_history(spark, data_dir):
+    """Each account's spells in one MRR band, with upgrades, downgrades and returns."""
+    lay = _layers(spark, data_dir)
+    return history.subscription_history(lay.activity, lay.latest_month)
+
+
 # Segments and warning signals
 
 def churn_by_plan(spark, data_dir):
@@ -494,6 +512,12 @@ def reconcile_kpis(spark, data_dir):
     return reconcile.reconcile_kpis(kpis.kpi_report_values(lay.raw.kpi_reports), computed_kpis(lay))
 
 
+def close_restatement_report(spark, data_dir):
+    """Revenue and accounts as known at month close against today's figures."""
+    raw = _layers(spark, data_dir).raw
+    return restatements.close_restatement_report(raw.activity, raw.accounts, raw.aliases)
+
+
 # Approximate aggregates
 
 def distinct_active_approx(spark, data_dir):
@@ -569,3 +593,11 @@ def risk_backtest(spark, data_dir):
     from churnscope.plans.backtest import risk_backtest as run
     lay = _layers(spark, data_dir)
     return run(lay.accounts, lay.activity, lay.raw.weights)
+
+
+def churn_probability_model(spark, data_dir):
+    """Chance of each account to leave within three months: a tested month and today's accounts."""
+    from churnscope.plans.churn_model import churn_probability_run as run
+    lay = _layers(spark, data_dir)
+    latest = lay.latest_month.first()["latest_month"]
+    return run(lay.accounts, lay.activity, latest, _out(spark, "churn-model")).scores

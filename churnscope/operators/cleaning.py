@@ -8,7 +8,7 @@ rows never lands in one task as a whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope import schemas
@@ -38,6 +38,15 @@ def prepared_text(raw: DataFrame) -> DataFrame:
     return trim_text(normalize_null_tokens(raw))
 
 
+def ordered_row(order_fields: list, columns: list) -> Column:
+    """A struct of `columns` that sorts by `order_fields`, (name, column) pairs,
+    then by the columns themselves (ascending, NULL last)."""
+    fields = [c.alias(n) for n, c in order_fields]
+    for c in columns:
+        fields += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c).alias(c)]
+    return F.struct(*fields)
+
+
 def keep_one_per_key(df: DataFrame, keys: list, order_fields: list, columns: list) -> DataFrame:
     """Keep one row per key: the one whose `order_fields`, then `columns`
     (ascending, NULL last), form the smallest struct.
@@ -46,16 +55,26 @@ def keep_one_per_key(df: DataFrame, keys: list, order_fields: list, columns: lis
     aggregate with partial aggregation, so heavily repeated keys are reduced
     map-side before the shuffle.
     """
-    fields = [c.alias(n) for n, c in order_fields]
-    for c in columns:
-        fields += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c).alias(c)]
-    best = F.min(F.struct(*fields)).alias("_best")
+    best = F.min(ordered_row(order_fields, columns)).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in columns])
 
 
 ACTIVITY_TIE_COLUMNS = [c for c in schemas.ACTIVITY_COLUMNS if c not in ("customer_id", "_extracted_at")]
 
 
+def latest_activity_row() -> Column:
+    """The row of prepared activity text as a struct that sorts first for the
+    version to keep: the latest `_extracted_at` text, ties to the row whose other
+    columns sort first as text."""
+    return ordered_row([("_latest", descending_text_key("_extracted_at"))], ACTIVITY_TIE_COLUMNS)
+
+
+def latest_month(raw_activity: DataFrame) -> DataFrame:
+    """One row with the latest month of the raw activity. Deduplication keeps
+    every account-month, so this needs only one column and no shuffle of rows."""
+    return prepared_text(raw_activity.select("month_start")).agg(F.max(parse_month("month_start")).alias("latest_month"))
+
+
 def keep_latest_activity(keyed: DataFrame, month_col: str = "_month") -> DataFrame:
     """One row per (customer_id, month_col): the latest `_extracted_at` text
     wins, remaining ties go to the row whose other columns sort first as text

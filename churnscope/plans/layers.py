@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnscope.operators import cleaning, features, risk
 from churnscope.sources import RawInputs, load_inputs, materialize
@@ -34,6 +35,13 @@ class Layers:
             return self._activity
         return cleaning.clean_activity(self.raw.activity)
 
+    @cached_property
+    def latest_month(self) -> DataFrame:
+        """One row: the latest month with clean activity."""
+        if self._activity is not None:
+            return self._activity.agg(F.max("month_start").alias("latest_month"))
+        return cleaning.latest_month(self.raw.activity)
+
     @cached_property
     def accounts_with_reported_tenure(self) -> DataFrame:
         return cleaning.clean_accounts(self.raw.accounts, self.activity, self.raw.aliases,

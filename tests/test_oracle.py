@@ -5,7 +5,8 @@ import pytest
 
 from churnscope import jobs
 from churnscope.operators import (
-    audit, cohorts, features, integrity, kpis, reconcile, revenue, risk, segments, survival, trend,
+    audit, cohorts, features, forecast, history, integrity, kpis, reconcile, restatements, revenue, risk, segments,
+    survival, trend,
 )
 from tests.helpers import assert_same_rows, duckdb_rows
 
@@ -81,6 +82,9 @@ CASES = [
     ("activity_quality_by_month", audit.ACTIVITY_QUALITY_BY_MONTH_SQL, False),
     ("activity_restatements", audit.ACTIVITY_RESTATEMENTS_SQL, True),
     ("kpi_report_values", kpis.KPI_REPORT_VALUES_SQL, False),
+    ("subscription_history", history.SUBSCRIPTION_HISTORY_SQL, True),
+    ("mrr_runoff_forecast", forecast.MRR_RUNOFF_FORECAST_SQL, True),
+    ("close_restatement_report", restatements.CLOSE_RESTATEMENT_REPORT_SQL, True),
 ]
 
 
