@@ -5,58 +5,41 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnscope import schemas
 from churnscope.operators.cleaning import type_activity
-from churnscope.streaming.stage import read_activity_stage, upsert_activity
+from churnscope.streaming.stage import open_stream, read_batches, stage_activity, staged_activity
 
 
-def clean_activity_from_stage(spark: SparkSession, stage_path: str) -> DataFrame:
-    """The typed clean activity table over the stage's winning rows."""
-    stage = read_activity_stage(spark, stage_path).withColumnRenamed("month", "_parsed_month")
-    return type_activity(stage)
+def clean_activity_from_stage(spark: SparkSession, stage_path: str, months: list | None = None) -> DataFrame:
+    """The typed clean activity table over the staged batches, or some months of it."""
+    return type_activity(staged_activity(spark, stage_path, months).withColumnRenamed("month", "_parsed_month"))
 
 
 def activity_ingest_stream(spark: SparkSession, landing_dir: str, state_dir: str, fmt: str = "parquet",
                            max_files_per_trigger: int | None = None):
     """Start the stream that reads activity export files from `landing_dir`
-    as they arrive and upserts them into the stage under `state_dir`.
+    as they arrive and stores them in the stage under `state_dir`.
 
     Progress is kept in `state_dir/checkpoint`, so a stopped stream resumes
     with the first file it has not committed. Returns the streaming query.
     """
-    reader = spark.readStream.schema(schemas.ACTIVITY_RAW)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if fmt == "csv":
-        stream = (reader.option("header", True).option("ignoreLeadingWhiteSpace", False)
-                  .option("ignoreTrailingWhiteSpace", False).csv(landing_dir))
-    else:
-        stream = reader.parquet(landing_dir)
     stage = os.path.join(state_dir, "activity_stage")
     quarantine = os.path.join(state_dir, "activity_quarantine")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_activity(batch, stage, quarantine, batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        stage_activity(batch, stage, quarantine, batch_id)
 
-    return (stream.writeStream.foreachBatch(merge)
+    return (open_stream(spark, landing_dir, schemas.ACTIVITY_RAW, fmt, max_files_per_trigger).writeStream.foreachBatch(store)
             .option("checkpointLocation", os.path.join(state_dir, "checkpoint", "activity"))
             .trigger(availableNow=True).start())
 
 
 def ingest_available(spark: SparkSession, landing_dir: str, state_dir: str, **kw) -> DataFrame:
     """Process every file that has arrived, then return the clean table."""
-    q = activity_ingest_stream(spark, landing_dir, state_dir, **kw)
-    q.awaitTermination()
-    if q.exception():
-        raise q.exception()
+    activity_ingest_stream(spark, landing_dir, state_dir, **kw).awaitTermination()
     return clean_activity_from_stage(spark, os.path.join(state_dir, "activity_stage"))
 
 
 def quarantined_rows(spark: SparkSession, state_dir: str) -> int:
-    from churnscope.streaming.stage import _exists
-    path = os.path.join(state_dir, "activity_quarantine")
-    if not _exists(path):
-        return 0
-    return spark.read.schema(schemas.ACTIVITY_RAW).parquet(path).agg(F.count(F.lit(1))).first()[0]
+    return read_batches(spark, os.path.join(state_dir, "activity_quarantine"), schemas.ACTIVITY_RAW).count()

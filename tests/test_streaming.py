@@ -4,12 +4,17 @@ are made up for the test."""
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from churnscope import schemas
 from churnscope.operators import cleaning, trend
+from churnscope.streaming import stage, trend_stream
 from churnscope.streaming.activity_ingest import ingest_available, quarantined_rows
 from churnscope.streaming.trend_stream import trend_streams
 from tests.helpers import assert_same_rows, raw_inputs
 
+WRITE_BATCH = stage.write_batch
 ACCOUNTS = [
     {"customer_id": "A", "signup_date": "2024-01-05", "status": "Active", "plan_tier": "starter"},
     {"customer_id": "B", "signup_date": "2024-01-10", "status": "Churned", "churn_date": "01/03/2024"},
@@ -67,3 +72,39 @@ def test_trend_stream_equals_batch(spark, scratch_dir):
     act = cleaning.clean_activity(raw.activity)
     expected = trend.monthly_trend(cleaning.clean_accounts(raw.accounts, act, raw.aliases), act)
     assert_same_rows(out.collect(), expected.collect())
+
+
+@pytest.mark.parametrize("last_write", range(1, 6))
+def test_trend_survives_a_stop_after_any_write(spark, scratch_dir, monkeypatch, last_write):
+    """The second delivery moves an account's signup from March to January and restates
+    activity; its run stops after one of five writes, then starts again."""
+    aliases = raw_inputs(spark, [], []).aliases
+    row = lambda columns, **values: tuple(values.get(c) for c in columns)
+    account = lambda c, day, **v: row(schemas.ACCOUNT_COLUMNS, customer_id=c, signup_date=day, status="Active", **v)
+    month = lambda c, m, mrr, at: row(schemas.ACTIVITY_COLUMNS, customer_id=c, month_start=m, mrr=mrr, _extracted_at=at)
+    accounts = [[account("A", "2024-03-05"), account("B", "2024-02-01")], [account("A", "2024-01-05")]]
+    activity = [[month("A", "2024-01-01", "10", "1"), month("A", "2024-02-01", "10", "1"), month("B", "2024-03-01", "20", "1")],
+                [month("A", "2024-02-01", "15", "2"), month("B", "bad", "1", "2")]]
+    folders = [os.path.join(scratch_dir, f) for f in ("accounts", "activity", "state")]
+    calls = []
+
+    def write_and_stop(*args):
+        WRITE_BATCH(*args)
+        calls.append(args)
+        if len(calls) == last_write:
+            raise RuntimeError("stopped")
+
+    for part in (0, 1):
+        _write(spark, accounts[part], schemas.ACCOUNTS_RAW, folders[0])
+        _write(spark, activity[part], schemas.ACTIVITY_RAW, folders[1])
+        if part:
+            with monkeypatch.context() as m:
+                m.setattr(stage, "write_batch", write_and_stop)
+                m.setattr(trend_stream, "write_batch", write_and_stop)
+                with pytest.raises(StreamingQueryException):
+                    trend_streams(spark, *folders, aliases)
+        out = trend_streams(spark, *folders, aliases)
+    raw = raw_inputs(spark, [dict(zip(schemas.ACCOUNT_COLUMNS, r)) for r in sum(accounts, [])],
+                     [dict(zip(schemas.ACTIVITY_COLUMNS, r)) for r in sum(activity, [])])
+    act = cleaning.clean_activity(raw.activity)
+    assert_same_rows(out.collect(), trend.monthly_trend(cleaning.clean_accounts(raw.accounts, act, aliases), act).collect())
