@@ -570,6 +570,14 @@ def churn_analysis_run(spark, data_dir):
     return run(spark, _layers(spark, data_dir).raw, _out(spark, "churn-analysis"))
 
 
+def csv_export_readback(spark, data_dir):
+    """Export the thirteen result tables as CSV and prove that they read back unchanged."""
+    import os
+    from churnscope.plans.batch_run import export_csv, write_analysis
+    out = _out(spark, "csv-export")
+    return export_csv(spark, write_analysis(spark, _layers(spark, data_dir).raw, out), os.path.join(out, "csv"))
+
+
 def kpi_summary_export(spark, data_dir):
     """The sixteen headline KPIs as label, display value, unit and number."""
     from churnscope.plans.kpi_summary import kpi_summary

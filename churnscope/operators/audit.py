@@ -215,29 +215,35 @@ TREATMENTS = {
 }
 
 
+def _issue_counts(raw: DataFrame, duplicates: str, issues: dict) -> DataFrame:
+    """One row: surplus identical rows, and the rows for which each condition holds."""
+    rows = normalize_null_tokens(raw)
+    content = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return content.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias(duplicates),
+                       *[F.coalesce(F.sum(F.when(c, F.col("_copies"))), F.lit(0)).alias(i) for i, c in issues.items()])
+
+
+#: Issues that stand for blanks expected by design.
+EXPECTED_ISSUES = ["active_blank_reason"]
+
+
 def quality_audit_report(raw_acc: DataFrame, raw_act: DataFrame) -> DataFrame:
-    """The twelve-row issue log: area, issue, rows affected and treatment."""
-    acc = normalize_null_tokens(raw_acc)
-    act = normalize_null_tokens(raw_act)
+    """The twelve-row issue log: area, issue, rows affected and treatment.
+    Each raw table is read once: rows are counted by their content, and every issue
+    is a sum over these counts."""
     plan = F.col("plan_tier")
-    acc_counts = acc.agg(
-        F.count_if(plan.isNotNull() & (plan != title_case(trim_ws(plan)))).alias("plan_spelling"),
-        F.count_if(F.col("mrr_at_signup").isNull() | ~is_plain_number("mrr_at_signup")).alias("mrr_text"),
-        F.count_if(F.col("seats").isNull() | ~is_plain_number("seats")).alias("seats_text"),
-        F.count_if(F.col("churn_date").contains("/")).alias("slash_churn_dates"),
-        F.count_if(F.coalesce(F.lower(trim_ws("status")) == "active", F.lit(False))
-                   & F.col("churn_reason").isNull()).alias("active_blank_reason"),
-        F.count_if(F.col("nps_score").isNull()).alias("missing_nps"),
-        F.count_if(F.col("last_login_date").isNull()).alias("missing_last_login"),
-        F.count_if(parse_money("mrr_at_signup") < 0).alias("negative_mrr"),
-        F.count_if(parse_number(trim_ws("seats")) > 10000).alias("oversized_seats"),
-    )
-    act_counts = act.agg(F.count_if(parse_number(trim_ws("adoption_rate")) > 1).alias("percent_adoption"))
-    dup_acc = acc.agg(F.count(F.lit(1)).alias("_n")).crossJoin(acc.distinct().agg(F.count(F.lit(1)).alias("_d")))
-    dup_act = act.agg(F.count(F.lit(1)).alias("_n")).crossJoin(act.distinct().agg(F.count(F.lit(1)).alias("_d")))
-    wide = (acc_counts.crossJoin(act_counts)
-            .crossJoin(dup_acc.select((F.col("_n") - F.col("_d")).alias("account_duplicates")))
-            .crossJoin(dup_act.select((F.col("_n") - F.col("_d")).alias("activity_duplicates"))))
+    adoption = parse_number(trim_ws("adoption_rate"))
+    wide = _issue_counts(raw_acc, "account_duplicates", {
+        "plan_spelling": plan.isNotNull() & (plan != title_case(trim_ws(plan))),
+        "mrr_text": F.col("mrr_at_signup").isNull() | ~is_plain_number("mrr_at_signup"),
+        "seats_text": F.col("seats").isNull() | ~is_plain_number("seats"),
+        "slash_churn_dates": F.col("churn_date").contains("/"),
+        "active_blank_reason": (F.lower(trim_ws("status")) == "active") & F.col("churn_reason").isNull(),
+        "missing_nps": F.col("nps_score").isNull(),
+        "missing_last_login": F.col("last_login_date").isNull(),
+        "negative_mrr": parse_money("mrr_at_signup") < 0,
+        "oversized_seats": parse_number(trim_ws("seats")) > 10000,
+    }).crossJoin(_issue_counts(raw_act, "activity_duplicates", {"percent_adoption": adoption > 1}))
     order = ["account_duplicates", "activity_duplicates", "plan_spelling", "mrr_text", "seats_text",
              "slash_churn_dates", "active_blank_reason", "missing_nps", "missing_last_login", "negative_mrr",
              "oversized_seats", "percent_adoption"]

@@ -17,7 +17,8 @@ from churnscope import schemas
 from churnscope.operators import audit, cleaning, cohorts, risk, segments, survival, trend
 from churnscope.plans.kpi_summary import kpi_summary
 from churnscope.plans.layers import Layers
-from churnscope.sources import RawInputs, export_tables, table_manifest, write_table
+from churnscope.sources import RawInputs, differing_rows, read_csv, table_manifest, write_csv, write_table
+from churnscope.sources.sinks import month_text
 
 
 @dataclass
@@ -36,8 +37,7 @@ def build_clean_activity(spark: SparkSession, raw_activity: DataFrame, out_dir:
     write_table(cleaning.unparseable_months(raw_activity), quarantine_path)
     quarantined = spark.read.parquet(quarantine_path).count()
     path = os.path.join(out_dir, "customer_monthly_clean")
-    clean = cleaning.clean_activity(raw_activity).sortWithinPartitions("month_start")
-    write_table(clean, path, partition_by=["month_start"])
+    write_table(cleaning.clean_activity(raw_activity), path, partition_by="month_start")
     table = spark.read.parquet(path).select(*schemas.CLEAN_ACTIVITY.fieldNames())
     return CleanBuild(table, path, quarantined)
 
@@ -51,7 +51,7 @@ def build_clean_accounts(spark: SparkSession, raw: RawInputs, activity: DataFram
     if with_features:
         acc = acc.join(features.account_features(acc, activity), "customer_id", "left")
     path = os.path.join(out_dir, name)
-    write_table(acc, path)
+    write_table(month_text(acc), path)
     return CleanBuild(spark.read.parquet(path), path)
 
 
@@ -78,17 +78,38 @@ def analysis_tables(lay: Layers, horizon: int = 35) -> dict:
     }
 
 
-def churn_analysis_run(spark: SparkSession, raw: RawInputs, out_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Run the whole batch and return the manifest of written tables
-    (table_name, row_count, column_count)."""
+def write_analysis(spark: SparkSession, raw: RawInputs, out_dir: str) -> dict:
+    """Run the whole batch: write the audit log and the thirteen result tables;
+    returns the path of each table by name."""
     write_table(audit.quality_audit_report(raw.accounts, raw.activity), os.path.join(out_dir, "quality_audit_log"))
     act = build_clean_activity(spark, raw.activity, out_dir)
     acc = build_clean_accounts(spark, raw, act.table, out_dir, with_features=True)
-    lay = Layers(raw, accounts=acc.table, activity=act.table)
     paths = {"customers_clean": acc.path, "customer_monthly_clean": act.path}
-    paths.update(export_tables(analysis_tables(lay), out_dir, fmt))
-    order = ["customers_clean", "customer_monthly_clean"] + [n for n in paths if n not in
-                                                             ("customers_clean", "customer_monthly_clean")]
-    formats = {n: "parquet" if n in order[:2] else fmt for n in order}
-    return table_manifest(spark, {n: paths[n] for n in order}, formats)
+    for name, df in analysis_tables(Layers(raw, accounts=acc.table, activity=act.table)).items():
+        paths[name] = os.path.join(out_dir, name)
+        write_table(month_text(df), paths[name])
+    return paths
+
 
+def churn_analysis_run(spark: SparkSession, raw: RawInputs, out_dir: str) -> DataFrame:
+    """Run the whole batch and return the manifest of written tables
+    (table_name, row_count, column_count)."""
+    return table_manifest(spark, write_analysis(spark, raw, out_dir))
+
+
+def export_csv(spark: SparkSession, tables: dict, out_dir: str) -> DataFrame:
+    """Write tables, given by name as stored Parquet folders, as CSV under
+    `out_dir`, read each back with its declared types and compare all rows.
+
+    Returns one row per table: rows_written, rows_read, and rows_differing, the
+    rows of either side without an equal row on the other. Raises when a table differs.
+    """
+    report = []
+    for name, stored in tables.items():
+        table, path = spark.read.parquet(stored), os.path.join(out_dir, name)
+        write_csv(table, path)
+        report.append((name, *differing_rows(table, read_csv(spark, path, table.schema)).first()))
+    bad = [name for name, written, read, differing in report if differing or written != read]
+    if bad:
+        raise RuntimeError(f"tables changed on their way through CSV: {', '.join(bad)}")
+    return spark.createDataFrame(report, "table_name string, rows_written bigint, rows_read bigint, rows_differing bigint")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,50 +37,32 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+#: Columns that hold the month of a signup cohort; exported tables show it as text.
+COHORT_COLUMNS = ("signup_cohort", "cohort")
+
+
 def month_text(df: DataFrame) -> DataFrame:
-    """Render every DateType column holding month periods as 'YYYY-MM' text."""
-    month_cols = [f.name for f in df.schema.fields
-                  if isinstance(f.dataType, T.DateType)
-                  and f.name in ("month_start", "signup_cohort", "cohort", "month")]
-    return df.withColumns({c: F.date_format(c, "yyyy-MM") for c in month_cols})
+    """Render signup cohorts as 'YYYY-MM' text, for readers that group by it."""
+    cohorts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.DateType) and f.name in COHORT_COLUMNS]
+    return df.withColumns({c: F.date_format(c, "yyyy-MM") for c in cohorts})
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None,
-                mode: str = "overwrite") -> None:
-    """Write one table; CSV gets a header and keeps padding as it is."""
-    w = df.write.mode(mode)
+def write_table(df: DataFrame, path: str, partition_by: str | None = None, mode: str = "overwrite") -> None:
+    """Write one table as Parquet. With `partition_by`, rows are first brought together by
+    that column, so a partition gets as many files as its size asks for, not one from each task."""
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    if fmt == "csv":
-        (w.option("header", True).option("ignoreLeadingWhiteSpace", False)
-          .option("ignoreTrailingWhiteSpace", False).csv(path))
-    else:
-        w.parquet(path)
-
-
-def export_tables(tables: dict, out_dir: str, fmt: str = "parquet") -> dict:
-    """Write each named table to `out_dir/name`, months as 'YYYY-MM' text.
-    Returns the path of each table."""
-    paths = {}
-    for name, df in tables.items():
-        path = os.path.join(out_dir, name)
-        write_table(month_text(df), path, fmt)
-        paths[name] = path
-    return paths
-
-
-def table_manifest(spark: SparkSession, paths: dict, formats: dict | None = None) -> DataFrame:
+        df = df.hint("rebalance", partition_by)
+    w = df.write.mode(mode)
+    (w.partitionBy(partition_by) if partition_by else w).parquet(path)
+
+
+def table_manifest(spark: SparkSession, paths: dict) -> DataFrame:
     """Name, row count and column count of each written table, read back
-    from storage so the counts describe what was actually written. `formats`
-    names the format of tables that are not Parquet."""
+    from storage so the counts describe what was actually written."""
     parts = []
     for name, path in paths.items():
-        df = (spark.read.format((formats or {}).get(name, "parquet"))
-              .option("header", True).option("multiLine", True).option("escape", '"').load(path))
+        df = spark.read.parquet(path)
         parts.append(df.agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(name).alias("table_name"), "row_count",
                              F.lit(len(df.columns)).cast("int").alias("column_count")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)

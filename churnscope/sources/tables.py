@@ -13,25 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from churnscope import schemas
+from churnscope.sources.csv_files import read_csv
 
 
-def read_raw_table(spark: SparkSession, path: str, schema, fmt: str | None = None) -> DataFrame:
-    """Read one table with a declared schema. `fmt` is 'parquet' or 'csv';
+def read_table(spark: SparkSession, path: str, schema, fmt: str | None = None) -> DataFrame:
+    """Read one export with a declared schema; damaged CSV rows are kept, with
+    NULL for what they lack. `fmt` is 'parquet' or 'csv';
     by default it follows the path's extension (a folder means Parquet)."""
-    fmt = fmt or ("csv" if path.endswith(".csv") else "parquet")
-    if fmt == "csv":
-        return (spark.read.schema(schema)
-                .option("header", True).option("escape", '"')
-                .option("ignoreLeadingWhiteSpace", False)
-                .option("ignoreTrailingWhiteSpace", False)
-                .csv(path))
-    return spark.read.schema(schema).parquet(path)
-
-
-def read_typed_table(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
-    """Read back an exported result table with its numbers and dates typed."""
-    if fmt == "csv":
-        return spark.read.schema(schema).option("header", True).csv(path)
+    if (fmt or ("csv" if path.endswith(".csv") else "parquet")) == "csv":
+        return read_csv(spark, path, schema, strict=False)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -46,20 +36,21 @@ class RawInputs:
     kpi_reports: DataFrame
 
 
-def _path(data_dir: str, name: str) -> str:
-    for candidate in (f"{name}.parquet", f"{name}.csv", name):
-        p = os.path.join(data_dir, candidate)
-        if os.path.exists(p):
-            return p
-    return os.path.join(data_dir, f"{name}.parquet")
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when there is a file or folder, on any store that Spark can read."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _path(spark: SparkSession, data_dir: str, name: str) -> str:
+    candidates = [os.path.join(data_dir, f) for f in (f"{name}.parquet", f"{name}.csv", name)]
+    return next((p for p in candidates if path_exists(spark, p)), candidates[0])
 
 
 def load_inputs(spark: SparkSession, data_dir: str) -> RawInputs:
     """Lazily open every input table under `data_dir`."""
+    read = lambda name, schema: read_table(spark, _path(spark, data_dir, name), schema)
     return RawInputs(
-        accounts=read_raw_table(spark, _path(data_dir, "accounts_raw"), schemas.ACCOUNTS_RAW),
-        activity=read_raw_table(spark, _path(data_dir, "activity_raw"), schemas.ACTIVITY_RAW),
-        aliases=read_raw_table(spark, _path(data_dir, "label_aliases"), schemas.LABEL_ALIASES),
-        weights=read_raw_table(spark, _path(data_dir, "risk_weights"), schemas.RISK_WEIGHTS),
-        kpi_reports=read_raw_table(spark, _path(data_dir, "kpi_reports"), schemas.KPI_REPORTS),
-    )
+        accounts=read("accounts_raw", schemas.ACCOUNTS_RAW), activity=read("activity_raw", schemas.ACTIVITY_RAW),
+        aliases=read("label_aliases", schemas.LABEL_ALIASES), weights=read("risk_weights", schemas.RISK_WEIGHTS),
+        kpi_reports=read("kpi_reports", schemas.KPI_REPORTS))
