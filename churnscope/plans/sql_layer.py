@@ -10,19 +10,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.operators import revenue
 from churnscope.plans.layers import Layers
 
 VIEWS = ("clean_accounts", "clean_activity", "v_nrr", "v_risk_bands")
 
 
+# Net revenue retention at the latest month, stated in SQL so that it can be compared
+# with the DataFrame operator.
+NRR_QUERY = """
+    WITH m AS (SELECT MAX(month_start) AS as_of_month, add_months(MAX(month_start), -12) AS base_month FROM {clean_activity})
+    SELECT m.as_of_month, m.base_month, COUNT(*) AS base_accounts, COUNT(n.customer_id) AS retained_accounts,
+           COALESCE(SUM(b.mrr), 0) AS start_mrr, COALESCE(SUM(n.mrr), 0) AS end_mrr,
+           100 * try_divide(CAST(COALESCE(SUM(n.mrr), 0) AS DOUBLE), CAST(SUM(b.mrr) AS DOUBLE)) AS nrr_pct
+    FROM m JOIN {clean_activity} b ON b.month_start = m.base_month
+    LEFT JOIN {clean_activity} n ON n.month_start = m.as_of_month AND n.customer_id = b.customer_id
+    GROUP BY m.as_of_month, m.base_month"""
+
+
 def register_views(lay: Layers, prefix: str = "") -> dict:
     """Create temporary views over the clean accounts and activity, the NRR
     row and the risk bands; returns the view names."""
     names = {v: f"{prefix}{v}" for v in VIEWS}
     lay.accounts.createOrReplaceTempView(names["clean_accounts"])
     lay.activity.createOrReplaceTempView(names["clean_activity"])
-    revenue.net_revenue_retention(lay.activity).createOrReplaceTempView(names["v_nrr"])
+    lay.activity.sparkSession.sql(NRR_QUERY.format(**names)).createOrReplaceTempView(names["v_nrr"])
     lay.risk_bands.createOrReplaceTempView(names["v_risk_bands"])
     return names
 

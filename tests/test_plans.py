@@ -3,6 +3,7 @@
 import pytest
 
 from churnscope import jobs
+from churnscope.plans import sql_layer
 
 PLAN_QUERIES = ["monthly_trend", "cohort_retention", "survival_table", "churn_by_all_dimensions",
                 "net_revenue_retention", "final_window_features", "quality_audit_report", "mrr_movements"]
@@ -43,6 +44,13 @@ def test_layers_reconcile(spark, sf0001):
     assert checks and all(r["ok"] for r in checks)
 
 
+def test_reconciliation_notices_a_wrong_retention(spark, sf0001, monkeypatch):
+    """Leavers must count as zero; an inner join would leave them out."""
+    monkeypatch.setattr(sql_layer, "NRR_QUERY", sql_layer.NRR_QUERY.replace("LEFT JOIN", "JOIN"))
+    with pytest.raises(RuntimeError, match="nrr"):
+        jobs.layer_reconciliation_run(spark, sf0001)
+
+
 def test_laws(spark, sf0001):
     t = {r["month_start"]: r for r in jobs.mrr_movements(spark, sf0001).collect()}
     for r in t.values():
