@@ -25,10 +25,12 @@ from churnscope.llm.stage import slices
 @dataclass(frozen=True)
 class Settings:
     """most_samples: labelled documents used of each class, chosen by a hash of
-    their ids. A word counts as toxic wording if it occurs in `least_documents`
+    their ids; dictionary_texts: ordinary ones among them that the ordinary dictionary
+    is trained on, all others serving to count words. A word counts as toxic wording if it occurs in `least_documents`
     toxic ones and `ratio` times as often there as in ordinary ones."""
 
     most_samples: int = 4000
+    dictionary_texts: int = 2000
     window_words: int = 8
     least_documents: int = 20
     ratio: float = 12.0
@@ -110,7 +112,7 @@ def fit(toxic: list[str], ordinary: list[str], ordinary_weight: float = 1.0, set
     wording = [w for t in toxic for w in t.encode().split() if w in telling]
     wording = [wording[i] for i in np.random.default_rng(0).permutation(len(wording))]
     model.toxic = _dictionary(settings.toxic_bytes, _runs(wording, 4)) if wording else b""
-    model.ordinary = _dictionary(settings.ordinary_bytes, [r for t in ordinary[:2000] for r in _runs(t.encode().split(), 12)])
+    model.ordinary = _dictionary(settings.ordinary_bytes, [r for t in ordinary[: settings.dictionary_texts] for r in _runs(t.encode().split(), 12)])
 
     x = model.features([*toxic_test, *ordinary_test])
     y = np.arange(len(x)) < len(toxic_test)
