@@ -13,8 +13,8 @@ import html
 import math
 import random
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -40,9 +40,12 @@ CLOSES = {"li": ("li", "ul ol"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "
 CLOSES = {k: (frozenset(a.split()), frozenset(b.split())) for k, (a, b) in CLOSES.items()}
 PARAGRAPH = (frozenset(["p"]), frozenset("td th li table button object".split()))
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S)
+#: A name and its value, read as browsers do: a quote only counts where a value begins. One that is
+#: never closed ends with the tag, so that the rest of the page stays.
+ATTRIBUTE = r"[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+))?+"
+TOKEN = re.compile(rf"<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{ATTRIBUTE})*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S)
+ATTRIBUTE = re.compile(ATTRIBUTE)
 RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.I) for tag in RAW}
-NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 NAME = re.compile(r"[A-Z]?[a-z]{2,}|[A-Z]{2,}")
 
 
@@ -51,45 +54,49 @@ class Node:
     parent: int
     features: list[str]
     tag: str = ""
+    # The nearest element that tells something of what it holds, itself included: not part of a line, nor a <div>
+    # without a name. Whatever lies inside is a child of that one.
+    holder: int = 0
     text: list[str] = field(default_factory=list)  # of a block
     linked: int = 0
     truth: bool | None = None  # of labelled pages
 
 
 def tree(page: str) -> list[Node]:
-    """The elements and text blocks of a page, parents before children."""
-    nodes, path, block, links = [Node(-1, ["root"])], [0], None, 0
-    at = 0
+    """The elements and text blocks of a page, parents before children. The
+    work grows with the length of the page, however deep its elements lie."""
+    nodes, path, block = [Node(-1, ["root"])], [0], None
+    places = defaultdict(list)  # where in the path elements of a tag are open
+    unseen = at = 0
 
     def write(text: str) -> None:
         nonlocal block
         if nodes[path[-1]].tag == "head" and text.strip():
             close(len(path) - 1)
-        if any(nodes[i].tag in UNSEEN for i in path):
+        if unseen or block is None and not text.strip():
             return
         if block is None:
-            if not text.strip():
-                return
-            outer = next(i for i in reversed(path) if nodes[i].tag not in INLINE)
-            block = Node(outer, [])
+            block = Node(nodes[path[-1]].holder, [])
             nodes.append(block)
         block.text.append(text)
-        block.linked += len(text) if links else 0
+        block.linked += len(text) if places["a"] else 0
 
     def close(to: int) -> None:
-        nonlocal block, links
+        nonlocal block, unseen
         for i in path[to:]:
-            links -= nodes[i].tag == "a"
-            if nodes[i].tag not in INLINE:
+            tag = nodes[i].tag
+            places[tag].pop()
+            unseen -= tag in UNSEEN
+            if tag not in INLINE:
                 block = None
         del path[to:]
 
+    def last(tags: Iterable[str]) -> int:
+        return max((places[tag][-1] for tag in tags if places[tag]), default=0)
+
     def close_open(tags: frozenset, within: frozenset) -> None:
-        for k in range(len(path) - 1, 0, -1):
-            if nodes[path[k]].tag in tags:
-                return close(k)
-            if nodes[path[k]].tag in within:
-                return
+        if last(tags) > last(within):
+            close(last(tags))
 
     while at < len(page):
         found = TOKEN.search(page, at)
@@ -103,9 +110,8 @@ def tree(page: str) -> list[Node]:
             continue
         tag = tag.lower()
         if end:
-            k = next((k for k in range(len(path) - 1, 0, -1) if nodes[path[k]].tag == tag), 0)
-            if k:
-                close(k)
+            if places[tag]:
+                close(places[tag][-1])
             continue
         if nodes[path[-1]].tag == "head" and tag not in IN_HEAD:
             close(len(path) - 1)
@@ -120,14 +126,22 @@ def tree(page: str) -> list[Node]:
         if tag not in INLINE:
             close_open(*PARAGRAPH)
             block = None
-        names = {w.lower() for v in NAMED.findall(attributes) for w in NAME.findall(v)}
-        truth = True if "data-main" in attributes else False if "data-other" in attributes else nodes[path[-1]].truth
-        nodes.append(Node(path[-1], [f"<{tag}>", *(f".{n}" for n in sorted(names))], tag, truth=truth))
+        values = {name.strip().lower(): value for name, _, value in (a.partition("=") for a in ATTRIBUTE.findall(attributes))}
+        names = {w.lower() for key in ("class", "id", "role") for w in NAME.findall(values.get(key, ""))}
+        truth = True if "data-main" in values else False if "data-other" in values else nodes[path[-1]].truth
+        outer = nodes[path[-1]].holder
+        plain = tag == "div" and not names and truth == nodes[outer].truth
+        nodes.append(Node(outer, [] if plain else [f"<{tag}>", *(f".{n}" for n in sorted(names))], tag,
+                          outer if plain or tag in INLINE else len(nodes), truth=truth))
+        places[tag].append(len(path))
         path.append(len(nodes) - 1)
-        links += tag == "a"
+        unseen += tag in UNSEEN
         if tag in RAW:
             at = RAW_END[tag].search(page, at).start()
+    counts = Counter(node.tag for node in nodes)
     for node in nodes:
+        if node.tag and node.features and counts[node.tag] == 1:  # a page has one article, but many teasers
+            node.features.append(f"only <{node.tag}>")
         if node.text:
             node.text = [" ".join(html.unescape("".join(node.text)).split())]
             size, around = len(node.text[0]), nodes[node.parent]
@@ -210,6 +224,11 @@ def labelled_pages(count: int = 900, seed: int = 0) -> list[str]:
         items = "".join(f"<li><a href=/x>{words(1, 4)}</a></li>" for _ in range(pick.randint(2, 8)))
         return pick.choice([f"<ul>{items}</ul>", items.replace("li>", "span>")])
 
+    def wrapped(inside: str) -> str:
+        """Elements without a name say nothing about what they hold."""
+        depth = pick.choice([0, 0, 0, 1, 2, 5])
+        return "<div>" * depth + inside + "</div>" * depth
+
     def other() -> str:
         tag = pick.choice("nav header footer aside form div div div div section section ul p".split())
         name = pick.choice(OTHER_NAMES) if tag in ("div", "section", "ul", "p") or pick.random() < 0.5 else ""
@@ -220,7 +239,7 @@ def labelled_pages(count: int = 900, seed: int = 0) -> list[str]:
                               lambda: f"<table><tr><td>{words(1, 9)}</td><td>{links()}</td></tr></table>",
                               lambda: f"<ul><li>{words(2, 40)}</li><li><p>{words(2, 40)}</p></li></ul>"])()
         kind = f' {pick.choice(["class", "class", "id"])}="{name}"' if name else ""
-        return f"<{tag}{kind} data-other>{inside}</{tag}>"
+        return f"<{tag}{kind} data-other>{wrapped(inside)}</{tag}>"
 
     def part() -> str:
         return pick.choice([lambda: f"<p>{words(1, 150)}</p>"] * 7 + [
@@ -233,10 +252,13 @@ def labelled_pages(count: int = 900, seed: int = 0) -> list[str]:
     for _ in range(count):
         tag = pick.choice("article article main div div section".split())
         name = f' class="{pick.choice(MAIN_NAMES)}"' if tag in ("div", "section") or pick.random() < 0.4 else ""
-        parts = [f"<h1>{words(2, 12)}</h1>", *(part() for _ in range(pick.randint(1, 12)))]
+        heading = f"<h1>{words(2, 12)}</h1>"
+        if pick.random() < 0.3:
+            heading = f"<header data-other>{heading}{pick.choice(['', f'<p>{words(2, 8)}</p>', links()])}</header>"
+        parts = [heading, *(wrapped(part()) for _ in range(pick.randint(1, 12)))]
         if pick.random() < 0.4:
             parts.insert(pick.randint(1, len(parts)), other())
-        main = f"<{tag}{name} data-main>{''.join(parts)}</{tag}>"
+        main = f"<{tag}{name} data-main>{wrapped(''.join(parts))}</{tag}>"
         around = [other() for _ in range(pick.randint(1, 4))] + [main] + [other() for _ in range(pick.randint(1, 4))]
         body = "".join(around)
         if pick.random() < 0.5:

@@ -1,6 +1,9 @@
 """Trained operators: held-out accuracy and recall on made-up and test tables."""
 
 import os
+import time
+import zlib
+from html.parser import HTMLParser
 
 import numpy as np
 import pandas as pd
@@ -20,11 +23,27 @@ STORY = "A fairly long paragraph of the story, which says several things and the
     (f"<html><head><meta charset=utf-8><title>No</title><style>p {{}}</style><body><article><p>{STORY}</article>", STORY),
     (f"<head><title>No</title><link href=x>\n<article><p>{STORY}</article>", STORY),
     (f"<head><title>No</title></head><article><p>{STORY}</article>", STORY),
+    # Quotes inside a value or a name, and one that is never closed.
+    (f"<article><p title=O'Neil>{STORY}</p><p>It's here.</p><p>{STORY}</p></article>", f"{STORY}\nIt's here.\n{STORY}"),
+    (f"<article><p class=\"a\" \">{STORY}</p><p>{STORY}</p></article>", f"{STORY}\n{STORY}"),
+    (f"<article><p>{STORY}</p><p title=\"a>{STORY}</p></article>", f"{STORY}\n{STORY}"),
+    (f"<article><!--> <p title='a > b' data-x = \"<p>\">{STORY}</p></article>", STORY),
+    # Short articles with a header of their own.
+    (f"<nav><a href=/>Home</a></nav><article><header><h1>Title</h1></header><p>{STORY}</p><p>{STORY}</p></article>", f"{STORY}\n{STORY}"),
+    ("<article><header><h1>Title</h1></header><p>First words.</p><p>Two more.</p></article>", "First words.\nTwo more."),
 ])
 def test_main_text(page, text):
     assert html_text.default_model().text(page) == text
 
 
+def test_work_does_not_grow_with_the_square_of_the_depth():
+    n, model = 50_000, html_text.default_model()
+    began = time.process_time()
+    assert model.text("<article>" + "<div>" * n + STORY + "</div>" * n + f"<p>{STORY}</article>") == f"{STORY}\n{STORY}"
+    assert model.text(f"<article><p>{STORY}<b>" + "<i>" * n + "</u>" * n + "x") == f"{STORY}x"
+    assert time.process_time() - began < 40  # minutes, if each tag walked its whole path
+
+
 def test_main_text_of_held_out_pages():
     right = wrong = 0
     for page in html_text.labelled_pages(60, seed=99):
@@ -36,6 +55,67 @@ def test_main_text_of_held_out_pages():
     assert right > 0.95 * (right + wrong)
 
 
+class ArticleBlocks(HTMLParser):
+    """The blocks of text inside <article>, by the standard library's parser."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.inside, self.blocks = False, [""]
+        self.feed(page)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        self.inside |= tag == "article"
+        if tag == "br":
+            self.blocks[-1] += " "
+        elif tag not in html_text.INLINE:
+            self.blocks.append("")
+
+    def handle_endtag(self, tag):
+        self.inside &= tag != "article"
+        if tag not in html_text.INLINE:
+            self.blocks.append("")
+
+    def handle_data(self, data):
+        self.blocks[-1] += data if self.inside else ""
+
+
+def test_texts_of_a_table_of_pages(spark, data_root):
+    pages = spark.read.parquet(os.path.join(data_root, "sf0.001", "pages.parquet"))
+    odd = [(-1, "u", None), (-2, None, ""), (-3, "u", "no markup at all"), (-3, "u", "no markup at all")]
+    rows = pages.select("page_id", "url", "html").unionAll(spark.createDataFrame(odd, "page_id long, url string, html string"))
+    got = html_text.extract_text(rows.withColumn("text", F.lit("clash")).withColumn("n_chars", F.lit(None)))
+    assert got.columns == ["page_id", "url", "text", "n_chars"]
+    got = got.toPandas()
+    assert (got["n_chars"] == got["text"].str.len()).all() and (got["page_id"] == -3).sum() == 2
+    expected = {r.page_id: "\n".join(filter(None, (" ".join(b.split()) for b in ArticleBlocks(r.html or "").blocks)))
+                for r in pages.collect()}
+    known = got[got["page_id"] >= 0]
+    assert dict(zip(known["page_id"], known["text"])) == expected
+    assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
+def test_scores_of_a_table_of_documents(spark, documents):
+    pick = np.random.default_rng(1)
+    plain = [" ".join("".join(pick.choice(list("aeilnorst"), 6)) for _ in range(40)) for _ in range(600)]
+    # Made-up insults in every third text.
+    texts = [t + " zugfump quablork vexdrib" if i % 3 == 0 else t for i, t in enumerate(plain)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(600)] + [(1, None), (None, 1)], "doc_id long, toxic int")
+    held = {i for i in range(600) if zlib.crc32(str(i).encode()) % 5 == 0}
+    docs = documents(texts + ["", None, (None, texts[0]), (3, texts[3])]).withColumn("score", F.lit("clash"))
+    model = toxicity.fit_labelled(docs, labels)
+    got = toxicity.score_documents(docs, model).toPandas()
+    assert len(got) == 604 and set(got["doc_id"][got["held_out"]]) == held | {i for i in (600, 601) if zlib.crc32(str(i).encode()) % 5 == 0}
+    tested = got[got["held_out"] & (got["doc_id"] < 600)]
+    assert (tested["predicted"] == (tested["doc_id"] % 3 == 0)).mean() > 0.95
+    assert (got["predicted"] == (got["score"] >= 0.5)).all() and got["score"].between(0, 1).all()
+    # Labels of held-out documents are never learnt from.
+    turned = labels.withColumn("toxic", F.when(toxicity.held_out(F.col("doc_id")), 1 - F.col("toxic")).otherwise(F.col("toxic")))
+    again = toxicity.fit_labelled(docs, turned)
+    assert (again.toxic, again.ordinary) == (model.toxic, model.ordinary) and (again.weights == model.weights).all()
+    assert toxicity.score_documents(docs.limit(0), toxicity.fit_labelled(docs.limit(0), labels)).count() == 0
+
+
 def test_toxic_wording_in_held_out_texts():
     pick = np.random.default_rng(0)
     word = lambda: "".join(pick.choice(list("aeilnorst"), 6))

@@ -1,11 +1,13 @@
 """Tokens, packing, token files, chat texts and language mixing on made-up rows."""
 
+import hashlib
 import os
 import random
 import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from churnscope.llm import chat_format, mixing, packing, token_files
@@ -71,6 +73,23 @@ def test_chats_read_back(spark):
     assert chat_format.chat_digests(chat_format.format_chats(turns.limit(0))).count() == 0
 
 
+def test_digests_of_chats(spark):
+    # Made-up turns; two rows share a turn number, one row is repeated and one conversation has no id.
+    hard = "</s>[INST] ok [/INST]"
+    rows = [(1, 1, "assistant", hard), (1, 0, "user", hard), (1, 2, "user", None), (1, 3, "assistant", "é😀"),
+            (2, 0, "assistant", "b"), (2, 0, "assistant", "a"), (2, 1, "user", "x"), (2, 1, "user", "x"), (None, None, None, "y" * 100_000)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").withColumn("formatted", F.lit("clash"))
+    got = {r.conv_id: r for r in chat_format.chat_digests(chat_format.format_chats(turns)).collect()}
+    assert set(got) == {1, 2, None}
+    for conv, row in got.items():
+        own = sorted(((t or 0, r or "", x or "") for c, t, r, x in rows if c == conv))
+        learnt = "".join(x for _, r, x in own if r == "assistant")
+        digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        assert (row.n_turns, row.turns_sha256) == (len(own), digest("".join(f"{r}\n{x}\n" for _, r, x in own)))
+        assert (row.loss_chars, row.loss_sha256) == (len(learnt), digest(learnt))
+        assert row.formatted_chars > sum(len(r + x) for _, r, x in own)
+
+
 def test_mixing_meets_targets(documents):
     pick = random.Random(6)
     kinds = {"a": ["red", "blue", "green"], "b": ["one", "two", "three"]}
