@@ -44,7 +44,7 @@ def scratch(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame, str
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the named text column of each holds about `most_bytes`
     at most; a single longer text stays whole. Hashing a text takes some thirty times
     its size in memory."""
