@@ -518,6 +518,12 @@ def close_restatement_report(spark, data_dir):
     return restatements.close_restatement_report(raw.activity, raw.accounts, raw.aliases)
 
 
+def booked_billed_reconciliation(spark, data_dir):
+    """Accounts whose MRR or seats booked at signup differ from what was first billed."""
+    lay = _layers(spark, data_dir)
+    return reconcile.booked_billed_reconciliation(lay.accounts, lay.activity)
+
+
 # Approximate aggregates
 
 def distinct_active_approx(spark, data_dir):

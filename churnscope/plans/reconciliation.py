@@ -9,12 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.operators import cohorts, kpis, reconcile, revenue, segments, survival, trend
+from churnscope.operators import cohorts, integrity, kpis, reconcile, revenue, segments, survival, trend
 from churnscope.plans.layers import Layers
-from churnscope.plans.sql_layer import run_result_queries
+from churnscope.plans.sql_layer import VIEWS, run_result_queries
 
-# Absolute tolerance per check family: counts and percents, money, and means.
-COUNT_TOL, MONEY_TOL, ADOPTION_TOL, NPS_TOL = 0.51, 1.0, 0.005, 0.02
+# Absolute tolerance per check family: counts and percents, money, means and scores.
+COUNT_TOL, MONEY_TOL, ADOPTION_TOL, NPS_TOL, SCORE_TOL = 0.51, 1.0, 0.005, 0.02, 0.01
+
+# Accounts that cleaning should leave unique, and churned ones without a usable date.
+INTEGRITY_QUERY = """
+    SELECT (SELECT COUNT(*) - COUNT(DISTINCT customer_id) FROM {clean_accounts}) AS duplicate_accounts,
+           COUNT_IF(churn_date IS NULL) AS null_churn_date,
+           COUNT_IF(churn_date < p.first_month OR churn_date > p.last_month) AS outside_period
+    FROM {clean_accounts} CROSS JOIN (SELECT MIN(month_start) AS first_month, MAX(month_start) AS last_month FROM {clean_activity}) p
+    WHERE status = 'Churned'"""
 
 
 def _long(df: DataFrame, prefix: str, cols, key=None) -> DataFrame:
@@ -31,6 +39,7 @@ def layer_checks(spark: SparkSession, lay: Layers) -> DataFrame:
     """Every check as (check, left_value, right_value, abs_gap, tolerance, ok);
     left is the DataFrame operators, right the SQL layer."""
     sql = run_result_queries(spark, lay, prefix="recon_")
+    views = {v: f"recon_{v}" for v in VIEWS}
     head = kpis.headline_kpis(lay.accounts, lay.activity)
     head_cols = ["total_customers", "churned_customers", "active_customers", "latest_mrr", "arr",
                  "mrr_per_active_account"]
@@ -44,6 +53,13 @@ def layer_checks(spark: SparkSession, lay: Layers) -> DataFrame:
                 .agg(F.coalesce(F.max(F.abs(F.col("retention_pct") - F.coalesce("_r", F.lit(0.0)))), F.lit(0.0))
                      .alias("max_cell_gap")))
     summary = lay.risk_summary
+    band_cols = ["customers", "total_mrr", "avg_adoption", "avg_nps"]
+    # Each account's score and band; keys on one side, other bands and score gaps should all be none.
+    accounts = reconcile.reconcile_tables(lay.risk_bands, spark.table(views["v_risk_bands"]))
+    account_cols = ["left_only", "right_only", "band_mismatches", "max_score_gap"]
+    reach = cohorts.cohort_eligibility(grid, lay.latest_month).filter("by_reach > 0").withColumnRenamed("by_reach", "cohorts")
+    integrity_cols = ["duplicate_accounts", "null_churn_date", "outside_period"]
+    dates = integrity.churn_date_in_period(lay.accounts, lay.activity).withColumn("duplicate_accounts", F.lit(0))
     months = t.agg(F.count(F.lit(1)).alias("months"), F.sum("mrr").alias("total_mrr"),
                    F.sum("churned_this_month").alias("churn_total"))
     months_sql = sql["monthly_trend"].agg(F.count(F.lit(1)).alias("months"), F.sum("mrr").alias("total_mrr"),
@@ -54,7 +70,10 @@ def layer_checks(spark: SparkSession, lay: Layers) -> DataFrame:
             .unionByName(_long(plan, "plan", ["customers", "churned", "churn_pct"], "plan_tier"))
             .unionByName(_long(nrr, "nrr", ["nrr_pct"]))
             .unionByName(_long(cell_gap, "cohort", ["max_cell_gap"]))
-            .unionByName(_long(summary, "band", ["customers", "total_mrr"], "risk_band")))
+            .unionByName(_long(summary, "band", band_cols, "risk_band"))
+            .unionByName(_long(accounts, "risk", account_cols))
+            .unionByName(_long(reach, "eligible", ["cohorts"], "tenure_month"))
+            .unionByName(_long(dates, "accounts", integrity_cols)))
     right = (_long(sql["headline_kpis"], "headline", head_cols)
              .unionByName(_long(months_sql, "trend", ["months", "total_mrr", "churn_total"]))
              .unionByName(_long(sql["survival"].filter(F.col("tenure_month") <= 5), "survival",
@@ -62,10 +81,15 @@ def layer_checks(spark: SparkSession, lay: Layers) -> DataFrame:
              .unionByName(_long(sql["churn_by_plan"], "plan", ["customers", "churned", "churn_pct"], "plan_tier"))
              .unionByName(_long(sql["net_revenue_retention"], "nrr", ["nrr_pct"]))
              .unionByName(_long(cell_gap.select(F.lit(0.0).alias("max_cell_gap")), "cohort", ["max_cell_gap"]))
-             .unionByName(_long(sql["risk_summary"], "band", ["customers", "total_mrr"], "risk_band")))
+             .unionByName(_long(sql["risk_summary"], "band", band_cols, "risk_band"))
+             .unionByName(_long(spark.range(1).select(*[F.lit(0).alias(c) for c in account_cols]), "risk", account_cols))
+             .unionByName(_long(sql["cohort_average"], "eligible", ["cohorts"], "tenure_month"))
+             .unionByName(_long(spark.sql(INTEGRITY_QUERY.format(**views)), "accounts", integrity_cols)))
     compared = reconcile.reconcile_metrics(left, right, tolerance=float("inf"))
     money = F.col("check").rlike(r"(mrr|arr)$") | F.col("check").contains("total_mrr")
-    tol = F.when(money, MONEY_TOL).otherwise(COUNT_TOL)
+    tol = (F.when(money, MONEY_TOL).when(F.col("check").endswith("avg_adoption"), ADOPTION_TOL)
+           .when(F.col("check").endswith("avg_nps"), NPS_TOL).when(F.col("check").endswith("score_gap"), SCORE_TOL)
+           .otherwise(COUNT_TOL))
     order = reconcile.band_order_check(summary).select(
         F.lit("band.order").alias("check"), F.col("passed").cast("double").alias("left_value"),
         F.lit(1.0).alias("right_value"))

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.operators import risk
 from churnscope.plans.layers import Layers
+from churnscope.sources import materialize
 
-VIEWS = ("clean_accounts", "clean_activity", "v_nrr", "v_risk_bands")
+VIEWS = ("clean_accounts", "clean_activity", "v_nrr", "v_risk_bands", "v_risk_weights", "v_risk_bounds")
 
 
 # Net revenue retention at the latest month, stated in SQL so that it can be compared
@@ -27,14 +29,37 @@ NRR_QUERY = """
     GROUP BY m.as_of_month, m.base_month"""
 
 
+# Churn-risk scores of active accounts, stated in SQL: features, scaling and weights are computed
+# here; only the percentile bounds come from the operator.
+RISK_SCORE_QUERY = """
+    WITH r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY month_start DESC) AS rn FROM {clean_activity}),
+    f AS (SELECT customer_id, AVG(adoption_rate) AS final_adoption, AVG(support_tickets) AS final_tickets,
+                 AVG(nps_score) AS final_nps, try_divide(CAST(SUM(mrr) AS DOUBLE), COUNT(mrr)) AS final_mrr
+          FROM r WHERE rn <= 3 GROUP BY customer_id),
+    p AS (SELECT a.customer_id, a.tenure_months, a.discount_pct, f.final_adoption, f.final_tickets, f.final_nps, f.final_mrr
+          FROM {clean_accounts} a LEFT JOIN f ON a.customer_id = f.customer_id WHERE a.status IS DISTINCT FROM 'Churned'),
+    s AS (SELECT customer_id, stack(6, 'final_adoption', CAST(final_adoption AS DOUBLE), 'final_tickets', CAST(final_tickets AS DOUBLE),
+                                    'final_nps', CAST(final_nps AS DOUBLE), 'final_mrr', final_mrr,
+                                    'tenure_months', CAST(tenure_months AS DOUBLE), 'discount_pct', CAST(discount_pct AS DOUBLE))
+                                    AS (signal, value)
+          FROM p)
+    SELECT s.customer_id, SUM(w.weight * CASE WHEN s.value IS NULL OR b.lo IS NULL OR b.lo = b.hi THEN 0.5
+                              ELSE (LEAST(GREATEST(s.value, b.lo), b.hi) - b.lo) / (b.hi - b.lo) END) AS risk_score
+    FROM s JOIN {v_risk_weights} w ON s.signal = w.signal JOIN {v_risk_bounds} b ON s.signal = b.signal GROUP BY s.customer_id"""
+
+
 def register_views(lay: Layers, prefix: str = "") -> dict:
     """Create temporary views over the clean accounts and activity, the NRR
-    row and the risk bands; returns the view names."""
+    row and the risk bands, with the weights and bounds behind them; returns the view names."""
+    spark = lay.activity.sparkSession
     names = {v: f"{prefix}{v}" for v in VIEWS}
     lay.accounts.createOrReplaceTempView(names["clean_accounts"])
     lay.activity.createOrReplaceTempView(names["clean_activity"])
-    lay.activity.sparkSession.sql(NRR_QUERY.format(**names)).createOrReplaceTempView(names["v_nrr"])
-    lay.risk_bands.createOrReplaceTempView(names["v_risk_bands"])
+    spark.sql(NRR_QUERY.format(**names)).createOrReplaceTempView(names["v_nrr"])
+    lay.raw.weights.createOrReplaceTempView(names["v_risk_weights"])
+    lay.risk_bounds.createOrReplaceTempView(names["v_risk_bounds"])
+    scores = materialize(spark.sql(RISK_SCORE_QUERY.format(**names)))
+    risk.risk_bands_quantile(scores).createOrReplaceTempView(names["v_risk_bands"])
     return names
 
 
@@ -113,10 +138,12 @@ RESULT_QUERIES = {
     "net_revenue_retention": """
         SELECT as_of_month, base_month, base_accounts, retained_accounts, start_mrr, end_mrr, nrr_pct FROM {v_nrr}""",
     "risk_summary": """
-        WITH r AS (SELECT customer_id, mrr, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY month_start DESC) AS rn
+        WITH r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY month_start DESC) AS rn
                    FROM {clean_activity}),
-        f AS (SELECT customer_id, CAST(AVG(mrr) AS DOUBLE) AS final_mrr FROM r WHERE rn <= 3 GROUP BY customer_id)
-        SELECT b.risk_band, COUNT(*) AS customers, COALESCE(SUM(f.final_mrr), 0) AS total_mrr, AVG(b.risk_score) AS avg_score
+        f AS (SELECT customer_id, CAST(AVG(mrr) AS DOUBLE) AS final_mrr, AVG(adoption_rate) AS final_adoption,
+                     AVG(nps_score) AS final_nps FROM r WHERE rn <= 3 GROUP BY customer_id)
+        SELECT b.risk_band, COUNT(*) AS customers, COALESCE(SUM(f.final_mrr), 0) AS total_mrr, AVG(b.risk_score) AS avg_score,
+               AVG(f.final_adoption) AS avg_adoption, AVG(f.final_nps) AS avg_nps
         FROM {v_risk_bands} b LEFT JOIN f ON b.customer_id = f.customer_id GROUP BY b.risk_band""",
     "new_business_by_cohort": """
         SELECT trunc(signup_date, 'MM') AS signup_cohort, COUNT(*) AS accounts,

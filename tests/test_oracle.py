@@ -84,6 +84,7 @@ CASES = [
     ("kpi_report_values", kpis.KPI_REPORT_VALUES_SQL, False),
     ("subscription_history", history.SUBSCRIPTION_HISTORY_SQL, True),
     ("mrr_runoff_forecast", forecast.MRR_RUNOFF_FORECAST_SQL, True),
+    ("booked_billed_reconciliation", reconcile.BOOKED_BILLED_RECONCILIATION_SQL, True),
     ("close_restatement_report", restatements.CLOSE_RESTATEMENT_REPORT_SQL, True),
 ]
 

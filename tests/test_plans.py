@@ -2,7 +2,10 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from churnscope import jobs
+from churnscope.operators import risk
 from churnscope.plans import sql_layer
 
 PLAN_QUERIES = ["monthly_trend", "cohort_retention", "survival_table", "churn_by_all_dimensions",
@@ -51,6 +54,14 @@ def test_reconciliation_notices_a_wrong_retention(spark, sf0001, monkeypatch):
         jobs.layer_reconciliation_run(spark, sf0001)
 
 
+def test_reconciliation_notices_a_flipped_weight(spark, sf0001, monkeypatch):
+    score = risk.risk_score
+    flipped = F.when(F.col("signal") == "final_nps", -F.col("weight")).otherwise(F.col("weight"))
+    monkeypatch.setattr(risk, "risk_score", lambda scaled, weights: score(scaled, weights.withColumn("weight", flipped)))
+    with pytest.raises(RuntimeError, match="risk.max_score_gap"):
+        jobs.layer_reconciliation_run(spark, sf0001)
+
+
 def test_laws(spark, sf0001):
     t = {r["month_start"]: r for r in jobs.mrr_movements(spark, sf0001).collect()}
     for r in t.values():

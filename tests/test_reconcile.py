@@ -1,7 +1,7 @@
 """Reconciliation statuses and label aliases on small made-up tables."""
 
 from churnscope.operators.cleaning import with_alias
-from churnscope.operators.reconcile import reconcile_metrics
+from churnscope.operators.reconcile import keyed_differences, reconcile_metrics
 
 
 def test_a_key_on_one_side_has_no_counterpart(spark):
@@ -16,3 +16,18 @@ def test_many_aliases(spark):
     df = spark.createDataFrame([("S19999",), ("none",), (None,)], "region string")
     got = {r[0]: r[1] for r in with_alias(df, aliases, "region", df["region"]).collect()}
     assert got == {"S19999": "C19999", "none": None, None: None}
+
+
+def test_differences_on_several_keys(spark):
+    schema = "k string, n int, x double, label string, extra int"
+    left = spark.createDataFrame([("A", 1, 1.0, "Pro", 0), ("A", 2, 1.0, "Pro", 0), ("B", None, None, None, 0), ("C", 1, None, "x", 0),
+                                  ("D", 1, 1.0, "x", 0), ("E", 1, float("nan"), "x", 0)], schema)
+    right = spark.createDataFrame([("a", 1, 1.5, "PRO", 1), ("a", 2, 1.6, "pro", 1), ("b", None, None, None, 1), ("c", 1, 0.0, "x", 1),
+                                   ("d", 2, 1.0, "x", 1), ("e", 1, float("nan"), "y", 1)], schema)
+    got = keyed_differences(left, right, ["k", "n"], {"x": 0.5, "label": None}, ignore_case=("k", "label"))
+    assert got.columns == ["k", "n", "status", "left_x", "right_x", "left_label", "right_label"]
+    assert {(r.k, r.n): r.status for r in got.collect()} == {
+        ("A", 2): "mismatch", ("C", 1): "mismatch", ("D", 1): "left_only", ("d", 2): "right_only", ("E", 1): "mismatch"}
+    exact = keyed_differences(left, right, ["k", "n"], {"x": 0.5})
+    assert {r.status for r in exact.collect()} == {"left_only", "right_only"} and exact.count() == 12
+    assert keyed_differences(left, left, ["k", "n"], {"x": 0.0, "label": None}).count() == 0
