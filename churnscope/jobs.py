@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.operators import (
-    approx, audit, cohorts, features, forecast, hazards, history, integrity, kpis, reconcile, restatements, revenue, risk,
+    approx, audit, cohorts, features, forecast, hazards, history, integrity, kpis, outreach, reconcile, restatements, revenue, risk,
     segments, survival, trend,
 )
 from churnscope.plans.layers import Layers
@@ -382,6 +382,11 @@ def churn_reasons(spark, data_dir):
     return segments.churn_reasons(_layers(spark, data_dir).accounts)
 
 
+def churn_reason_trend(spark, data_dir):
+    """Stated churn reasons by churn month, with their share of each month."""
+    return segments.churn_reason_trend(_layers(spark, data_dir).accounts)
+
+
 def revenue_loss_by_segment(spark, data_dir):
     """Churn and MRR lost per listed plan, zero-filled."""
     return segments.revenue_loss_by_segment(_layers(spark, data_dir).accounts)
@@ -524,6 +529,25 @@ def booked_billed_reconciliation(spark, data_dir):
     return reconcile.booked_billed_reconciliation(lay.accounts, lay.activity)
 
 
+# Lists for customer success
+
+def new_high_risk_accounts(spark, data_dir):
+    """Accounts that entered the High risk band this month, with the signal behind it."""
+    lay = _layers(spark, data_dir)
+    return outreach.new_high_risk(lay.activity, lay.latest_month, lay.risk_population, lay.risk_bounds, lay.raw.weights,
+                                  lay.risk_scores, lay.risk_bands)
+
+
+def renewal_outreach_list(spark, data_dir):
+    """Write the annual contracts that renew in the next three months; returns the table read back."""
+    import os
+    from churnscope.sources import write_table
+    lay = _layers(spark, data_dir)
+    path = os.path.join(_out(spark, "renewal-outreach"), "renewals")
+    write_table(outreach.renewal_outreach(lay.accounts, lay.activity, lay.latest_month, lay.risk_bands), path)
+    return spark.read.parquet(path)
+
+
 # Approximate aggregates
 
 def distinct_active_approx(spark, data_dir):

@@ -93,18 +93,27 @@ def rounded_scores(scored: DataFrame) -> DataFrame:
     return scored.select("customer_id", F.round("risk_score", SCORE_DECIMALS).alias("risk_score"))
 
 
-def risk_bands_quantile(scored: DataFrame, labels=BANDS) -> DataFrame:
-    """Low, Medium and High risk by exact score terciles (right-closed), so
-    equal scores always share a band."""
-    s = rounded_scores(scored)
-    cuts = exact_quantiles(s, "risk_score", [1 / 3, 2 / 3], names=["_q1", "_q2"]).drop("n")
+def score_cuts(rounded: DataFrame) -> DataFrame:
+    """One row: the exact terciles of the rounded scores."""
+    return exact_quantiles(rounded, "risk_score", [1 / 3, 2 / 3], names=["_q1", "_q2"]).drop("n")
+
+
+def bands_by_cuts(rounded: DataFrame, cuts: DataFrame, labels=BANDS) -> DataFrame:
+    """Low, Medium and High risk by given cut points (right-closed)."""
     # `cuts` is a single row.
-    banded = s.crossJoin(F.broadcast(cuts))
+    banded = rounded.crossJoin(F.broadcast(cuts))
     band = (F.when(F.col("risk_score") <= F.col("_q1"), labels[0])
             .when(F.col("risk_score") <= F.col("_q2"), labels[1]).otherwise(labels[2]))
     return banded.select("customer_id", "risk_score", band.alias("risk_band"))
 
 
+def risk_bands_quantile(scored: DataFrame, labels=BANDS) -> DataFrame:
+    """Low, Medium and High risk by exact score terciles, so equal scores
+    always share a band."""
+    s = rounded_scores(scored)
+    return bands_by_cuts(s, score_cuts(s), labels)
+
+
 def risk_bands_ntile(scored: DataFrame, labels=BANDS, buckets: int = 1024) -> DataFrame:
     """Three equal-count bands by score, then customer_id; the first bands
     take the remainder.

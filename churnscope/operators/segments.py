@@ -134,6 +134,17 @@ def churn_reasons(acc: DataFrame, include_null: bool = False) -> DataFrame:
     return out.select("churn_reason", "customers", "mrr_lost", "share_pct", "mrr_share_pct")
 
 
+def churn_reason_trend(acc: DataFrame) -> DataFrame:
+    """Stated churn reasons by churn month, with each reason's share of the
+    month's churned accounts. Accounts without a churn date form a month of their own (NULL)."""
+    stated = acc.filter(is_churned() & F.col("churn_reason").isNotNull())
+    agg = stated.groupBy(F.trunc("churn_date", "MM").alias("churn_month"), "churn_reason").agg(
+        F.count(F.lit(1)).alias("customers"), _money_sum(F.col("mrr_at_signup")).alias("mrr_lost"))
+    months = agg.groupBy(F.col("churn_month").alias("_month")).agg(F.sum("customers").alias("_total"))
+    return agg.join(months, F.col("churn_month").eqNullSafe(F.col("_month"))).select(
+        "churn_month", "churn_reason", "customers", "mrr_lost", pct("customers", "_total").alias("share_pct"))
+
+
 def revenue_loss_by_segment(acc: DataFrame, dim: str = "plan_tier",
                             segments=("Starter", "Growth", "Business", "Enterprise")) -> DataFrame:
     """Churned accounts and signup MRR lost for each listed segment, zero-filled,
@@ -228,6 +239,13 @@ SELECT churn_reason, customers, mrr_lost, 100.0 * customers / sum(customers) OVE
 FROM g
 """
 
+CHURN_REASON_TREND_SQL = """
+SELECT date_trunc('month', churn_date)::DATE AS churn_month, churn_reason, count(*) AS customers,
+       coalesce(sum(mrr_at_signup), 0) AS mrr_lost,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY date_trunc('month', churn_date)) AS share_pct
+FROM clean_accounts WHERE status = 'Churned' AND churn_reason IS NOT NULL GROUP BY date_trunc('month', churn_date), churn_reason
+"""
+
 REVENUE_LOSS_BY_SEGMENT_SQL = """
 WITH s(segment) AS (VALUES ('Starter'), ('Growth'), ('Business'), ('Enterprise')),
 g AS (SELECT s.segment, count(a.customer_id) AS churned_accounts, coalesce(sum(a.mrr_at_signup), 0) AS mrr_lost

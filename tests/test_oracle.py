@@ -5,7 +5,7 @@ import pytest
 
 from churnscope import jobs
 from churnscope.operators import (
-    audit, cohorts, features, forecast, history, integrity, kpis, reconcile, restatements, revenue, risk, segments,
+    audit, cohorts, features, forecast, history, integrity, kpis, outreach, reconcile, restatements, revenue, risk, segments,
     survival, trend,
 )
 from tests.helpers import assert_same_rows, duckdb_rows
@@ -84,6 +84,9 @@ CASES = [
     ("kpi_report_values", kpis.KPI_REPORT_VALUES_SQL, False),
     ("subscription_history", history.SUBSCRIPTION_HISTORY_SQL, True),
     ("mrr_runoff_forecast", forecast.MRR_RUNOFF_FORECAST_SQL, True),
+    ("churn_reason_trend", segments.CHURN_REASON_TREND_SQL, True),
+    ("renewal_outreach_list", outreach.RENEWAL_OUTREACH_SQL, True),
+    ("new_high_risk_accounts", outreach.NEW_HIGH_RISK_SQL, True),
     ("booked_billed_reconciliation", reconcile.BOOKED_BILLED_RECONCILIATION_SQL, True),
     ("close_restatement_report", restatements.CLOSE_RESTATEMENT_REPORT_SQL, True),
 ]
