@@ -1,115 +1,167 @@
-"""Exact quantiles with linear interpolation, computed without gathering a
-whole group in one task.
+"""Exact quantiles with linear interpolation, by selection instead of sorting.
 
 A quantile at probability p of n sorted values is v[k] + f * (v[k+1] - v[k])
-with k = floor(p * (n - 1)) and f the fractional part. Spark's built-in
-`percentile` merges a map of every distinct value into one task per group,
-which is fine for values with few distinct levels (tenure months, NPS) but
-not for continuous measures over billions of rows. Here instead:
-
-1. values are counted per distinct value (map-side combine absorbs repeats);
-2. approximate quantiles of the distinct values cut each group into buckets
-   holding a bounded number of distinct values;
-3. bucket totals give each bucket's rank range (a small table);
-4. only the buckets holding a wanted rank are sorted, one task per bucket,
-   to read off the exact values at ranks k and k + 1.
+with k = floor(p * (n - 1)) and f the fractional part, so it takes two values
+at known ranks. Spark's built-in `percentile` merges a map of every distinct
+value into one task per group; here no task holds more than a fixed number:
+
+1. a quantile sketch of each group gives two values close to a wanted rank;
+2. counting the rows below and up to them shows whether one of them is the
+   value at that rank, or between which two values it lies;
+3. both steps are repeated on what lies between, until that is short enough to
+   be sorted in one task.
+
+Each repetition keeps under a hundredth of the rows, so three are enough for
+10^11 rows. Equal values need no repetition: counting finds them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnscope.sources.sinks import materialize
 
-BUCKETS = 128
-SKETCH_ACCURACY = 20000
+#: The most values that one task sorts.
+SORTED_AT_ONCE = 100_000
+SKETCH_STEPS = 500
+SKETCH_ACCURACY = 10_000
 
 
-def exact_quantiles(df: DataFrame, value: str, probs, group_cols=(), buckets: int = BUCKETS, names=None) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, probs, group_cols=(), names=None, most: int = SORTED_AT_ONCE) -> DataFrame:
     """Exact linearly interpolated quantiles of `value` per group.
 
-    Returns the group columns, `n` (non-null values) and one double column
-    per probability (named by `names`, default q0, q1, ...). Groups without
-    values are absent.
+    Returns the group columns, `n` (values that are neither null nor NaN) and one
+    double column per probability (named by `names`, default q0, q1, ...). Groups
+    without values are absent. Groups are a short list, such as measures: the driver
+    holds a few numbers for each.
     """
-    g = list(group_cols)
-    single = not g
-    if single:
-        df = df.withColumn("_g0", F.lit(0))
-        g = ["_g0"]
-    out = quantiles_from_counts(value_counts(df, value, g), probs, g, buckets, names)
-    return out.drop("_g0") if single else out
-
-
-def value_counts(df: DataFrame, value: str, group_cols) -> DataFrame:
-    """Distinct non-null values per group with their multiplicity (`_v`,
-    `_c`), written once to the checkpoint folder: quantiles and moments are
-    both read from it."""
-    g = list(group_cols)
-    vals = df.select(*g, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    return materialize(vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c")))
-
-
-def moments_from_counts(counts: DataFrame, group_cols) -> DataFrame:
-    """Count, mean, sample standard deviation (NULL below two values), min and
-    max per group, from value counts; deviations are taken from the mean in
-    a second pass for numerical stability."""
-    g = list(group_cols)
-    first = counts.groupBy(*g).agg(
-        F.sum("_c").alias("n"), (F.sum(F.col("_v") * F.col("_c")) / F.sum("_c")).alias("mean"),
-        F.min("_v").alias("min"), F.max("_v").alias("max"))
-    # One row per group; the groups are the caller's measures.
-    dev = counts.join(F.broadcast(first.select(*g, "mean")), g).groupBy(*g).agg(
-        F.sum(F.col("_c") * (F.col("_v") - F.col("mean")) * (F.col("_v") - F.col("mean"))).alias("_ss"))
-    return first.join(dev, g).select(
-        *g, "n", "mean", F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1))).alias("std"), "min", "max")
-
-
-def quantiles_from_counts(counts: DataFrame, probs, group_cols, buckets: int = BUCKETS, names=None) -> DataFrame:
-    """Exact quantiles per group from value counts (see `exact_quantiles`)."""
-    g = list(group_cols)
+    return quantiles_of(numeric_values(df, value, group_cols), probs, group_cols, names, most)
+
+
+def numeric_values(df: DataFrame, value: str, group_cols=()) -> DataFrame:
+    """The group columns and `value` as double `_v`, without nulls and NaN, written
+    once to the checkpoint folder, as selection reads it several times."""
+    values = df.select(*group_cols, F.col(value).cast("double").alias("_v"))
+    return materialize(values.filter(F.col("_v").isNotNull() & ~F.isnan("_v")))
+
+
+def quantiles_of(values: DataFrame, probs, group_cols=(), names=None, most: int = SORTED_AT_ONCE) -> DataFrame:
+    """Exact quantiles per group of `numeric_values` (see `exact_quantiles`)."""
+    keys = list(group_cols)
     names = list(names or [f"q{i}" for i in range(len(probs))])
-    cut_probs = [i / buckets for i in range(1, buckets)]
-    stats = counts.groupBy(*g).agg(
-        F.sum("_c").alias("n"),
-        F.percentile_approx("_v", cut_probs, SKETCH_ACCURACY).alias("_edges"))
-    # One row per group; the groups are the caller's measures, a short list.
-    joined = counts.join(F.broadcast(stats), g, "inner")
-    bucketed = joined.select(*g, "_v", "_c", "n",
-                             F.size(F.filter("_edges", lambda e: e < F.col("_v"))).alias("_b"))
-    bw = Window.partitionBy(*g).orderBy("_b")
-    bucket_ranges = (bucketed.groupBy(*g, "_b").agg(F.sum("_c").alias("_bc"))
-                     .withColumn("_bstart", F.coalesce(F.sum("_bc").over(
-                         bw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-                     .withColumn("_bend", F.col("_bstart") + F.col("_bc")))
-    wanted = stats.select(*g, "n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_i", "_p"))
-    wanted = (wanted.withColumn("_pos", F.col("_p") * (F.col("n") - 1))
-              .withColumn("_k", F.floor("_pos"))
-              .withColumn("_f", F.col("_pos") - F.col("_k"))
-              .withColumn("_ranks", F.array(F.col("_k"), F.least(F.col("_k") + 1, F.col("n") - 1)))
-              .select(*g, "_i", "_f", F.posexplode("_ranks").alias("_side", "_rank")))
-    located = wanted.join(bucket_ranges, g, "inner").filter(
-        (F.col("_rank") >= F.col("_bstart")) & (F.col("_rank") < F.col("_bend"))).select(
-        *g, "_i", "_f", "_side", "_rank", "_b", "_bstart")
-    needed = located.select(*g, "_b", "_bstart").distinct()
-    vw = Window.partitionBy(*g, "_b").orderBy("_v")
-    sorted_vals = (bucketed.join(F.broadcast(needed), g + ["_b"], "inner")
-                   .withColumn("_end", F.col("_bstart") + F.sum("_c").over(
-                       vw.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-                   .withColumn("_start", F.col("_end") - F.col("_c")))
-    hits = located.join(sorted_vals.select(*g, "_b", "_v", "_start", "_end"), g + ["_b"], "inner").filter(
-        (F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_end")))
-    per_prob = hits.groupBy(*g, "_i").agg(
-        F.max("_f").alias("_f"),
-        F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_hi"))
-    q = F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(
-        F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_f"))
-    per_prob = per_prob.withColumn("_q", q)
-    wide = per_prob.groupBy(*g).agg(*[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(nm)
-                                      for i, nm in enumerate(names)])
-    return stats.select(*g, "n").join(wide, g, "inner")
+    counts = values.groupBy(*keys).agg(F.count("*").alias("n")).filter("n > 0").collect()
+    rows = {tuple(r[k] for k in keys): r["n"] for r in counts}
+    positions = {group: [p * (n - 1) for p in probs] for group, n in rows.items()}
+    ranks = {group: {r for at in ats for r in (int(at), min(int(at) + 1, rows[group] - 1))} for group, ats in positions.items()}
+    found = values_at_ranks(values, rows, ranks, keys, most)
+
+    def interpolated(group, at):
+        low, high = found[group, int(at)], found[group, min(int(at) + 1, rows[group] - 1)]
+        return low if low == high else low + (high - low) * (at - int(at))
+
+    schema = T.StructType([values.schema[k] for k in keys] + [T.StructField("n", T.LongType())]
+                          + [T.StructField(name, T.DoubleType()) for name in names])
+    result = [(*group, n, *[interpolated(group, at) for at in positions[group]]) for group, n in rows.items()]
+    return values.sparkSession.createDataFrame(result, schema).coalesce(1)
+
+
+def values_at_ranks(values: DataFrame, rows: dict, ranks: dict, keys=(), most: int = SORTED_AT_ONCE) -> dict:
+    """The value at each wanted rank (from 0) of each group's sorted values `_v`.
+
+    `rows` gives the number of values per group, `ranks` the wanted ranks; groups are
+    tuples of the key columns. Returns {(group, rank): value}.
+    """
+    counted = {group: {} for group in rows}  # value -> (rows below it, rows up to it)
+    while True:
+        found, gaps = {}, {}
+        for group, wanted in ranks.items():
+            for rank in wanted:
+                value, gap = _locate(counted[group], rows[group], rank)
+                if gap is None:
+                    found[group, rank] = value
+                else:
+                    gaps.setdefault((group, *gap), []).append(rank)
+        wide = [gap for gap in gaps if gap[4] > most]
+        if not wide:
+            break
+        sketch = F.percentile_approx("_v", [i / SKETCH_STEPS for i in range(SKETCH_STEPS + 1)], SKETCH_ACCURACY)
+        edges = set()
+        for row in _between(values, wide, keys).groupBy("_gap").agg(sketch.alias("cuts")).collect():
+            group, _, _, before, inside = gap = wide[row["_gap"]]
+            for rank in gaps[gap]:
+                step = (rank - before) * SKETCH_STEPS // inside
+                edges |= {(group, row["cuts"][max(step - 1, 0)]), (group, row["cuts"][min(step + 2, SKETCH_STEPS)])}
+        edges = sorted(edges, key=repr)
+        with_edges = _beside(values, [(*group, i, edge) for i, (group, edge) in enumerate(edges)], "_edge int, _at double", keys)
+        for row in with_edges.groupBy("_edge").agg(F.count_if(F.col("_v") < F.col("_at")).alias("below"),
+                                                   F.count_if(F.col("_v") <= F.col("_at")).alias("upto")).collect():
+            group, edge = edges[row["_edge"]]
+            counted[group][edge] = (row["below"], row["upto"])
+    short = list(gaps)
+    if short:
+        # At most `most` values for each gap.
+        lists = _between(values, short, keys).groupBy("_gap").agg(F.sort_array(F.collect_list("_v")).alias("sorted"))
+        offsets = [(i, rank, rank - gap[3]) for i, gap in enumerate(short) for rank in gaps[gap]]
+        wanted = values.sparkSession.createDataFrame(offsets, "_gap int, rank long, offset int")
+        for row in lists.join(F.broadcast(wanted), "_gap").select("_gap", "rank", F.get("sorted", "offset").alias("value")).collect():
+            found[short[row["_gap"]][0], row["rank"]] = row["value"]
+    return found
+
+
+def _locate(counted: dict, n: int, rank: int):
+    """The value at a rank if it is a counted one; else the gap between counted values
+    that the rank lies in: both ends (None: open), the rows before it and in it."""
+    low, before = None, 0
+    for value, (below, upto) in sorted(counted.items()):
+        if rank < below:
+            return None, (low, value, before, below - before)
+        if rank < upto:
+            return value, None
+        low, before = value, upto
+    return None, (low, None, before, n - before)
+
+
+def _between(values: DataFrame, gaps: list, keys) -> DataFrame:
+    """The values within each gap, with the gap's number."""
+    ends = [(*group, i, low, high) for i, (group, low, high, _, _) in enumerate(gaps)]
+    beside = _beside(values, ends, "_gap int, _low double, _high double", keys)
+    return beside.filter("(_low IS NULL OR _v > _low) AND (_high IS NULL OR _v < _high)")
+
+
+def _beside(values: DataFrame, few: list, columns: str, keys) -> DataFrame:
+    """Each value with the few given rows of its group."""
+    schema = T.StructType([T.StructField(f"_k{i}", values.schema[k].dataType) for i, k in enumerate(keys)]
+                          + T.StructType.fromDDL(columns).fields)
+    same = F.lit(True)
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+    # A few rows for each wanted quantile of each group.
+    return values.join(F.broadcast(values.sparkSession.createDataFrame(few, schema)), same)
+
+
+def text_at_rank(df: DataFrame, column: str, rank: int, most: int = SORTED_AT_ONCE) -> str:
+    """The text at a rank (from 0) of the sorted non-null texts of a column.
+
+    Texts are counted by their first characters, one more each time, until few enough
+    share the beginning that the wanted one has.
+    """
+    texts, start = df.select(F.col(column).alias("_t")).filter("_t IS NOT NULL"), ""
+    while True:
+        shared = texts.filter(F.col("_t").startswith(start))
+        counts = sorted((r["_s"].encode(), r["_s"], r["n"]) for r in
+                        shared.groupBy(F.substring("_t", 1, len(start) + 1).alias("_s")).agg(F.count("*").alias("n")).collect())
+        for _, longer, n in counts:
+            if rank < n:
+                break
+            rank -= n
+        if longer == start:  # the text itself: it has no further character
+            return start
+        start = longer
+        if n <= most:
+            return (texts.filter(F.col("_t").startswith(start))
+                    .agg(F.get(F.sort_array(F.collect_list("_t")), F.lit(rank)).alias("_t")).first()["_t"])
 
 
 def stack_columns(df: DataFrame, columns, name_col: str = "measure", value_col: str = "value",

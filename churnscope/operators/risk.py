@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from churnscope.functions import pct
 from churnscope.operators.features import is_churned
-from churnscope.operators.quantiles import exact_quantiles, stack_columns
+from churnscope.operators.quantiles import SORTED_AT_ONCE, exact_quantiles, stack_columns, text_at_rank, values_at_ranks
 
 SIGNALS = ["final_adoption", "final_tickets", "final_nps", "final_mrr", "tenure_months", "discount_pct"]
 BANDS = ["Low risk", "Medium risk", "High risk"]
@@ -114,34 +114,28 @@ def risk_bands_quantile(scored: DataFrame, labels=BANDS) -> DataFrame:
     return bands_by_cuts(s, score_cuts(s), labels)
 
 
-def risk_bands_ntile(scored: DataFrame, labels=BANDS, buckets: int = 1024) -> DataFrame:
+def risk_bands_ntile(scored: DataFrame, labels=BANDS, most: int = SORTED_AT_ONCE) -> DataFrame:
     """Three equal-count bands by score, then customer_id; the first bands
     take the remainder.
 
-    The global rank is built without a single-partition window: scores are
-    cut into ranges by approximate quantiles, each range's count gives its
-    offset, and rows are numbered within their range only.
+    Only the last account of the first two bands is looked up, by counting. Every
+    account is then compared with these two, so accounts are neither sorted nor
+    numbered, also where all scores are equal. `scored` is read several times.
     """
     s = rounded_scores(scored)
-    cut_probs = [i / buckets for i in range(1, buckets)]
-    edges = s.agg(F.percentile_approx("risk_score", cut_probs, 20000).alias("_edges"),
-                  F.count(F.lit(1)).alias("_n"))
-    # `edges` is a single row.
-    b = s.crossJoin(F.broadcast(edges)).withColumn(
-        "_b", F.size(F.filter("_edges", lambda e: e < F.col("risk_score")))).drop("_edges")
-    offsets = (b.groupBy("_b").agg(F.count(F.lit(1)).alias("_bc"))
-               .withColumn("_off", F.coalesce(F.sum("_bc").over(
-                   Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
-    ranked = (b.join(F.broadcast(offsets.select("_b", "_off")), "_b")
-              .withColumn("_rank", F.col("_off") + F.row_number().over(
-                  Window.partitionBy("_b").orderBy("risk_score", "customer_id")) - 1))
-    n = F.col("_n")
-    base, extra = F.floor(n / 3), n % 3
-    size1 = base + F.when(extra >= 1, 1).otherwise(0)
-    size2 = base + F.when(extra >= 2, 1).otherwise(0)
-    band = (F.when(F.col("_rank") < size1, labels[0])
-            .when(F.col("_rank") < size1 + size2, labels[1]).otherwise(labels[2]))
-    return ranked.select("customer_id", "risk_score", band.alias("risk_band"))
+    n = s.count()
+    if not n:
+        return s.select("customer_id", "risk_score", F.lit(labels[0]).alias("risk_band"))
+    last = [(n + 2) // 3 - 1, (n + 2) // 3 + (n + 1) // 3 - 1]
+    scores = values_at_ranks(s.select(F.col("risk_score").alias("_v")), {(): n}, {(): set(last)}, most=most)
+    within = []
+    for rank in last:
+        score = F.lit(scores[(), rank])
+        below = s.filter(F.col("risk_score") < score).count()
+        customer = text_at_rank(s.filter(F.col("risk_score") == score), "customer_id", rank - below, most)
+        within.append((F.col("risk_score") < score) | ((F.col("risk_score") == score) & (F.col("customer_id") <= customer)))
+    band = F.when(within[0], labels[0]).when(within[1], labels[1]).otherwise(labels[2])
+    return s.select("customer_id", "risk_score", band.alias("risk_band"))
 
 
 def risk_summary(banded: DataFrame, final: DataFrame) -> DataFrame:

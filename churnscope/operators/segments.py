@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from churnscope.functions import descending_text_key, mean, pct
 from churnscope.operators.features import is_churned
+from churnscope.operators.quantiles import numeric_values, quantiles_of
 
 SUM_MONEY = "decimal(28,2)"
 
@@ -188,19 +189,17 @@ def warning_signals(frame: DataFrame, signals=WARNING_SIGNALS) -> DataFrame:
 
 def signal_distribution(frame: DataFrame, signals=WARNING_SIGNALS) -> DataFrame:
     """Count, minimum, median, mean and maximum of each signal for churned
-    and for active accounts. Values are first counted per distinct value,
-    and the exact median is read from those counts, so no group of accounts
-    is gathered in one task."""
-    from churnscope.operators.quantiles import moments_from_counts, quantiles_from_counts, value_counts
+    and for active accounts. The exact median is selected by counting, so no
+    group of accounts is gathered in one task."""
     stacked = frame.select(
         F.when(is_churned(), "churned").otherwise("active").alias("outcome"),
         F.explode(F.array(*[F.struct(F.lit(s).alias("signal"), F.col(s).cast("double").alias("value"))
                             for s in signals])).alias("_s"),
     ).select("outcome", "_s.signal", "_s.value")
     keys = ["signal", "outcome"]
-    counts = value_counts(stacked, "value", keys)
-    stats = moments_from_counts(counts, keys).drop("std").join(
-        quantiles_from_counts(counts, [0.5], keys, names=["median"]).drop("n"), keys)
+    values = numeric_values(stacked, "value", keys)
+    stats = values.groupBy(*keys).agg(F.avg("_v").alias("mean"), F.min("_v").alias("min"), F.max("_v").alias("max")).join(
+        quantiles_of(values, [0.5], keys, names=["median"]), keys)
     spark = frame.sparkSession
     spine = spark.createDataFrame([(s, o) for s in signals for o in ("churned", "active")],
                                   "signal string, outcome string")
