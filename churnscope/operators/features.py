@@ -78,14 +78,14 @@ def seat_estimate(seat_fallback: str = "seats_current", mrr_per_seat: float = 40
     return F.coalesce("seats", seat_fallback)
 
 
-def account_features(acc: DataFrame, act: DataFrame, seat_fallback: str = "seats_current") -> DataFrame:
-    """Lifecycle flag, signup cohort, seat estimate, unit economics, MRR band
-    and lifetime engagement band for every clean account."""
+def with_account_features(acc: DataFrame, act: DataFrame, seat_fallback: str = "seats_current") -> DataFrame:
+    """Clean accounts with their lifecycle flag, signup cohort, seat estimate, unit
+    economics, MRR band and lifetime engagement band."""
     seat_estimate_col = seat_estimate(seat_fallback)
     mrr = F.col("mrr_at_signup")
     joined = acc.join(lifetime_adoption(act), "customer_id", "left")
     return joined.select(
-        "customer_id",
+        *acc.columns,
         churn_flag().alias("churn_flag"),
         F.trunc("signup_date", "month").alias("signup_cohort"),
         seat_estimate_col.cast("int").alias("seat_estimate"),
@@ -98,6 +98,11 @@ def account_features(acc: DataFrame, act: DataFrame, seat_fallback: str = "seats
     )
 
 
+def account_features(acc: DataFrame, act: DataFrame, seat_fallback: str = "seats_current") -> DataFrame:
+    """The features of `with_account_features` alone, per customer_id."""
+    featured = with_account_features(acc, act, seat_fallback)
+    return featured.select("customer_id", *[c for c in featured.columns if c not in acc.columns])
+
 
 def enrich_activity(act: DataFrame, acc: DataFrame) -> DataFrame:
     """Each clean activity row with its account's cohort, plan, region, channel,

@@ -49,7 +49,7 @@ def build_clean_accounts(spark: SparkSession, raw: RawInputs, activity: DataFram
     from churnscope.operators import features
     acc = cleaning.clean_accounts(raw.accounts, activity, raw.aliases)
     if with_features:
-        acc = acc.join(features.account_features(acc, activity), "customer_id", "left")
+        acc = features.with_account_features(acc, activity)
     path = os.path.join(out_dir, name)
     write_table(month_text(acc), path)
     return CleanBuild(spark.read.parquet(path), path)

@@ -60,7 +60,7 @@ class Layers:
 
     @cached_property
     def accounts_featured(self) -> DataFrame:
-        return self.accounts.join(self.account_features, "customer_id", "left")
+        return features.with_account_features(self.accounts, self.activity)
 
     @cached_property
     def final_window(self) -> DataFrame:
