@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.operators import (
-    approx, audit, cohorts, features, forecast, hazards, history, integrity, kpis, outreach, reconcile, restatements, revenue, risk,
-    segments, survival, trend,
+    approx, audit, cohorts, drivers, features, forecast, hazards, history, integrity, kpis, outreach, reconcile, repair, restatements, revenue,
+    risk, segments, survival, trend,
 )
 from churnscope.plans.layers import Layers
 
@@ -244,6 +244,22 @@ def mrr_movements(spark, data_dir):
     return trend.mrr_movements(_layers(spark, data_dir).activity)
 
 
+def seat_price_attribution(spark, data_dir):
+    """Monthly MRR expansion and contraction, split into seat and price changes."""
+    return drivers.seat_price_attribution(_layers(spark, data_dir).activity)
+
+
+def new_business_value_drivers(spark, data_dir):
+    """Why new accounts are worth more or less than before: customer mix or value."""
+    return drivers.new_business_value_drivers(_layers(spark, data_dir).accounts)
+
+
+def churn_lead_up(spark, data_dir):
+    """Adoption, tickets and NPS before accounts left, against accounts that stayed."""
+    lay = _layers(spark, data_dir)
+    return drivers.churn_lead_up(lay.accounts, lay.activity)
+
+
 def seat_movements(spark, data_dir):
     """Monthly seat bridge: new, added, removed and churned seats."""
     return trend.seat_movements(_layers(spark, data_dir).activity)
@@ -577,6 +593,17 @@ def build_clean_activity(spark, data_dir):
     return build(spark, lay.raw.activity, _out(spark, "clean-activity")).table
 
 
+def restore_lost_activity(spark, data_dir):
+    """Write the clean activity table with the rows put back whose month couldn't be
+    read; returns what became of these rows, per account and month."""
+    import os
+    from churnscope.sources import materialize, write_table
+    groups = materialize(repair.activity_with_lost_rows(_layers(spark, data_dir).raw.activity))
+    path = os.path.join(_out(spark, "repaired-activity"), "customer_monthly_repaired")
+    write_table(repair.repaired_activity(groups), path, partition_by="month_start")
+    return repair.lost_activity(groups)
+
+
 def build_clean_accounts(spark, data_dir):
     """Write the clean account table with rebuilt tenure; returns it read back."""
     from churnscope.plans.batch_run import build_clean_accounts as build

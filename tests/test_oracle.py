@@ -5,8 +5,8 @@ import pytest
 
 from churnscope import jobs
 from churnscope.operators import (
-    audit, cohorts, features, forecast, history, integrity, kpis, outreach, reconcile, restatements, revenue, risk, segments,
-    survival, trend,
+    audit, cohorts, drivers, features, forecast, history, integrity, kpis, outreach, reconcile, repair, restatements, revenue, risk,
+    segments, survival, trend,
 )
 from tests.helpers import assert_same_rows, duckdb_rows
 
@@ -88,6 +88,10 @@ CASES = [
     ("renewal_outreach_list", outreach.RENEWAL_OUTREACH_SQL, True),
     ("new_high_risk_accounts", outreach.NEW_HIGH_RISK_SQL, True),
     ("booked_billed_reconciliation", reconcile.BOOKED_BILLED_RECONCILIATION_SQL, True),
+    ("seat_price_attribution", drivers.SEAT_PRICE_ATTRIBUTION_SQL, True),
+    ("new_business_value_drivers", drivers.NEW_BUSINESS_VALUE_DRIVERS_SQL, True),
+    ("churn_lead_up", drivers.CHURN_LEAD_UP_SQL, True),
+    ("restore_lost_activity", repair.LOST_ACTIVITY_SQL, False),
     ("close_restatement_report", restatements.CLOSE_RESTATEMENT_REPORT_SQL, True),
 ]
 

@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from churnscope import schemas
-from churnscope.operators import cleaning, trend
+from churnscope.operators import cleaning, outreach, trend
 from churnscope.streaming import stage, trend_stream
 from churnscope.streaming.activity_ingest import ingest_available, quarantined_rows
 from churnscope.streaming.trend_stream import trend_streams
-from tests.helpers import assert_same_rows, raw_inputs
+from churnscope.streaming.usage_alerts import usage_alert_stream
+from tests.helpers import assert_same_rows, duckdb_rows, raw_inputs
 
 WRITE_BATCH = stage.write_batch
 ACCOUNTS = [
@@ -108,3 +109,30 @@ def test_trend_survives_a_stop_after_any_write(spark, scratch_dir, monkeypatch,
                      [dict(zip(schemas.ACTIVITY_COLUMNS, r)) for r in sum(activity, [])])
     act = cleaning.clean_activity(raw.activity)
     assert_same_rows(out.collect(), trend.monthly_trend(cleaning.clean_accounts(raw.accounts, act, aliases), act).collect())
+
+
+def test_usage_alerts_follow_late_and_restated_months(spark, scratch_dir):
+    def row(customer, month, adoption, at):
+        values = dict(customer_id=customer, month_start=f"2024-{month:02d}-01", adoption_rate=adoption, mrr="10", seats="4", _extracted_at=at)
+        return tuple(values.get(c) for c in schemas.ACTIVITY_COLUMNS)
+
+    landing, state = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "state")
+    deliveries = [
+        [row("A", m, "0.2", "1") for m in (1, 2, 3)] + [row("B", m, a, "1") for m, a in ((1, "0.9"), (3, "0.1"), (4, "0.1"))],
+        [row("A", 3, "0.9", "2"), row("B", 2, "0.1", "2"), row("C", 1, "0.1", "2")],  # A's alert is withdrawn, B's new
+        [row("C", 3, "0.1", "3"), row("C", 2, None, "3")]]
+    expected = [{("A", 3)}, {("B", 4)}, {("B", 4), ("C", 3)}]
+    for rows, alerts in zip(deliveries, expected):
+        _write(spark, rows, schemas.ACTIVITY_RAW, landing)
+        out = usage_alert_stream(spark, landing, state).collect()
+        assert {(r["customer_id"], r["month_start"].month) for r in out} == alerts
+        assert all(float(r["mrr"]) == 10 and r["seats"] == 4 for r in out)
+
+
+def test_usage_alerts_of_all_files_match_duckdb(spark, data_root, sf001, scratch_dir):
+    for folder in (sf001, f"{data_root}/odd"):
+        landing, state = (os.path.join(scratch_dir, os.path.basename(folder), f) for f in ("landing", "state"))
+        raw = spark.read.parquet(f"{folder}/activity_raw.parquet")
+        raw.repartition(4).write.parquet(landing)
+        out = usage_alert_stream(spark, landing, state, max_files_per_trigger=2)
+        assert_same_rows(out.collect(), duckdb_rows(folder, outreach.USAGE_DROPS_SQL)[1])
