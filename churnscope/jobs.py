@@ -17,6 +17,7 @@ from churnscope.operators import (
     risk, segments, survival, trend,
 )
 from churnscope.plans.layers import Layers
+from churnscope.sources import materialize
 
 COHORT_HORIZON = 35
 COHORT_MONTHS = (1, 3, 6, 12, 18)
@@ -26,6 +27,12 @@ def _layers(spark: SparkSession, data_dir: str) -> Layers:
     return Layers.from_dir(spark, data_dir)
 
 
+def _latest_month(lay: Layers):
+    """The latest month of activity as a date, None without activity. As a literal it
+    keeps other months out of the deduplication."""
+    return lay.latest_month.first()["latest_month"]
+
+
 # Audit of the raw exports
 
 def duplicate_profile(spark, data_dir):
@@ -172,13 +179,13 @@ def enrich_activity(spark, data_dir):
 
 def headline_kpis(spark, data_dir):
     """One row of headline figures."""
-    lay = _layers(spark, data_dir)
+    lay = _layers(spark, data_dir).with_stored_activity("mrr")
     return kpis.headline_kpis(lay.accounts, lay.activity)
 
 
 def numeric_summary(spark, data_dir):
     """Count, mean, std, min, exact quartiles and max of nine measures."""
-    lay = _layers(spark, data_dir)
+    lay = _layers(spark, data_dir).with_stored_activity(*kpis.ACTIVITY_MEASURES)
     return kpis.numeric_summary(lay.accounts, lay.activity)
 
 
@@ -211,12 +218,12 @@ def mom_growth(spark, data_dir):
 
 def peak_analysis(spark, data_dir):
     """MRR and account peaks against the latest month."""
-    return trend.peak_analysis(_trend(_layers(spark, data_dir)))
+    return trend.peak_analysis(materialize(_trend(_layers(spark, data_dir))))
 
 
 def growth_regime(spark, data_dir):
     """Early against late growth and the declining or stalled label."""
-    return trend.growth_regime(_trend(_layers(spark, data_dir)))
+    return trend.growth_regime(materialize(_trend(_layers(spark, data_dir))))
 
 
 def trailing_net_adds(spark, data_dir):
@@ -256,7 +263,7 @@ def new_business_value_drivers(spark, data_dir):
 
 def churn_lead_up(spark, data_dir):
     """Adoption, tickets and NPS before accounts left, against accounts that stayed."""
-    lay = _layers(spark, data_dir)
+    lay = _layers(spark, data_dir).with_stored_activity("tenure_month", *drivers.LEAD_UP_SIGNALS)
     return drivers.churn_lead_up(lay.accounts, lay.activity)
 
 
@@ -374,12 +381,12 @@ def churn_by_channel(spark, data_dir):
 
 def churn_by_all_dimensions(spark, data_dir):
     """Segment churn for five dimensions in one long table."""
-    return segments.churn_by_all_dimensions(_layers(spark, data_dir).accounts_featured)
+    return segments.churn_by_all_dimensions(_layers(spark, data_dir).with_stored_activity("adoption_rate").accounts_featured)
 
 
 def segment_extremes(spark, data_dir):
     """Best and worst segment per dimension."""
-    lay = _layers(spark, data_dir)
+    lay = _layers(spark, data_dir).with_stored_activity("adoption_rate")
     return segments.segment_extremes(segments.churn_by_all_dimensions(lay.accounts_featured))
 
 
@@ -426,12 +433,14 @@ def signal_distribution(spark, data_dir):
 
 def net_revenue_retention(spark, data_dir):
     """Twelve-month net revenue retention at the latest month."""
-    return revenue.net_revenue_retention(_layers(spark, data_dir).activity)
+    lay = _layers(spark, data_dir)
+    return revenue.net_revenue_retention(lay.activity, _latest_month(lay))
 
 
 def nrr_bridge(spark, data_dir):
     """NRR split into expansion and churn points."""
-    return revenue.nrr_bridge(_layers(spark, data_dir).activity)
+    lay = _layers(spark, data_dir)
+    return revenue.nrr_bridge(lay.activity, _latest_month(lay))
 
 
 def nrr_monthly_series(spark, data_dir):
@@ -597,7 +606,7 @@ def restore_lost_activity(spark, data_dir):
     """Write the clean activity table with the rows put back whose month couldn't be
     read; returns what became of these rows, per account and month."""
     import os
-    from churnscope.sources import materialize, write_table
+    from churnscope.sources import write_table
     groups = materialize(repair.activity_with_lost_rows(_layers(spark, data_dir).raw.activity))
     path = os.path.join(_out(spark, "repaired-activity"), "customer_monthly_repaired")
     write_table(repair.repaired_activity(groups), path, partition_by="month_start")

@@ -29,6 +29,12 @@ class Layers:
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "Layers":
         return cls(load_inputs(spark, data_dir))
 
+    def with_stored_activity(self, *columns: str) -> "Layers":
+        """The same layers over one written copy of the clean activity with the given
+        columns. For results that read activity both for the accounts' tenure and for
+        themselves, and would otherwise clean it twice."""
+        return Layers(self.raw, activity=materialize(self.activity.select("customer_id", "month_start", *columns)))
+
     @cached_property
     def activity(self) -> DataFrame:
         if self._activity is not None:

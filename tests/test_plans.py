@@ -90,3 +90,18 @@ def test_approximate_queries_stay_in_bounds(spark, sf001):
         lo = v[max(1, int(np.floor((p - 0.001) * n))) - 1]
         hi = v[min(n, int(np.ceil((p + 0.001) * n))) - 1]
         assert lo <= got <= hi
+
+
+def test_results_read_the_activity_export_once(spark, sf001, monkeypatch):
+    """Each job that needs activity twice cleans it once; retention leaves the other months out before deduplication."""
+    from churnscope import jobs
+    from churnscope.operators import cleaning
+    cleaned, clean = [], cleaning.clean_activity
+    monkeypatch.setattr(cleaning, "clean_activity", lambda raw: cleaned.append(1) or clean(raw))
+    for job in (jobs.headline_kpis, jobs.churn_by_all_dimensions, jobs.peak_analysis):
+        cleaned.clear()
+        plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert len(cleaned) == 1 and "_extracted_at" not in plan
+    plan = jobs.net_revenue_retention(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Aggregate [customer_id", plan.index("Aggregate [customer_id") + 1):]
+    assert plan.count("_extracted_at") and " IN (" in below
