@@ -103,5 +103,5 @@ def test_results_read_the_activity_export_once(spark, sf001, monkeypatch):
         plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
         assert len(cleaned) == 1 and "_extracted_at" not in plan
     plan = jobs.net_revenue_retention(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
-    below = plan[plan.index("Aggregate [customer_id", plan.index("Aggregate [customer_id") + 1):]
-    assert plan.count("_extracted_at") and " IN (" in below
+    deduplication = plan[plan.rindex("Aggregate [customer_id"):]
+    assert "IN (2025-09-01,2024-09-01)" in deduplication, deduplication
