@@ -81,6 +81,17 @@ def test_descending_text_key_reverses_order(spark):
     assert ordered == sorted(values, reverse=True)
 
 
+def test_packed_text_sorts_like_its_columns_and_comes_back(spark):
+    from itertools import product
+    from churnscope.functions import pack_text, unpack_text
+    # Made-up texts with the characters that the packing itself uses.
+    rows = list(product(["", "a", "ab", "a\x00", "a\x00b", "a\x01", "a\x01\x02", "1", "\U0010ffff", None], repeat=2))
+    packed = spark.createDataFrame(rows, "a string, b string").select("a", "b", pack_text(["a", "b"]).alias("p"))
+    got = packed.orderBy("p").select("a", "b", unpack_text("p").alias("t")).collect()
+    assert [(r.a, r.b) for r in got] == sorted(rows, key=lambda r: [(c is None, c or "") for c in r])
+    assert all(r.t == [r.a, r.b] for r in got)
+
+
 def test_timestamps_do_not_depend_on_the_session_zone(spark):
     from churnscope.functions import parse_timestamp
     zone = spark.conf.get("spark.sql.session.timeZone")
