@@ -100,9 +100,10 @@ def layer_checks(spark: SparkSession, lay: Layers) -> DataFrame:
 
 
 def layer_reconciliation_run(spark: SparkSession, lay: Layers, fail: bool = True) -> DataFrame:
-    """Run every check; raise when any is out of tolerance (with `fail`),
-    else return the checks. The check table is small: one row per measure."""
-    checks = layer_checks(spark, lay)
+    """Run every check over one written copy of the clean tables; raise when any is
+    out of tolerance (with `fail`), else return the checks. The check table is small:
+    one row per measure."""
+    checks = layer_checks(spark, lay.stored())
     rows = checks.collect()
     bad = [r["check"] for r in rows if not r["ok"]]
     if bad and fail:

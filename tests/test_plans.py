@@ -105,3 +105,15 @@ def test_results_read_the_activity_export_once(spark, sf001, monkeypatch):
     plan = jobs.net_revenue_retention(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     deduplication = plan[plan.rindex("Aggregate [customer_id"):]
     assert "IN (2025-09-01,2024-09-01)" in deduplication, deduplication
+
+
+def _reads_raw_activity(df):
+    return any("activity_raw" in f for f in df.inputFiles())
+
+
+def test_reconciliation_cleans_the_exports_once_for_all_checks(spark, sf0001, monkeypatch):
+    from churnscope.plans import reconciliation
+    seen, checks = [], reconciliation.layer_checks
+    monkeypatch.setattr(reconciliation, "layer_checks", lambda s, lay: seen.append(lay) or checks(s, lay))
+    jobs.layer_reconciliation_run(spark, sf0001)
+    assert not _reads_raw_activity(seen[0].activity) and not _reads_raw_activity(seen[0].accounts)
