@@ -168,8 +168,9 @@ def run_result_queries(spark: SparkSession, lay: Layers, prefix: str = "") -> di
 
 
 def sql_layer_run(spark: SparkSession, lay: Layers) -> DataFrame:
-    """Run the twelve result queries; returns (query_name, row_count)."""
-    results = run_result_queries(spark, lay)
+    """Run the twelve result queries over one written copy of the clean tables;
+    returns (query_name, row_count)."""
+    results = run_result_queries(spark, lay.stored())
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("query_name"), "row_count")
              for n, df in results.items()]
     out = parts[0]

@@ -111,6 +111,10 @@ def _reads_raw_activity(df):
     return any("activity_raw" in f for f in df.inputFiles())
 
 
+def test_sql_layer_cleans_the_exports_once_for_all_queries(spark, sf0001):
+    assert not _reads_raw_activity(jobs.sql_layer_run(spark, sf0001))
+
+
 def test_reconciliation_cleans_the_exports_once_for_all_checks(spark, sf0001, monkeypatch):
     from churnscope.plans import reconciliation
     seen, checks = [], reconciliation.layer_checks
