@@ -217,17 +217,14 @@ def movements(act: DataFrame, value: str = "mrr", label: str = "mrr", out_type:
     """Monthly bridge of a per-account measure: starting, new, expansion,
     contraction, churned and ending totals, NULL taken as 0. Each activity
     row is paired with the same account's row of the next calendar month by
-    one aggregation, so no self-join is needed."""
+    one aggregation over one reading, so no self-join is needed."""
     in_type = act.schema[value].dataType.simpleString()
     v0 = F.coalesce(F.col(value), F.lit(0).cast(in_type))
     none = F.lit(None).cast(in_type)
-    now = act.select("customer_id", F.col("month_start"), v0.alias("cur"), none.alias("prev"))
-    nxt = act.select("customer_id", F.add_months("month_start", 1).alias("month_start"), none.alias("cur"),
-                     v0.alias("prev"))
-    pairs = now.unionByName(nxt).groupBy("customer_id", "month_start").agg(
+    own = F.struct("month_start", v0.alias("cur"), none.alias("prev"))
+    following = F.struct(F.add_months("month_start", 1).alias("month_start"), none.alias("cur"), v0.alias("prev"))
+    pairs = act.select("customer_id", F.inline(F.array(own, following))).groupBy("customer_id", "month_start").agg(
         F.max("cur").alias("cur"), F.max("prev").alias("prev"))
-    months = act.select("month_start").distinct()
-    pairs = pairs.join(months, "month_start", "left_semi")
     cur, prev = F.col("cur"), F.col("prev")
     both = cur.isNotNull() & prev.isNotNull()
     diff = cur - prev
@@ -243,7 +240,8 @@ def movements(act: DataFrame, value: str = "mrr", label: str = "mrr", out_type:
         total(F.when(both & (diff < 0), diff)).alias(f"contraction_{label}"),
         total(F.when(cur.isNull(), -prev)).alias(f"churned_{label}"),
         total(cur).alias(f"ending_{label}"),
-    )
+        F.count(cur).alias("_rows"),
+    ).filter("_rows > 0").drop("_rows")  # the month after the last one has no activity of its own
 
 
 def mrr_movements(act: DataFrame) -> DataFrame:

@@ -121,3 +121,9 @@ def test_reconciliation_cleans_the_exports_once_for_all_checks(spark, sf0001, mo
     monkeypatch.setattr(reconciliation, "layer_checks", lambda s, lay: seen.append(lay) or checks(s, lay))
     jobs.layer_reconciliation_run(spark, sf0001)
     assert not _reads_raw_activity(seen[0].activity) and not _reads_raw_activity(seen[0].accounts)
+
+
+@pytest.mark.parametrize("name", ["mrr_movements"])
+def test_months_are_paired_in_one_reading(spark, sf0001, name):
+    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
