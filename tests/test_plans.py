@@ -123,7 +123,7 @@ def test_reconciliation_cleans_the_exports_once_for_all_checks(spark, sf0001, mo
     assert not _reads_raw_activity(seen[0].activity) and not _reads_raw_activity(seen[0].accounts)
 
 
-@pytest.mark.parametrize("name", ["mrr_movements", "nrr_monthly_series"])
+@pytest.mark.parametrize("name", ["mrr_movements", "seat_movements", "nrr_monthly_series"])
 def test_months_are_paired_in_one_reading(spark, sf0001, name):
     plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1
