@@ -127,3 +127,12 @@ def test_reconciliation_cleans_the_exports_once_for_all_checks(spark, sf0001, mo
 def test_months_are_paired_in_one_reading(spark, sf0001, name):
     plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cleaning_sorts_packed_rows_and_limits_each_key_before_the_shuffle(spark, sf0001):
+    plan = _plan(jobs.seat_movements(spark, sf0001))
+    assert "WindowGroupLimit" in plan and "SortAggregate" not in plan
