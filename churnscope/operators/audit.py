@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from churnscope import schemas
 from churnscope.functions import (
-    is_plain_number, is_valid_date_text, parse_decimal, parse_money, parse_month, parse_number, pct, title_case, trim_ws,
+    is_plain_number, is_valid_date_text, pack_text, parse_decimal, parse_money, parse_month, parse_number, pct, title_case,
+    trim_ws,
 )
 from churnscope.operators.cleaning import normalize_null_tokens, with_alias
 
@@ -269,7 +270,8 @@ def activity_quality_by_month(raw_act: DataFrame) -> DataFrame:
     extracted = F.try_to_timestamp(trim_ws("_extracted_at"), F.lit("yyyy-MM-dd HH:mm:ss"))
     late = F.coalesce(extracted >= F.trunc(F.add_months(F.col("_month"), 2), "month").cast("timestamp"),
                        F.lit(False))
-    versions = act.groupBy(*cols, "_month").agg(
+    # Packed, equal rows meet at a fraction of the cost of thirteen columns.
+    versions = act.groupBy("customer_id", "_month", pack_text(cols).alias("_row")).agg(
         F.count(F.lit(1)).alias("_c"),
         F.first(adoption > 1).alias("_pct"), F.first(F.col("nps_score").isNull()).alias("_nonps"),
         F.first(late).alias("_late"))

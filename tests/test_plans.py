@@ -136,3 +136,10 @@ def _plan(df):
 def test_cleaning_sorts_packed_rows_and_limits_each_key_before_the_shuffle(spark, sf0001):
     plan = _plan(jobs.seat_movements(spark, sf0001))
     assert "WindowGroupLimit" in plan and "SortAggregate" not in plan
+
+
+@pytest.mark.parametrize("name", ["activity_quality_by_month"])
+def test_audit_compares_packed_rows(spark, sf0001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf0001))
+    keys = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert keys and not any("active_users" in line or "support_tickets" in line for line in keys)
