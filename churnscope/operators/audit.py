@@ -295,7 +295,9 @@ def activity_restatements(raw_act: DataFrame, clean_act: DataFrame) -> DataFrame
     """Account-months delivered in more than one distinct version: how many,
     the span of delivery times, the MRR range and the MRR that was kept."""
     act = _parsed_raw_activity(raw_act).filter(F.col("_month").isNotNull())
-    versions = act.select(*schemas.ACTIVITY_COLUMNS, "_month").distinct()
+    own = ["customer_id", "_month", "_extracted_at", "mrr"]
+    rest = [c for c in schemas.ACTIVITY_COLUMNS if c not in own]
+    versions = act.select(*own, pack_text(rest).alias("_rest")).distinct()
     money = parse_decimal(trim_ws("mrr"))
     keyed = versions.groupBy(trim_ws("customer_id").alias("customer_id"), F.col("_month").alias("month_start")).agg(
         F.count(F.lit(1)).alias("versions"),

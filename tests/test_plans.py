@@ -138,7 +138,7 @@ def test_cleaning_sorts_packed_rows_and_limits_each_key_before_the_shuffle(spark
     assert "WindowGroupLimit" in plan and "SortAggregate" not in plan
 
 
-@pytest.mark.parametrize("name", ["activity_quality_by_month"])
+@pytest.mark.parametrize("name", ["activity_quality_by_month", "activity_restatements"])
 def test_audit_compares_packed_rows(spark, sf0001, name):
     plan = _plan(getattr(jobs, name)(spark, sf0001))
     keys = [line for line in plan.splitlines() if "hashpartitioning" in line]
