@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnscope import jobs
+from churnscope.plans.layers import Layers
 from churnscope.operators import risk
 from churnscope.plans import sql_layer
 
@@ -143,3 +144,12 @@ def test_audit_compares_packed_rows(spark, sf0001, name):
     plan = _plan(getattr(jobs, name)(spark, sf0001))
     keys = [line for line in plan.splitlines() if "hashpartitioning" in line]
     assert keys and not any("active_users" in line or "support_tickets" in line for line in keys)
+
+
+@pytest.mark.parametrize("name", ["risk_scoring_export"])
+def test_jobs_clean_the_activity_once(spark, sf0001, name, monkeypatch):
+    seen = []
+    keep = Layers.with_stored_activity
+    monkeypatch.setattr(Layers, "with_stored_activity", lambda self, *c: seen.append(c) or keep(self, *c))
+    getattr(jobs, name)(spark, sf0001)
+    assert len(seen) == 1 and "mrr" in seen[0]
