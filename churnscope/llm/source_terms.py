@@ -11,7 +11,7 @@ figures on any cluster.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnscope.llm.stage import slices, stored
+from churnscope.llm.stage import scratch, slices, stored
 
 #: Runs of letters: A to Z, a to z and all characters beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
@@ -101,16 +101,19 @@ def chunk_counts(docs: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"), F.min("first").alias("first"), F.max("last").alias("last")))
 
 
-def term_counts(docs: DataFrame, least_documents: int = MOST_LEAST_DOCUMENTS) -> DataFrame:
+def term_counts(docs: DataFrame, least_documents: int = MOST_LEAST_DOCUMENTS,
+                keep: Callable[[DataFrame, str], DataFrame] = stored) -> DataFrame:
     """Terms in at least so many documents of their language (three at most): lang,
-    term, and how often each source has it, as an array of (source, n)."""
+    term, and how often each source has it, as an array of (source, n). The result
+    still reads a table stored with `keep`."""
     if not 1 <= least_documents <= MOST_LEAST_DOCUMENTS:
         raise ValueError(f"least_documents must lie between 1 and {MOST_LEAST_DOCUMENTS}")
-    counts = stored(chunk_counts(docs), "chunk-counts")
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    terms = counts.select("chunk").distinct().select("chunk", F.explode(F.regexp_extract_all(
-        F.translate("chunk", letters, letters.lower()), F.lit(TERM), 0)).alias("term"))
-    found = stored(counts.join(terms, "chunk").drop("chunk"), "chunk-terms")
+    with scratch(docs.sparkSession, "chunks") as keep_chunks:
+        counts = keep_chunks(chunk_counts(docs), "chunk-counts")
+        terms = counts.select("chunk").distinct().select("chunk", F.explode(F.regexp_extract_all(
+            F.translate("chunk", letters, letters.lower()), F.lit(TERM), 0)).alias("term"))
+        found = keep(counts.join(terms, "chunk").drop("chunk"), "chunk-terms")
     # A chunk in enough documents settles its terms; rarer ones name all of theirs.
     enough = F.array(*(F.lit(-i - 1) for i in range(least_documents))).cast("array<long>")
     seen = F.when(F.col("documents") >= least_documents, enough).otherwise(F.array("first", "last"))
@@ -181,7 +184,8 @@ def source_divergence(docs: DataFrame, least_documents: int = 3, top_terms: int
     """
     docs = docs.select(F.monotonically_increasing_id().alias("row"),
                        *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    terms = stored(term_counts(docs, least_documents), "term-counts")
+    with scratch(docs.sparkSession, "source-terms") as keep:
+        terms = stored(term_counts(docs, least_documents, keep), "term-counts")
     groups = docs.select("lang", "source").distinct()
     used = (terms.select("lang", F.explode("counts").alias("c")).groupBy("lang", "c.source").agg(F.sum("c.n").alias("n")))
     kept = terms.groupBy("lang").agg(F.count("*").alias("terms"))

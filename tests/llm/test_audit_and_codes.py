@@ -187,3 +187,14 @@ def test_codes_of_odd_tables(spark, vectors):
     assert [(r["vec_id"], r["code"], r["error"]) for r in rows] == [(0, "00" * 8, 0)] * 2
     with pytest.raises(ValueError):
         vector_codes.code_report(vectors([[1.0] * 9]))
+
+
+def test_source_audit_removes_its_working_tables(spark):
+    import os
+    from churnscope.llm.source_terms import source_divergence
+    from churnscope.session import ensure_checkpoint_dir
+    folder = ensure_checkpoint_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    docs = spark.createDataFrame([(i, "en", "ab"[i % 2], "some plain words") for i in range(6)], "doc_id long, lang string, source string, text string")
+    assert source_divergence(docs).count() > 0
+    assert not [n for n in set(os.listdir(folder)) - before if n.startswith(("chunk", "source-terms"))]
