@@ -1,7 +1,7 @@
 """Documents whose sets of word n-grams are nearly the same.
 
 All members of the sets have one order: rare ones by their hashes, then frequent ones
-by how often a sample has them. Two similar sets share a member within a short prefix of
+by how many documents have them. Two similar sets share a member within a short prefix of
 both, as neither can lack more. A rare member of the prefix is a signature by
 itself. If all that two sets share is frequent, the prefix is extended until they share
 several members there, and combinations of two are the signatures. Sketches rule out most
@@ -30,9 +30,11 @@ from churnscope.llm.words import mix, words
 
 SETS = ("doc_id long, n_shingles long, set_key long, set_check long, sketch array<long>, wide_sketch binary, "
         "short array<long>, long array<long>")
-#: One document of so many is sampled for the frequent members. These stand in three sampled
-#: ones at least, and for so small a part of all members that there are a million at most.
-SAMPLED, LEAST_SEEN, MOST_FREQUENT = 16, 3, 1_000_000
+#: Frequent members stand in so many documents at least, and make up so large a part of all
+#: members each that there are a million at most.
+LEAST_SEEN, MOST_FREQUENT = 48, 1_000_000
+#: Members are first counted together in so many buckets, which are summed in blocks.
+BUCKETS, BLOCK = 1 << 22, 1 << 12
 #: Bits of a set's small sketch. The wide one has two to four for each member.
 SKETCH = 512
 
@@ -125,20 +127,58 @@ def signatures(members: np.ndarray, frequent: np.ndarray, rank: np.ndarray, perc
     return short, long
 
 
-def frequent_members(docs: DataFrame, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Members that many sampled documents have, sorted, and the rank of each by its
-    count. Any choice gives right results; this one makes few candidates."""
+def bucket_counts(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """How many members of all documents fall into each bucket: block, n (in the block),
+    counts (of each of its buckets, as 64-bit integers). Blocks without members have no row."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(BUCKETS, np.int32)
+        for batch in slices(batches, "text"):
+            for members in shingle_sets(batch.column("text"), shingle_words):
+                np.add.at(counts, (members % np.uint64(BUCKETS)).astype(np.int64), np.int32(1))
+        blocks = counts.reshape(-1, BLOCK)
+        used = np.flatnonzero(blocks.any(axis=1))
+        for some in np.array_split(used, len(used) // 64 + 1):
+            yield pa.record_batch([pa.array(some, pa.int64()), pa.array([blocks[i].tobytes() for i in some], pa.binary())],
+                                  names=["block", "counts"])
+
+    def add(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BLOCK, np.int64)
+        for part in parts:
+            for counts in part.column("counts"):
+                total += np.frombuffer(counts.as_buffer(), np.int32)
+        yield pa.record_batch([pa.array([key[0].as_py()]), pa.array([int(total.sum())]), pa.array([total.tobytes()])],
+                              names=["block", "n", "counts"])
+
+    return (docs.select("text").mapInArrow(count, "block long, counts binary")
+            .groupBy("block").applyInArrow(add, "block long, n long, counts binary"))
+
+
+def frequent_members(docs: DataFrame, shingle_words: int, keep: Callable[[DataFrame, str], DataFrame]) -> tuple[np.ndarray, np.ndarray]:
+    """Members that many documents have, sorted, and the rank of each by its exact count.
+
+    A member is no more frequent than its bucket, so only members of full buckets are
+    counted one by one. These are few, however many different members there are.
+    """
+    buckets = keep(bucket_counts(docs, shingle_words), "bucket-counts")
+    least = max(LEAST_SEEN, -(-(buckets.agg(F.sum("n")).first()[0] or 0) // MOST_FREQUENT))
+
+    @F.pandas_udf("binary")
+    def reaching(counts: pd.Series) -> pd.Series:
+        return counts.map(lambda c: np.packbits(np.frombuffer(c, np.int64) >= least).tobytes())
+
+    bits = np.zeros((BUCKETS // BLOCK, BLOCK // 8), np.uint8)
+    for block, full in buckets.select("block", reaching("counts")).collect():
+        bits[block] = np.frombuffer(full, np.uint8)
+
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        full = np.unpackbits(bits.ravel()).astype(bool)
         for batch in slices(batches, "text"):
             found = np.concatenate([*shingle_sets(batch.column("text"), shingle_words), np.zeros(0, np.uint64)])
-            member, n = np.unique(found, return_counts=True)
+            member, n = np.unique(found[full[found % np.uint64(BUCKETS)]], return_counts=True)
             yield pa.record_batch([pa.array(member.view(np.int64)), pa.array(n)], names=["member", "n"])
 
-    counts = stored(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select("text")
-                    .mapInArrow(members, "member long, n long").groupBy("member").agg(F.sum("n").alias("n"))
-                    .where(F.col("n") >= LEAST_SEEN), "member-counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    found = counts.where(F.col("n") >= total / MOST_FREQUENT).toPandas()
+    found = (docs.select("text").mapInArrow(members, "member long, n long").groupBy("member").agg(F.sum("n").alias("n"))
+             .where(F.col("n") >= least).toPandas() if bits.any() else pd.DataFrame({"member": [], "n": []}))
     member, n = found["member"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64)
     order = np.argsort(member)
     rank = np.empty(len(n), np.int64)
@@ -166,7 +206,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
 
 def _groups(docs: DataFrame, shingle_words: int, percent: int, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """The result of similar_groups, which still reads tables stored with `keep`."""
-    frequent, rank = frequent_members(docs, shingle_words)
+    frequent, rank = frequent_members(docs, shingle_words, keep)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):

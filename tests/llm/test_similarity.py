@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from churnscope.llm import ngram_join, quality, substring_dedup
+from churnscope.llm.stage import stored
 from churnscope.llm.words import words
 
 
@@ -93,6 +94,15 @@ def test_documents_of_one_template_are_not_compared():
         seen |= set(short)
 
 
+def test_frequent_members_are_counted_in_all_documents(documents):
+    """Made-up texts: phrase i stands in 40 + i documents, and only from 48 on is it frequent."""
+    rows = [" ".join(f"a{i} b{i} c{i} end{i}x{k}" for i in range(20) if k < 40 + i) for k in range(60)] + [None, "", "a0 b0"]
+    frequent, rank = ngram_join.frequent_members(documents(rows).repartition(5), 3, stored)
+    phrases = [next(ngram_join.shingle_sets(pa.array([f"a{i} b{i} c{i}"]), 3))[0] for i in range(8, 20)]
+    assert sorted(phrases) == frequent.tolist()
+    assert [m for _, m in sorted(zip(rank.tolist(), frequent.tolist()))] == phrases
+
+
 def test_templated_documents_equal_brute_force(documents):
     pick = random.Random(3)
     template = " ".join(f"t{i}" for i in range(120))
