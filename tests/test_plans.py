@@ -146,7 +146,7 @@ def test_audit_compares_packed_rows(spark, sf0001, name):
     assert keys and not any("active_users" in line or "support_tickets" in line for line in keys)
 
 
-@pytest.mark.parametrize("name", ["risk_scoring_export", "new_high_risk_accounts", "renewal_outreach_list"])
+@pytest.mark.parametrize("name", ["risk_scoring_export", "new_high_risk_accounts", "renewal_outreach_list", "kpi_summary_export"])
 def test_jobs_clean_the_activity_once(spark, sf0001, name, monkeypatch):
     seen = []
     keep = Layers.with_stored_activity
