@@ -30,11 +30,11 @@ from churnscope.llm.words import mix, words
 
 SETS = ("doc_id long, n_shingles long, set_key long, set_check long, sketch array<long>, wide_sketch binary, "
         "short array<long>, long array<long>")
-#: Frequent members stand in so many documents at least, and make up so large a part of all
-#: members each that there are a million at most.
-LEAST_SEEN, MOST_FREQUENT = 48, 1_000_000
-#: Members are first counted together in so many buckets, which are summed in blocks.
-BUCKETS, BLOCK = 1 << 22, 1 << 12
+#: Frequent members stand in so many documents at least.
+LEAST_SEEN = 48
+#: Members are first counted together in so many buckets, which are summed in blocks. Only buckets
+#: with so many times the average tell frequent members from rare ones.
+BUCKETS, BLOCK, FULL = 1 << 22, 1 << 12, 2
 #: Bits of a set's small sketch. The wide one has two to four for each member.
 SKETCH = 512
 
@@ -153,6 +153,13 @@ def bucket_counts(docs: DataFrame, shingle_words: int) -> DataFrame:
             .groupBy("block").applyInArrow(add, "block long, n long, counts binary"))
 
 
+def least_frequent(total: int) -> int:
+    """In how many documents a member is frequent, where all sets have `total` members. Documents
+    that share a rarer one are compared in pairs, so this is as low as the buckets
+    allow. At most BUCKETS / FULL members reach it."""
+    return max(LEAST_SEEN, -(-FULL * total // BUCKETS))
+
+
 def frequent_members(docs: DataFrame, shingle_words: int, keep: Callable[[DataFrame, str], DataFrame]) -> tuple[np.ndarray, np.ndarray]:
     """Members that many documents have, sorted, and the rank of each by its exact count.
 
@@ -160,7 +167,7 @@ def frequent_members(docs: DataFrame, shingle_words: int, keep: Callable[[DataFr
     counted one by one. These are few, however many different members there are.
     """
     buckets = keep(bucket_counts(docs, shingle_words), "bucket-counts")
-    least = max(LEAST_SEEN, -(-(buckets.agg(F.sum("n")).first()[0] or 0) // MOST_FREQUENT))
+    least = least_frequent(buckets.agg(F.sum("n")).first()[0] or 0)
 
     @F.pandas_udf("binary")
     def reaching(counts: pd.Series) -> pd.Series:

@@ -94,6 +94,12 @@ def test_documents_of_one_template_are_not_compared():
         seen |= set(short)
 
 
+def test_few_documents_share_a_rare_member_also_in_large_tables():
+    """Documents with a rare member in common are compared in pairs."""
+    assert ngram_join.least_frequent(0) == ngram_join.least_frequent(100_000_000) == ngram_join.LEAST_SEEN
+    assert ngram_join.least_frequent(1_000_000_000) < 500
+
+
 def test_frequent_members_are_counted_in_all_documents(documents):
     """Made-up texts: phrase i stands in 40 + i documents, and only from 48 on is it frequent."""
     rows = [" ".join(f"a{i} b{i} c{i} end{i}x{k}" for i in range(20) if k < 40 + i) for k in range(60)] + [None, "", "a0 b0"]
