@@ -93,7 +93,8 @@ def chunk_counts(docs: DataFrame) -> DataFrame:
     """White-space chunks of whole texts (row, lang, source, text) with their counts
     for each language and source."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        # Larger slices repeat fewer chunks, and counting them takes little memory.
+        for batch in slices(batches, "text", most_bytes=1 << 22):
             yield _count_chunks(batch)
 
     return (docs.select("row", "lang", "source", "text").mapInArrow(count, CHUNKS).where("chunk <> ''")
