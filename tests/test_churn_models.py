@@ -116,3 +116,15 @@ def test_spells_cover_all_activity(spark, sf0001):
 def test_close_report_adds_up_to_the_trend(spark, sf0001):
     by_month = lambda df, c: {r[0]: r[1] for r in df.groupBy("month_start").agg(F.sum(c)).collect()}
     assert by_month(jobs.close_restatement_report(spark, sf0001), "current_mrr") == by_month(jobs.monthly_trend(spark, sf0001), "mrr")
+
+
+def test_labels_follow_from_each_months_own_row(spark):
+    """`later` is the first month from the horizon on, also after a gap; other rows aren't needed for a label."""
+    month = lambda m: dt.date(2024, m, 1)
+    act = spark.createDataFrame([("a", month(m), None, None, None, None) for m in (1, 2, 3, 4, 8)] + [("b", month(1), None, None, None, None)],
+                                "customer_id string, month_start date, adoption_rate double, support_tickets int, nps_score double, mrr double")
+    facts = ["status", "discount_pct", *churn_model.LEVELS]
+    acc = spark.createDataFrame([(c, *[None] * len(facts)) for c in "ab"], ", ".join(f"`{c}` string" for c in ["customer_id", *facts]))
+    rows = churn_model.account_months(acc, act).select("customer_id", "month_start", "later").collect()
+    assert {(r[0], r[1].month): r[2] and r[2].month for r in rows} == {
+        ("a", 1): 4, ("a", 2): 8, ("a", 3): 8, ("a", 4): 8, ("a", 8): None, ("b", 1): None}
