@@ -153,3 +153,9 @@ def test_jobs_clean_the_activity_once(spark, sf0001, name, monkeypatch):
     monkeypatch.setattr(Layers, "with_stored_activity", lambda self, *c: seen.append(c) or keep(self, *c))
     getattr(jobs, name)(spark, sf0001)
     assert len(seen) == 1 and "mrr" in seen[0]
+
+
+@pytest.mark.parametrize("name", ["cohort_retention", "cohort_retention_by_plan", "cohort_matrix", "cohort_revenue_retention",
+                                  "cohort_average", "cohort_eligibility"])
+def test_cohort_grids_clean_the_activity_once(spark, sf0001, name):
+    assert not _reads_raw_activity(getattr(jobs, name)(spark, sf0001))
